@@ -13,8 +13,8 @@ from basketcast.functions import (as_of_hour, decay_scale, decay_weights, hours_
                                   horizon_columns, horizon_measures, timestamp_ntz_lit)
 from basketcast.functions.measures import profile_measures
 from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
-from basketcast.operators.grains import (behavior_totals, count_col, last_col, weighted_sum,
-                                         window_rows, zero)
+from basketcast.operators.grains import (count_col, last_col, weighted_sum, weighted_sum_sql,
+                                         window_rows, zero, zero_sql)
 
 
 def profile_map(prefix: str) -> dict[str, Column]:
@@ -28,7 +28,7 @@ def profile_select(prefix: str) -> list[Column]:
 
 
 def behavior_totals_dict() -> dict[int, Column]:
-    return {code: zero(F.col(f"_p{code}")) for code in BEHAVIORS}
+    return {code: zero(f"_p{code}") for code in BEHAVIORS}
 
 
 def profile_present() -> Column:
@@ -63,21 +63,17 @@ def decayed_table(agg: DataFrame, keys: Sequence[str], name_prefix: str, days: i
 
 
 def _horizon_sums(n: Column | int, horizon_max: int) -> dict[int, Column]:
+    """Scaled decayed sums per behaviour over ages 1..n (n a literal or a column)."""
     weights = decay_weights(horizon_max, 1)
     sums = {}
     for code in BEHAVIORS:
-        terms = []
-        for a, w in sorted(weights.items()):
-            term = zero(F.col(count_col(code, a))) * F.lit(w)
-            if isinstance(n, int):
-                if a <= n:
-                    terms.append(term)
-            else:
-                terms.append(F.when(F.lit(a) <= n, term).otherwise(F.lit(0)))
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        sums[code] = total
+        if isinstance(n, int):
+            sql = weighted_sum_sql(code, {a: w for a, w in weights.items() if a <= n})
+            sums[code] = F.expr(f"CAST({sql} AS BIGINT)")
+        else:
+            terms = [f"CASE WHEN {a} <= horizon THEN {zero_sql(count_col(code, a))} * {w} ELSE 0 END"
+                     for a, w in sorted(weights.items())]
+            sums[code] = F.expr(f"CAST({' + '.join(terms)} AS BIGINT)")
     return sums
 
 
@@ -88,8 +84,11 @@ def horizons_long(agg: DataFrame, keys: Sequence[str], prefix: str, horizons: Se
     active = agg.where(window_rows(top) > 0)
     exploded = active.withColumn("horizon", F.explode(F.array(*[F.lit(n) for n in horizons])))
     sums = _horizon_sums(F.col("horizon"), top)
-    cols = horizon_columns(lambda m: f"{prefix}_{m}", sums[1], sums[2], sums[3], sums[4], scale)
-    return exploded.select(*keys, F.col("horizon").cast("int").alias("horizon"), *cols)
+    with_sums = exploded.select(*keys, F.col("horizon").cast("int").alias("horizon"),
+                                *[sums[code].alias(f"_h{code}") for code in BEHAVIORS])
+    v, f, c, b = [F.col(f"_h{code}") for code in BEHAVIORS]
+    cols = horizon_columns(lambda m: f"{prefix}_{m}", v, f, c, b, scale)
+    return with_sums.select(*keys, "horizon", *cols)
 
 
 def horizon_wide_map(prefix: str, horizons: Sequence[int]) -> dict[str, Column]:
@@ -140,7 +139,7 @@ def funnel_present() -> Column:
 
 
 def funnel_map(prefix: str, strict_views: Column | None = None) -> dict[str, Column]:
-    views = zero(F.col("_p1")) if strict_views is None else zero(strict_views)
+    views = zero("_p1") if strict_views is None else zero(strict_views)
     return {
         f"{prefix}_view_to_buy_hours":
             F.when(funnel_present(), hours_between(F.col("_first_view"), F.col("_first_buy"))),

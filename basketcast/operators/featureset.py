@@ -33,23 +33,28 @@ USER_CATEGORY = ("user_id", "category_id")
 def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
     """Rank each user's items of the last days by decayed interest, overall and carts only.
 
-    Scores are scaled integers, so equal interest is an exact tie.
+    Scores are scaled integers, so equal interest is an exact tie. Both
+    rankings run as one pass: the cart scores are ranked as a second group
+    of the same user.
     """
     days, k = settings.rank_days, settings.rank_k
     weights = decay_weights(days, k)
     window = trailing_window(rows, settings.as_of, days)
     age = F.datediff(F.lit(settings.as_of).cast("date"), F.col("day"))
-    weight = F.lit(0)
-    case = None
-    for a, w in sorted(weights.items()):
-        case = (F.when(age == a, F.lit(w)) if case is None else case.when(age == a, F.lit(w)))
-    weight = case.otherwise(F.lit(0)).cast("long")
-    scores = (window.groupBy(*USER_ITEM)
-              .agg(F.sum(F.col("cnt") * weight).cast("long").alias("_s_total"),
-                   F.sum(F.when(F.col("behavior") == 3, F.col("cnt") * weight)).cast("long").alias("_s_cart")))
-    ranked = average_rank(scores, "user_id", "_s_total", "ui_rank_total")
-    ranked = average_rank(ranked, "user_id", "_s_cart", "ui_rank_cart")
-    return ranked.select(*USER_ITEM, "ui_rank_total", "ui_rank_cart")
+    case = " ".join(f"WHEN {a} THEN {w}" for a, w in sorted(weights.items()))
+    weighted = window.withColumn("_w", F.expr(f"cnt * CASE datediff(DATE'{settings.as_of.isoformat()}', day) "
+                                              f"{case} ELSE 0 END"))
+    scores = (weighted.groupBy(*USER_ITEM)
+              .agg(F.expr("CAST(sum(_w) AS BIGINT)").alias("_s_total"),
+                   F.expr("CAST(sum(CASE WHEN behavior = 3 THEN _w END) AS BIGINT)").alias("_s_cart")))
+    both = scores.select(*USER_ITEM, F.inline(F.array(
+        F.struct(F.lit(0).alias("_kind"), F.col("_s_total").alias("_score")),
+        F.struct(F.lit(1).alias("_kind"), F.col("_s_cart").alias("_score")))))
+    both = both.where(F.col("_score").isNotNull())
+    ranked = average_rank(both, ["user_id", "_kind"], "_score", "_rank")
+    return (ranked.groupBy(*USER_ITEM)
+            .agg(F.max(F.when(F.col("_kind") == 0, F.col("_rank"))).alias("ui_rank_total"),
+                 F.max(F.when(F.col("_kind") == 1, F.col("_rank"))).alias("ui_rank_cart")))
 
 
 class FeatureSet:
@@ -198,64 +203,8 @@ class FeatureSet:
         return joined.select(*keys, *feat.funnel_select(prefix, F.col("_strict_views")))
 
     # -- name registry for the model matrix ----------------------------------
-    def grain_columns(self) -> dict[str, dict[str, Column]]:
-        """Every feature name, by grain, as a column over that grain's aggregate."""
-        s = self.settings
-        present = feat.profile_present()
-        d, k = s.decay_days, s.decay_k
-        out: dict[str, dict[str, Column]] = {}
-
-        def profile(prefix):
-            return {n: F.when(present, c) for n, c in feat.profile_map(prefix).items()}
-
-        def decayed(prefix, days, kk):
-            window = window_rows(days) > 0
-            values = feat.decayed_values(days, kk)
-            return {f"{prefix}_d{days}{'' if kk == 1 else f'_k{kk}'}_{m}": F.when(window, values[m])
-                    for m in COUNT_MEASURES}
-
-        def recency(prefix):
-            out_ = feat.recency_map(prefix, s.as_of)
-            out_[f"{prefix}_hours_since_any"] = F.least(*out_.values())
-            return out_
-
-        u = profile("u")
-        u.update(feat.horizon_wide_map("u", s.horizons))
-        u.update(feat.user_recency_map(s.user_recency_ref))
-        out["user"] = u
-        i = profile("i")
-        i.update(decayed("i", d, k))
-        out["item"] = i
-        c = profile("c")
-        c.update(feat.horizon_wide_map("c", s.horizons))
-        out["category"] = c
-        ui = profile("ui")
-        ui.update(decayed("ui", d, k))
-        ui.update(decayed("ui", 5, 2))
-        ui.update(recency("ui"))
-        ui.update(feat.funnel_map("ui"))
-        out["user_item"] = ui
-        uc = profile("uc")
-        uc.update(decayed("uc", d, k))
-        uc.update(recency("uc"))
-        uc.update(feat.funnel_map("uc"))
-        out["user_category"] = uc
-        out["rank"] = {"ui_rank_total": F.col("ui_rank_total"), "ui_rank_cart": F.col("ui_rank_cart")}
-        return out
-
-    def derived_columns(self) -> dict[str, tuple[list[str], Column]]:
-        """Matrix-level features: name -> (input features, expression)."""
-        d = self.settings.decay_days
-        out: dict[str, tuple[list[str], Column]] = {}
-        for m in COUNT_MEASURES:
-            for other in ("u", "uc"):
-                num, den = f"ui_d{d}_{m}", f"{other}_d{d}_{m}"
-                out[f"ui_over_{other}_d{d}_{m}"] = ([num, den], quotient_or_inf(F.col(num), F.col(den)))
-        for b in (*BEHAVIORS.values(), "any"):
-            for pair in ("ui", "uc"):
-                a, u = f"{pair}_hours_since_{b}", f"u_hours_since_{b}"
-                out[f"{pair}_minus_u_hours_since_{b}"] = ([a, u], F.col(a) - F.col(u))
-        return out
+    def registry(self) -> "FeatureRegistry":
+        return FeatureRegistry(self.settings)
 
     def grain_frames(self) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
         return {
@@ -266,51 +215,201 @@ class FeatureSet:
             "rank": (self.ranks, USER_ITEM),
         }
 
-    def known_features(self) -> set[str]:
-        names = set()
-        for cols in self.grain_columns().values():
-            names.update(cols)
-        names.update(self.derived_columns())
-        return names
+    def known_features(self) -> list[str]:
+        return self.registry().names()
 
     def matrix(self, names: Sequence[str]) -> DataFrame:
         """One row per candidate pair: ``user_id, item_id`` and ``names`` in order.
 
         A feature is NULL where its table has no row for the key; an unknown
-        name raises ``ValueError``.
+        name raises ``ValueError``. Only the grains and helper sums that the
+        names need are computed.
         """
-        registry = self.grain_columns()
-        derived = self.derived_columns()
-        owner = {name: grain for grain, cols in registry.items() for name in cols}
-        unknown = [n for n in names if n not in owner and n not in derived]
+        reg = self.registry()
+        unknown = [n for n in names if not reg.defines(n)]
         if unknown:
             raise ValueError(f"no feature query defines {unknown}")
-        needed = []
+        needed: list[str] = []
         for n in names:
-            if n in derived:
-                needed.extend(derived[n][0])
-            else:
-                needed.append(n)
+            needed.extend(reg.inputs(n))
         by_grain: dict[str, list[str]] = {}
         for n in dict.fromkeys(needed):
-            by_grain.setdefault(owner[n], []).append(n)
-        base_cols = [F.col(c) for c in ("user_id", "item_id", "category_id")]
-        ui_cols = [registry["user_item"][n].alias(n) for n in by_grain.get("user_item", [])]
-        matrix = self.user_item_agg.select(*base_cols, *ui_cols)
+            by_grain.setdefault(reg.grain(n), []).append(n)
+
+        def side(frame: DataFrame, keys: Sequence[str], grain: str, extra=()) -> DataFrame:
+            cols = by_grain.get(grain, [])
+            helpers = reg.helpers(cols)
+            prepared = frame.select(*keys, *extra, *reg.helper_sources(grain, cols),
+                                    *[h.alias(n) for n, h in helpers.items()])
+            return prepared.select(*keys, *extra, *[reg.column(n).alias(n) for n in cols])
+
+        matrix = side(self.user_item_agg, USER_ITEM, "user_item", extra=("category_id",))
         frames = self.grain_frames()
         for grain in ("rank", "user_category", "item", "category", "user"):
-            cols = by_grain.get(grain)
-            if not cols:
+            if not by_grain.get(grain):
                 continue
             frame, keys = frames[grain]
-            side = frame.select(*keys, *[registry[grain][n].alias(n) for n in cols])
-            matrix = matrix.join(side, list(keys), "left")
+            matrix = matrix.join(side(frame, keys, grain), list(keys), "left")
         out = [F.col("user_id"), F.col("item_id")]
-        for n in names:
-            out.append((derived[n][1] if n in derived else F.col(n)).alias(n))
+        out += [reg.final(n).alias(n) for n in names]
         return matrix.select(*out)
 
 
+GRAIN_PREFIX = {"user": "u", "item": "i", "category": "c", "user_item": "ui", "user_category": "uc"}
+
+
+class FeatureRegistry:
+    """Maps every feature name to its grain and builds its column on demand.
+
+    A name is ``<prefix>_<measure>`` (count profile), ``<prefix>_d<n>_<measure>``
+    (decayed counts, or the decayed profile at horizon n for users and
+    categories), ``<prefix>_d<n>_k<k>_<measure>`` (another decay),
+    ``<prefix>_hours_since_<behaviour|any>``, ``<prefix>_view_to_buy_hours``,
+    ``<prefix>_converted_views``, ``ui_rank_total``/``ui_rank_cart``, or a
+    matrix-level combination (``ui_over_<u|uc>_d<n>_<m>``,
+    ``<ui|uc>_minus_u_hours_since_<b>``).
+    """
+
+    def __init__(self, settings: Settings):
+        self.s = settings
+        self._profiles: dict[str, dict[str, Column]] = {}
+        d, k = settings.decay_days, settings.decay_k
+        self._table: dict[str, tuple[str, tuple]] = {}
+        for grain, prefix in GRAIN_PREFIX.items():
+            for m in PROFILE_MEASURES:
+                self._table[f"{prefix}_{m}"] = (grain, ("profile", m))
+        for grain in ("user", "category"):
+            prefix = GRAIN_PREFIX[grain]
+            for n in settings.horizons:
+                for m in PROFILE_MEASURES:
+                    self._table[f"{prefix}_d{n}_{m}"] = (grain, ("horizon", n, m))
+        decays = {"item": [(d, k)], "user_item": [(d, k), (5, 2)], "user_category": [(d, k)]}
+        for grain, pairs in decays.items():
+            prefix = GRAIN_PREFIX[grain]
+            for days, kk in pairs:
+                tag = f"d{days}" if kk == 1 else f"d{days}_k{kk}"
+                for m in COUNT_MEASURES:
+                    self._table[f"{prefix}_{tag}_{m}"] = (grain, ("decayed", days, kk, m))
+        for grain in ("user_item", "user_category"):
+            prefix = GRAIN_PREFIX[grain]
+            for code, b in BEHAVIORS.items():
+                self._table[f"{prefix}_hours_since_{b}"] = (grain, ("recency", code))
+            self._table[f"{prefix}_hours_since_any"] = (grain, ("recency_any",))
+            self._table[f"{prefix}_view_to_buy_hours"] = (grain, ("funnel_gap",))
+            self._table[f"{prefix}_converted_views"] = (grain, ("funnel_views",))
+        for code, b in BEHAVIORS.items():
+            self._table[f"u_hours_since_{b}"] = ("user", ("user_recency", code))
+        self._table["u_hours_since_any"] = ("user", ("user_recency_any",))
+        self._table["ui_rank_total"] = ("rank", ("rank",))
+        self._table["ui_rank_cart"] = ("rank", ("rank",))
+        self._derived: dict[str, tuple[list[str], object]] = {}
+        for m in COUNT_MEASURES:
+            for other in ("u", "uc"):
+                num, den = f"ui_d{d}_{m}", f"{other}_d{d}_{m}"
+                self._derived[f"ui_over_{other}_d{d}_{m}"] = ([num, den], ("quotient", num, den))
+        for b in (*BEHAVIORS.values(), "any"):
+            for pair in ("ui", "uc"):
+                a, u = f"{pair}_hours_since_{b}", f"u_hours_since_{b}"
+                self._derived[f"{pair}_minus_u_hours_since_{b}"] = ([a, u], ("minus", a, u))
+
+    def names(self) -> list[str]:
+        return [*self._table, *self._derived]
+
+    def defines(self, name: str) -> bool:
+        return name in self._table or name in self._derived
+
+    def inputs(self, name: str) -> list[str]:
+        return list(self._derived[name][0]) if name in self._derived else [name]
+
+    def grain(self, name: str) -> str:
+        return self._table[name][0]
+
+    # helper sums, computed in a projection before the features that use them
+    def helpers(self, names: Sequence[str]) -> dict[str, Column]:
+        out: dict[str, Column] = {}
+        top = max(self.s.horizons)
+        for n in names:
+            spec = self._table[n][1]
+            if spec[0] == "horizon":
+                sums = feat._horizon_sums(spec[1], top)
+                for code in BEHAVIORS:
+                    out.setdefault(f"_h{spec[1]}_{code}", sums[code])
+                out.setdefault("_h_present", window_rows(top) > 0)
+            elif spec[0] == "decayed":
+                days, kk = spec[1], spec[2]
+                weights = decay_weights(days, kk)
+                from basketcast.operators.grains import weighted_sum
+
+                for code in BEHAVIORS:
+                    out.setdefault(f"_d{days}_{kk}_{code}", weighted_sum(code, weights))
+                out.setdefault(f"_d{days}_present", window_rows(days) > 0)
+        return out
+
+    def helper_sources(self, grain: str, names: Sequence[str]) -> list[str]:
+        """Aggregate columns the non-helper features of ``names`` read directly."""
+        cols: list[str] = []
+        for n in names:
+            spec = self._table[n][1]
+            kind = spec[0]
+            if kind == "profile":
+                cols += ["_p_rows", "_p1", "_p2", "_p3", "_p4"]
+            elif kind in ("recency", "recency_any", "user_recency", "user_recency_any"):
+                cols += ["_last1", "_last2", "_last3", "_last4"]
+                if kind == "user_recency_any":
+                    cols.append("_last_any")
+            elif kind in ("funnel_gap", "funnel_views"):
+                cols += ["_first_view", "_first_buy", "_p1"]
+            elif kind == "rank":
+                cols.append(n)
+        return list(dict.fromkeys(cols))
+
+    def column(self, name: str) -> Column:
+        """The feature over the prepared grain frame (aggregate columns plus helpers)."""
+        s = self.s
+        grain, spec = self._table[name]
+        prefix = GRAIN_PREFIX.get(grain, "ui")
+        kind = spec[0]
+        if kind == "profile":
+            if prefix not in self._profiles:
+                self._profiles[prefix] = feat.profile_map(prefix)
+            return F.when(feat.profile_present(), self._profiles[prefix][name])
+        if kind == "horizon":
+            n, m = spec[1], spec[2]
+            v, f, c, b = [F.col(f"_h{n}_{code}") for code in BEHAVIORS]
+            from basketcast.functions import horizon_measures
+            from basketcast.functions.measures import decay_scale
+
+            return F.when(F.col("_h_present"), horizon_measures(v, f, c, b, decay_scale(max(s.horizons), 1))[m])
+        if kind == "decayed":
+            days, kk, m = spec[1], spec[2], spec[3]
+            from basketcast.functions.measures import decay_scale
+
+            scale = float(decay_scale(days, kk))
+            sums = {BEHAVIORS[code]: F.col(f"_d{days}_{kk}_{code}") for code in BEHAVIORS}
+            value = (sums["view"] + sums["fav"] + sums["cart"] + sums["buy"]) if m == "total" else sums[m]
+            return F.when(F.col(f"_d{days}_present"), value.cast("double") / F.lit(scale))
+        if kind == "recency":
+            return feat.recency_map(prefix, s.as_of)[name]
+        if kind == "recency_any":
+            return F.least(*feat.recency_map(prefix, s.as_of).values())
+        if kind in ("user_recency", "user_recency_any"):
+            return feat.user_recency_map(s.user_recency_ref)[name]
+        if kind in ("funnel_gap", "funnel_views"):
+            return feat.funnel_map(prefix)[name]
+        if kind == "rank":
+            return F.col(name)
+        raise ValueError(name)
+
+    def final(self, name: str) -> Column:
+        """The output column over the joined matrix."""
+        if name not in self._derived:
+            return F.col(name)
+        spec = self._derived[name][1]
+        if spec[0] == "quotient":
+            return quotient_or_inf(F.col(spec[1]), F.col(spec[2]))
+        return F.col(spec[1]) - F.col(spec[2])
+
+
 def quotient_or_inf(num: Column, den: Column) -> Column:
     """num / den; +infinity for a positive numerator over 0, NULL for 0 / 0 or a missing side."""
     return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))

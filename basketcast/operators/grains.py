@@ -54,69 +54,66 @@ def last_col(behavior: int) -> str:
     return f"_last{behavior}"
 
 
-def _sum_if(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value))
-
-
 def grain_aggregate(rows: DataFrame, spec: GrainSpec, as_of: dt.date) -> DataFrame:
     """One row per key of ``spec.keys`` with the internal sums of the grain.
 
     ``rows`` are summary rows (``cnt``, ``first_time``, ``last_time``); rows on
     or after ``as_of`` are ignored, so a summary built for a later day can be
-    reused for an earlier one.
+    reused for an earlier one. The conditional aggregates are written as SQL
+    expressions: one plan node per column, all inside one hash aggregate.
     """
-    rows = rows.where(F.col("day") < date_lit(as_of))
-    age = age_days(F.col("day"), as_of)
-    beh = F.col("behavior")
-    cnt = F.col("cnt")
-    aggs: list[Column] = [F.sum(F.when(age > spec.profile_lag, cnt)).cast("long").alias("_p_rows")]
+    rows = rows.where(F.col("day") < date_lit(as_of)).withColumn("_age", age_days(F.col("day"), as_of))
+    lag = spec.profile_lag
+    exprs = [f"CAST(sum(CASE WHEN _age > {lag} THEN cnt END) AS BIGINT) AS _p_rows"]
     for code in BEHAVIORS:
-        aggs.append(_sum_if((beh == code) & (age > spec.profile_lag), cnt).cast("long").alias(profile_col(code)))
+        exprs.append(f"CAST(sum(CASE WHEN behavior = {code} AND _age > {lag} THEN cnt END) AS BIGINT) "
+                     f"AS {profile_col(code)}")
     for code in BEHAVIORS:
         for a in range(1, spec.age_days + 1):
-            aggs.append(_sum_if((beh == code) & (age == a), cnt).cast("long").alias(count_col(code, a)))
-    if spec.age_days:
-        aggs.append(_sum_if(age <= spec.age_days, cnt).cast("long").alias("_w_rows"))
+            exprs.append(f"CAST(sum(CASE WHEN behavior = {code} AND _age = {a} THEN cnt END) AS BIGINT) "
+                         f"AS {count_col(code, a)}")
     if spec.recency:
         for code in BEHAVIORS:
-            aggs.append(F.max(F.when(beh == code, F.col("last_time"))).alias(last_col(code)))
-        aggs.append(F.max("last_time").alias("_last_any"))
+            exprs.append(f"max(CASE WHEN behavior = {code} THEN last_time END) AS {last_col(code)}")
+        exprs.append("max(last_time) AS _last_any")
     if spec.funnel:
-        aggs.append(F.min(F.when(beh == 1, F.col("first_time"))).alias("_first_view"))
-        aggs.append(F.min(F.when(beh == 4, F.col("first_time"))).alias("_first_buy"))
+        exprs.append("min(CASE WHEN behavior = 1 THEN first_time END) AS _first_view")
+        exprs.append("min(CASE WHEN behavior = 4 THEN first_time END) AS _first_buy")
     if spec.candidate_days:
-        in_window = age <= spec.candidate_days
-        aggs.append(F.max(in_window).alias("_active"))
+        exprs.append(f"max(_age <= {spec.candidate_days}) AS _active")
         if "category_id" not in spec.keys:
-            aggs.append(F.min(F.when(in_window, F.col("category_id"))).alias("_window_category"))
-    return rows.groupBy(*spec.keys).agg(*aggs)
+            exprs.append(f"min(CASE WHEN _age <= {spec.candidate_days} THEN category_id END) AS _window_category")
+    return rows.groupBy(*spec.keys).agg(*[F.expr(e) for e in exprs])
+
 
+def zero_sql(name: str) -> str:
+    return f"coalesce({name}, 0)"
 
-def zero(c: Column) -> Column:
+
+def zero(c: Column | str) -> Column:
+    if isinstance(c, str):
+        return F.expr(f"CAST({zero_sql(c)} AS BIGINT)")
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
-def behavior_totals(agg: DataFrame) -> dict[int, Column]:
+def behavior_totals(agg: DataFrame | None = None) -> dict[int, Column]:
     """Profile counts V, F, C, B as columns of an aggregate (0 when absent)."""
-    return {code: zero(F.col(profile_col(code))) for code in BEHAVIORS}
+    return {code: zero(profile_col(code)) for code in BEHAVIORS}
+
+
+def weighted_sum_sql(behavior: int, weights: dict[int, int]) -> str:
+    return " + ".join(f"{zero_sql(count_col(behavior, a))} * {w}" for a, w in sorted(weights.items()))
 
 
 def weighted_sum(behavior: int, weights: dict[int, int]) -> Column:
     """Scaled integer decayed count of one behaviour over the ages in ``weights``."""
-    terms = [zero(F.col(count_col(behavior, a))) * F.lit(w) for a, w in sorted(weights.items())]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    return F.expr(f"CAST({weighted_sum_sql(behavior, weights)} AS BIGINT)")
 
 
 def window_rows(age_limit: int) -> Column:
     """Number of rows aged 1..age_limit, from the per-age counts."""
-    terms = [zero(F.col(count_col(code, a))) for code in BEHAVIORS for a in range(1, age_limit + 1)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+    terms = [zero_sql(count_col(code, a)) for code in BEHAVIORS for a in range(1, age_limit + 1)]
+    return F.expr(" + ".join(terms))
 
 
 def require_keys(df: DataFrame, keys: Sequence[str]) -> None:

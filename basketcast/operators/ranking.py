@@ -17,32 +17,35 @@ ranks summing to m(m+1)/2.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def average_rank(df: DataFrame, group: str, score: str, rank_name: str,
+def average_rank(df: DataFrame, group: str | Sequence[str], score: str, rank_name: str,
                  partitions: int | None = None) -> DataFrame:
     """``df`` with ``rank_name``: 1 for the largest ``score`` within ``group``.
 
-    Rows with a NULL score get a NULL rank.
+    ``group`` is one or more columns. Rows with a NULL score get a NULL rank.
     """
     spark = df.sparkSession
+    groups = [group] if isinstance(group, str) else list(group)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     scored = df.where(F.col(score).isNotNull())
-    distinct = scored.groupBy(group, score).agg(F.count(F.lit(1)).alias("_n_eq"))
-    ranged = (distinct.repartitionByRange(partitions, F.col(group), F.col(score).desc())
+    distinct = scored.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n_eq"))
+    ranged = (distinct.repartitionByRange(partitions, *[F.col(g) for g in groups], F.col(score).desc())
               .withColumn("_part", F.spark_partition_id()))
-    in_part = Window.partitionBy("_part", group).orderBy(F.col(score).desc()).rowsBetween(
+    in_part = Window.partitionBy("_part", *groups).orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before_in_part", F.coalesce(F.sum("_n_eq").over(in_part), F.lit(0)))
-    part_totals = ranged.groupBy("_part", group).agg(F.sum("_n_eq").alias("_part_n"))
-    across = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_totals = ranged.groupBy("_part", *groups).agg(F.sum("_n_eq").alias("_part_n"))
+    across = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carries = part_totals.select(
-        "_part", group, F.coalesce(F.sum("_part_n").over(across), F.lit(0)).alias("_carry"))
-    ranks = (ranged.join(carries, ["_part", group], "inner")
-             .select(group, score,
+        "_part", *groups, F.coalesce(F.sum("_part_n").over(across), F.lit(0)).alias("_carry"))
+    ranks = (ranged.join(carries, ["_part", *groups], "inner")
+             .select(*groups, score,
                      (F.col("_carry") + F.col("_before_in_part")
                       + (F.col("_n_eq") + F.lit(1)) / F.lit(2.0)).cast("double").alias(rank_name)))
-    return df.join(ranks, [group, score], "left")
+    return df.join(ranks, [*groups, score], "left")

@@ -23,14 +23,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 # Above this many nodes in the scored models, the Arrow back end is used.
-EXPRESSION_NODE_LIMIT = 4000
+EXPRESSION_NODE_LIMIT = 400
 
 
 @dataclass
@@ -217,6 +220,8 @@ def score_arrays(forest: FlatForest, values: np.ndarray) -> np.ndarray:
 
 def _score_columns_arrow(matrix: DataFrame, models: dict[int, Model], model_ids: Sequence[int],
                          names: Sequence[str]) -> DataFrame:
+    # Ship this module's code with the task, so executors need no installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     forest = flatten(models, model_ids)
     keep = list(matrix.columns)
     out_schema = StructType(matrix.schema.fields + [StructField(n, DoubleType()) for n in names])

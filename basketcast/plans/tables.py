@@ -64,11 +64,7 @@ def write_feature_tables(fs: FeatureSet, out_dir: str) -> DataFrame:
 
 def all_feature_names(fs: FeatureSet) -> list[str]:
     """Every feature the registry defines, grouped by grain, in a stable order."""
-    names = []
-    for cols in fs.grain_columns().values():
-        names.extend(cols)
-    names.extend(fs.derived_columns())
-    return list(dict.fromkeys(names))
+    return fs.known_features()
 
 
 def export_training_matrix(fs: FeatureSet, names: Sequence[str], path: str, seed: int = 2023) -> DataFrame:
