@@ -20,7 +20,7 @@ def scope_to_categories(rows: DataFrame, target_items: DataFrame) -> DataFrame:
 
     A semi join never multiplies rows, however often a category is listed.
     """
-    return rows.join(catalog_categories(target_items), "category_id", "left_semi")
+    return rows.join(catalog_categories(target_items), "category_id", "left_semi").select(*rows.columns)
 
 
 def scope_to_items(rows: DataFrame, target_items: DataFrame, fanout: bool = True) -> DataFrame:
@@ -32,7 +32,7 @@ def scope_to_items(rows: DataFrame, target_items: DataFrame, fanout: bool = True
     in_categories = scope_to_categories(rows, target_items)
     items = catalog_items(target_items)
     if not fanout:
-        return in_categories.join(items.select("item_id"), "item_id", "left_semi")
+        return in_categories.join(items.select("item_id"), "item_id", "left_semi").select(*rows.columns)
     joined = in_categories.join(items, "item_id", "inner")
     columns = rows.columns
     return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("listings"))))
@@ -48,7 +48,7 @@ def weighted_scope_to_items(rows: DataFrame, target_items: DataFrame, fanout: bo
     in_categories = scope_to_categories(rows, target_items)
     items = catalog_items(target_items)
     if not fanout:
-        return in_categories.join(items.select("item_id"), "item_id", "left_semi")
+        return in_categories.join(items.select("item_id"), "item_id", "left_semi").select(*rows.columns)
     return (in_categories.join(items, "item_id", "inner")
             .withColumn("cnt", F.col("cnt") * F.col("listings"))
             .drop("listings")

@@ -362,16 +362,28 @@ def ensemble_mean(spark, tables_dir):
     return _screened(spark, tables_dir).select("user_id", "item_id", "score")
 
 
+def _stored_scores(spark, tables_dir):
+    """Screened mean scores with their lineage cut (a reliable checkpoint).
+
+    The search and the selection both read the scores; materialising them
+    once keeps the tree expressions out of the later plans.
+    """
+    from basketcast.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return _screened(spark, tables_dir).checkpoint(eager=True)
+
+
 def threshold_search(spark, tables_dir):
     s = Settings()
     lo, hi, scale = s.grid
-    return search(_screened(spark, tables_dir), s.target_count, lo, hi, scale)
+    return search(_stored_scores(spark, tables_dir), s.target_count, lo, hi, scale)
 
 
 def select_by_target_count(spark, tables_dir):
     s = Settings()
     lo, hi, scale = s.grid
-    scores = _screened(spark, tables_dir)
+    scores = _stored_scores(spark, tables_dir)
     chosen = above_threshold(scores, search(scores, s.target_count, lo, hi, scale))
     return require_rows(chosen.select("user_id", "item_id", "score"))
 
