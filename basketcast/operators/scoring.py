@@ -79,9 +79,47 @@ def load_models(ensembles: DataFrame, nodes: DataFrame, model_ids: Sequence[int]
         absent = [m for m in model_ids if int(m) not in models]
         if absent:
             raise ValueError(f"models {absent} are not in the ensemble tables")
+    problems = [p for m in models.values() for p in model_problems(m)]
+    if problems:
+        raise ValueError(f"malformed trees ({len(problems)} problems), first: {problems[:5]}")
     return models
 
 
+def model_problems(model: Model) -> list[str]:
+    """Why a model cannot be scored: broken splits, leaves without values, cycles."""
+    out = []
+    if not model.trees:
+        return out
+    for tree_id, tree in model.trees.items():
+        where = f"model {model.model_id} tree {tree_id}"
+        if 0 not in tree:
+            out.append(f"{where}: no root node")
+            continue
+        for nid, node in tree.items():
+            if node.feature is None:
+                if node.leaf is None:
+                    out.append(f"{where} node {nid}: neither a split nor a leaf value")
+            else:
+                if node.split is None:
+                    out.append(f"{where} node {nid}: split without a threshold")
+                for kind, child in (("yes", node.yes), ("no", node.no), ("missing", node.missing)):
+                    if child is None or child not in tree:
+                        out.append(f"{where} node {nid}: {kind} child {child} does not exist")
+        if not out:
+            seen: set[int] = set()
+            stack = [(0, 0)]
+            while stack:
+                nid, depth = stack.pop()
+                if depth > len(tree):
+                    out.append(f"{where}: the nodes form a cycle")
+                    break
+                node = tree[nid]
+                seen.add(nid)
+                if node.feature is not None:
+                    stack.extend((c, depth + 1) for c in {node.yes, node.no, node.missing})
+    return out
+
+
 def feature_list(ensembles: DataFrame) -> list[str]:
     """The ordered model input names; every model must use the same list."""
     lists = {tuple(r.features) for r in ensembles.select("features").distinct().collect()}
