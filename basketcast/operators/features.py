@@ -13,6 +13,7 @@ from basketcast.functions import (as_of_hour, decay_scale, decay_weights, hours_
                                   horizon_columns, horizon_measures, timestamp_ntz_lit)
 from basketcast.functions.measures import profile_measures
 from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
+from basketcast.functions.sqltext import profile_sql, sql_over
 from basketcast.operators.grains import (count_col, last_col, weighted_sum, weighted_sum_sql,
                                          window_rows, zero, zero_sql)
 
@@ -35,9 +36,19 @@ def profile_present() -> Column:
     return F.coalesce(F.col("_p_rows"), F.lit(0)) > 0
 
 
+PROFILE_PRESENT_SQL = "coalesce(_p_rows, 0) > 0"
+
+
+def profile_sql_map(prefix: str) -> dict[str, str]:
+    """``<prefix>_<measure>`` -> SQL over the grain aggregate's profile counts."""
+    v, f, c, b = [zero_sql(f"_p{code}") for code in BEHAVIORS]
+    return {f"{prefix}_{m}": e for m, e in profile_sql(v, f, c, b).items()}
+
+
 def profile_table(agg: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """The 19-column count profile, one row per key with counted events."""
-    return agg.where(profile_present()).select(*keys, *profile_select(prefix))
+    cols = ", ".join(f"{e} AS {n}" for n, e in profile_sql_map(prefix).items())
+    return sql_over(agg, f"SELECT {', '.join(keys)}, {cols} FROM {{src}} WHERE {PROFILE_PRESENT_SQL}")
 
 
 def decayed_values(days: int, k: int) -> dict[str, Column]:
@@ -56,10 +67,23 @@ def decayed_select(name_prefix: str, days: int, k: int) -> list[Column]:
     return [values[m].alias(f"{name_prefix}_{m}") for m in COUNT_MEASURES]
 
 
+def window_rows_sql(age_limit: int) -> str:
+    return " + ".join(zero_sql(count_col(code, a)) for code in BEHAVIORS for a in range(1, age_limit + 1))
+
+
+def decayed_sql_map(name_prefix: str, days: int, k: int) -> dict[str, str]:
+    """Decayed counts per behaviour and their total as SQL over the per-age counts."""
+    weights = decay_weights(days, k)
+    scale = float(decay_scale(days, k))
+    sums = {BEHAVIORS[code]: f"({weighted_sum_sql(code, weights)})" for code in BEHAVIORS}
+    sums["total"] = " + ".join(sums[m] for m in ("view", "fav", "cart", "buy"))
+    return {f"{name_prefix}_{m}": f"CAST({sums[m]} AS DOUBLE) / {scale}D" for m in COUNT_MEASURES}
+
+
 def decayed_table(agg: DataFrame, keys: Sequence[str], name_prefix: str, days: int, k: int) -> DataFrame:
     """Decayed counts over the last ``days`` days; keys idle in the window get no row."""
-    return (agg.where(window_rows(days) > 0)
-            .select(*keys, *decayed_select(name_prefix, days, k)))
+    cols = ", ".join(f"{e} AS {n}" for n, e in decayed_sql_map(name_prefix, days, k).items())
+    return sql_over(agg, f"SELECT {', '.join(keys)}, {cols} FROM {{src}} WHERE {window_rows_sql(days)} > 0")
 
 
 def _horizon_sums(n: Column | int, horizon_max: int) -> dict[int, Column]:
@@ -77,18 +101,27 @@ def _horizon_sums(n: Column | int, horizon_max: int) -> dict[int, Column]:
     return sums
 
 
+def horizon_sum_sql(code: int, n: int | str, horizon_max: int) -> str:
+    """Scaled decayed sum of one behaviour over ages 1..n (n a number or a column name)."""
+    weights = decay_weights(horizon_max, 1)
+    if isinstance(n, int):
+        return f"({weighted_sum_sql(code, {a: w for a, w in weights.items() if a <= n})})"
+    return "(" + " + ".join(f"CASE WHEN {a} <= {n} THEN {zero_sql(count_col(code, a))} * {w} ELSE 0 END"
+                            for a, w in sorted(weights.items())) + ")"
+
+
 def horizons_long(agg: DataFrame, keys: Sequence[str], prefix: str, horizons: Sequence[int]) -> DataFrame:
     """One row per key and horizon n: the profile of decayed counts over ages 1..n."""
     top = max(horizons)
     scale = decay_scale(top, 1)
-    active = agg.where(window_rows(top) > 0)
-    exploded = active.withColumn("horizon", F.explode(F.array(*[F.lit(n) for n in horizons])))
-    sums = _horizon_sums(F.col("horizon"), top)
-    with_sums = exploded.select(*keys, F.col("horizon").cast("int").alias("horizon"),
-                                *[sums[code].alias(f"_h{code}") for code in BEHAVIORS])
-    v, f, c, b = [F.col(f"_h{code}") for code in BEHAVIORS]
-    cols = horizon_columns(lambda m: f"{prefix}_{m}", v, f, c, b, scale)
-    return with_sums.select(*keys, "horizon", *cols)
+    key_list = ", ".join(keys)
+    sums = ", ".join(f"{horizon_sum_sql(code, 'horizon', top)} AS _h{code}" for code in BEHAVIORS)
+    measures = profile_sql(*[f"_h{code}" for code in BEHAVIORS], scale=scale, zero="0.0D")
+    cols = ", ".join(f"{e} AS {prefix}_{m}" for m, e in measures.items())
+    inner = (f"SELECT {key_list}, CAST(horizon AS INT) AS horizon, {sums} FROM {{src}} "
+             f"LATERAL VIEW explode(array({', '.join(str(n) for n in horizons)})) h AS horizon "
+             f"WHERE {window_rows_sql(top)} > 0")
+    return sql_over(agg, f"SELECT {key_list}, horizon, {cols} FROM ({inner})")
 
 
 def horizon_wide_map(prefix: str, horizons: Sequence[int]) -> dict[str, Column]:
@@ -116,8 +149,44 @@ def recency_select(prefix: str, as_of: dt.date) -> list[Column]:
     return [c.alias(n) for n, c in recency_map(prefix, as_of).items()]
 
 
+def hours_sql(start: str, end: str) -> str:
+    return f"CAST(timestampdiff(HOUR, {start}, {end}) AS DOUBLE)"
+
+
+def recency_sql_map(prefix: str, as_of: dt.date) -> dict[str, str]:
+    end = f"TIMESTAMP_NTZ'{as_of.isoformat()} 00:00:00'"
+    return {f"{prefix}_hours_since_{name}": hours_sql(last_col(code), end) for code, name in BEHAVIORS.items()}
+
+
+def user_recency_sql_map(ref_time: dt.datetime) -> dict[str, str]:
+    ref = f"TIMESTAMP_NTZ'{ref_time.strftime('%Y-%m-%d %H:%M:%S')}'"
+    out = {f"u_hours_since_{name}": hours_sql(last_col(code), ref) for code, name in BEHAVIORS.items()}
+    out["u_hours_since_any"] = hours_sql("_last_any", ref)
+    return out
+
+
+FUNNEL_PRESENT_SQL = "_first_view IS NOT NULL AND _first_buy IS NOT NULL AND _first_buy >= _first_view"
+
+
+def funnel_sql_map(prefix: str) -> dict[str, str]:
+    return {
+        f"{prefix}_view_to_buy_hours": f"CASE WHEN {FUNNEL_PRESENT_SQL} THEN {hours_sql('_first_view', '_first_buy')} END",
+        f"{prefix}_converted_views": f"CASE WHEN {FUNNEL_PRESENT_SQL} THEN CAST({zero_sql('_p1')} AS BIGINT) END",
+    }
+
+
+def _projection(agg: DataFrame, keys: Sequence[str], cols: dict[str, str], where: str | None = None) -> DataFrame:
+    body = ", ".join(f"{e} AS {n}" for n, e in cols.items())
+    tail = f" WHERE {where}" if where else ""
+    return sql_over(agg, f"SELECT {', '.join(keys)}, {body} FROM {{src}}{tail}")
+
+
 def recency_table(agg: DataFrame, keys: Sequence[str], prefix: str, as_of: dt.date) -> DataFrame:
-    return agg.select(*keys, *recency_select(prefix, as_of))
+    return _projection(agg, keys, recency_sql_map(prefix, as_of))
+
+
+def user_recency_table(agg: DataFrame, keys: Sequence[str], ref_time: dt.datetime) -> DataFrame:
+    return _projection(agg, keys, user_recency_sql_map(ref_time))
 
 
 def user_recency_map(ref_time: dt.datetime) -> dict[str, Column]:
@@ -153,7 +222,7 @@ def funnel_select(prefix: str, strict_views: Column | None = None) -> list[Colum
 
 def funnel_table(agg: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """Pairs whose first buy is not before their first view: gap in hours and views."""
-    return agg.where(funnel_present()).select(*keys, *funnel_select(prefix))
+    return _projection(agg, keys, funnel_sql_map(prefix), FUNNEL_PRESENT_SQL)
 
 
 def strict_funnel_views(rows: DataFrame, agg: DataFrame, keys: Sequence[str]) -> DataFrame:

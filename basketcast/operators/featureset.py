@@ -19,6 +19,7 @@ from basketcast.functions import decay_weights
 from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
 from basketcast.operators import features as feat
 from basketcast.operators.grains import GrainSpec, grain_aggregate, window_rows
+from basketcast.functions.sqltext import sql_over
 from basketcast.operators.ranking import average_rank
 from basketcast.operators.scope import scope_to_categories, trailing_window, weighted_scope_to_items
 from basketcast.operators.summary import as_summary_rows
@@ -132,7 +133,7 @@ class FeatureSet:
         return feat.horizons_long(self.user_agg, USER, "u", self.settings.horizons)
 
     def user_recency(self) -> DataFrame:
-        return self.user_agg.select(*USER, *feat.user_recency_select(self.settings.user_recency_ref))
+        return feat.user_recency_table(self.user_agg, USER, self.settings.user_recency_ref)
 
     def item_profile(self) -> DataFrame:
         return feat.profile_table(self.item_agg, ITEM, "i")
@@ -239,9 +240,11 @@ class FeatureSet:
         def side(frame: DataFrame, keys: Sequence[str], grain: str, extra=()) -> DataFrame:
             cols = by_grain.get(grain, [])
             helpers = reg.helpers(cols)
-            prepared = frame.select(*keys, *extra, *reg.helper_sources(grain, cols),
-                                    *[h.alias(n) for n, h in helpers.items()])
-            return prepared.select(*keys, *extra, *[reg.column(n).alias(n) for n in cols])
+            front = ", ".join([*keys, *extra])
+            sources = [c for c in reg.helper_sources(grain, cols) if c in frame.columns and c not in keys]
+            inner = ", ".join([front, *sources, *[f"{e} AS {n}" for n, e in helpers.items()]])
+            outer = ", ".join([front, *[f"{reg.column(n)} AS {n}" for n in cols]])
+            return sql_over(frame, f"SELECT {outer} FROM (SELECT {inner} FROM {{src}})")
 
         matrix = side(self.user_item_agg, USER_ITEM, "user_item", extra=("category_id",))
         frames = self.grain_frames()
@@ -250,9 +253,8 @@ class FeatureSet:
                 continue
             frame, keys = frames[grain]
             matrix = matrix.join(side(frame, keys, grain), list(keys), "left")
-        out = [F.col("user_id"), F.col("item_id")]
-        out += [reg.final(n).alias(n) for n in names]
-        return matrix.select(*out)
+        out = ", ".join(["user_id", "item_id", *[f"{reg.final(n)} AS {n}" for n in names]])
+        return sql_over(matrix, f"SELECT {out} FROM {{src}}")
 
 
 GRAIN_PREFIX = {"user": "u", "item": "i", "category": "c", "user_item": "ui", "user_category": "uc"}
@@ -325,32 +327,30 @@ class FeatureRegistry:
         return self._table[name][0]
 
     # helper sums, computed in a projection before the features that use them
-    def helpers(self, names: Sequence[str]) -> dict[str, Column]:
-        out: dict[str, Column] = {}
+    def helpers(self, names: Sequence[str]) -> dict[str, str]:
+        out: dict[str, str] = {}
         top = max(self.s.horizons)
         for n in names:
             spec = self._table[n][1]
             if spec[0] == "horizon":
-                sums = feat._horizon_sums(spec[1], top)
                 for code in BEHAVIORS:
-                    out.setdefault(f"_h{spec[1]}_{code}", sums[code])
-                out.setdefault("_h_present", window_rows(top) > 0)
+                    out.setdefault(f"_h{spec[1]}_{code}", feat.horizon_sum_sql(code, spec[1], top))
+                out.setdefault("_h_present", f"{feat.window_rows_sql(top)} > 0")
             elif spec[0] == "decayed":
                 days, kk = spec[1], spec[2]
-                weights = decay_weights(days, kk)
-                from basketcast.operators.grains import weighted_sum
+                from basketcast.operators.grains import weighted_sum_sql
 
+                weights = decay_weights(days, kk)
                 for code in BEHAVIORS:
-                    out.setdefault(f"_d{days}_{kk}_{code}", weighted_sum(code, weights))
-                out.setdefault(f"_d{days}_present", window_rows(days) > 0)
+                    out.setdefault(f"_d{days}_{kk}_{code}", f"({weighted_sum_sql(code, weights)})")
+                out.setdefault(f"_d{days}_present", f"{feat.window_rows_sql(days)} > 0")
         return out
 
     def helper_sources(self, grain: str, names: Sequence[str]) -> list[str]:
         """Aggregate columns the non-helper features of ``names`` read directly."""
         cols: list[str] = []
         for n in names:
-            spec = self._table[n][1]
-            kind = spec[0]
+            kind = self._table[n][1][0]
             if kind == "profile":
                 cols += ["_p_rows", "_p1", "_p2", "_p3", "_p4"]
             elif kind in ("recency", "recency_any", "user_recency", "user_recency_any"):
@@ -361,53 +361,57 @@ class FeatureRegistry:
                 cols += ["_first_view", "_first_buy", "_p1"]
             elif kind == "rank":
                 cols.append(n)
+            elif kind == "horizon" or kind == "decayed":
+                cols += [f"_n{code}_{a}" for code in BEHAVIORS for a in range(1, max(self.s.horizons) + 1)]
         return list(dict.fromkeys(cols))
 
-    def column(self, name: str) -> Column:
-        """The feature over the prepared grain frame (aggregate columns plus helpers)."""
+    def column(self, name: str) -> str:
+        """The feature as SQL over the prepared grain frame (aggregate columns plus helpers)."""
+        from basketcast.functions.measures import decay_scale
+        from basketcast.functions.sqltext import profile_sql
+
         s = self.s
         grain, spec = self._table[name]
         prefix = GRAIN_PREFIX.get(grain, "ui")
         kind = spec[0]
         if kind == "profile":
             if prefix not in self._profiles:
-                self._profiles[prefix] = feat.profile_map(prefix)
-            return F.when(feat.profile_present(), self._profiles[prefix][name])
+                self._profiles[prefix] = feat.profile_sql_map(prefix)
+            return f"CASE WHEN {feat.PROFILE_PRESENT_SQL} THEN {self._profiles[prefix][name]} END"
         if kind == "horizon":
             n, m = spec[1], spec[2]
-            v, f, c, b = [F.col(f"_h{n}_{code}") for code in BEHAVIORS]
-            from basketcast.functions import horizon_measures
-            from basketcast.functions.measures import decay_scale
-
-            return F.when(F.col("_h_present"), horizon_measures(v, f, c, b, decay_scale(max(s.horizons), 1))[m])
+            measures = profile_sql(*[f"_h{n}_{code}" for code in BEHAVIORS],
+                                   scale=decay_scale(max(s.horizons), 1), zero="0.0D")
+            return f"CASE WHEN _h_present THEN {measures[m]} END"
         if kind == "decayed":
             days, kk, m = spec[1], spec[2], spec[3]
-            from basketcast.functions.measures import decay_scale
-
             scale = float(decay_scale(days, kk))
-            sums = {BEHAVIORS[code]: F.col(f"_d{days}_{kk}_{code}") for code in BEHAVIORS}
-            value = (sums["view"] + sums["fav"] + sums["cart"] + sums["buy"]) if m == "total" else sums[m]
-            return F.when(F.col(f"_d{days}_present"), value.cast("double") / F.lit(scale))
+            sums = {BEHAVIORS[code]: f"_d{days}_{kk}_{code}" for code in BEHAVIORS}
+            value = " + ".join(sums[x] for x in ("view", "fav", "cart", "buy")) if m == "total" else sums[m]
+            return f"CASE WHEN _d{days}_present THEN CAST({value} AS DOUBLE) / {scale}D END"
         if kind == "recency":
-            return feat.recency_map(prefix, s.as_of)[name]
+            return feat.recency_sql_map(prefix, s.as_of)[name]
         if kind == "recency_any":
-            return F.least(*feat.recency_map(prefix, s.as_of).values())
+            return "least(" + ", ".join(feat.recency_sql_map(prefix, s.as_of).values()) + ")"
         if kind in ("user_recency", "user_recency_any"):
-            return feat.user_recency_map(s.user_recency_ref)[name]
+            return feat.user_recency_sql_map(s.user_recency_ref)[name]
         if kind in ("funnel_gap", "funnel_views"):
-            return feat.funnel_map(prefix)[name]
+            return feat.funnel_sql_map(prefix)[name]
         if kind == "rank":
-            return F.col(name)
+            return name
         raise ValueError(name)
 
-    def final(self, name: str) -> Column:
-        """The output column over the joined matrix."""
+    def final(self, name: str) -> str:
+        """The output column as SQL over the joined matrix."""
         if name not in self._derived:
-            return F.col(name)
+            return name
         spec = self._derived[name][1]
         if spec[0] == "quotient":
-            return quotient_or_inf(F.col(spec[1]), F.col(spec[2]))
-        return F.col(spec[1]) - F.col(spec[2])
+            num, den = spec[1], spec[2]
+            return (f"CASE WHEN {num} IS NULL OR {den} IS NULL THEN CAST(NULL AS DOUBLE) "
+                    f"WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) "
+                    f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) END")
+        return f"{spec[1]} - {spec[2]}"
 
 
 def quotient_or_inf(num: Column, den: Column) -> Column:

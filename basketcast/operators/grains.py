@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.config import BEHAVIORS
-from basketcast.functions import age_days, date_lit
+from basketcast.functions.sqltext import sql_over
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def grain_aggregate(rows: DataFrame, spec: GrainSpec, as_of: dt.date) -> DataFra
     reused for an earlier one. The conditional aggregates are written as SQL
     expressions: one plan node per column, all inside one hash aggregate.
     """
-    rows = rows.where(F.col("day") < date_lit(as_of)).withColumn("_age", age_days(F.col("day"), as_of))
+    day = f"DATE'{as_of.isoformat()}'"
     lag = spec.profile_lag
     exprs = [f"CAST(sum(CASE WHEN _age > {lag} THEN cnt END) AS BIGINT) AS _p_rows"]
     for code in BEHAVIORS:
@@ -83,7 +83,10 @@ def grain_aggregate(rows: DataFrame, spec: GrainSpec, as_of: dt.date) -> DataFra
         exprs.append(f"max(_age <= {spec.candidate_days}) AS _active")
         if "category_id" not in spec.keys:
             exprs.append(f"min(CASE WHEN _age <= {spec.candidate_days} THEN category_id END) AS _window_category")
-    return rows.groupBy(*spec.keys).agg(*[F.expr(e) for e in exprs])
+    keys = ", ".join(spec.keys)
+    return sql_over(rows, f"SELECT {keys}, {', '.join(exprs)} FROM "
+                          f"(SELECT *, datediff({day}, day) AS _age FROM {{src}} WHERE day < {day}) "
+                          f"GROUP BY {keys}")
 
 
 def zero_sql(name: str) -> str:
