@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions import as_of_hour, parse_log_hour
+from basketcast.functions.sqltext import sql_over
+from basketcast.functions.timefmt import HOUR_TEXT_PATTERN
 
 RAW_COLUMNS = ["user_id", "item_id", "behavior_type", "user_geohash", "item_category",
                "time_text", "shard"]
@@ -31,10 +33,38 @@ def rejection_reason(as_of: dt.date, event_time: Column | None = None) -> Column
             .when(event_time >= as_of_hour(as_of), F.lit("after_as_of")))
 
 
+def event_time_sql(text: str = "time_text") -> str:
+    """SQL twin of :func:`parse_log_hour`: the hour as TIMESTAMP_NTZ or NULL."""
+    t = f"trim({text})"
+    fields = ", ".join(f"CAST(substring({t}, {start}, {length}) AS INT)"
+                       for start, length in ((1, 4), (6, 2), (9, 2), (12, 2)))
+    # Braces are doubled because the statement is later formatted with the view name.
+    pattern = HOUR_TEXT_PATTERN.replace("{", "{{").replace("}", "}}")
+    return (f"CASE WHEN {t} RLIKE '{pattern}' "
+            f"THEN try_make_timestamp_ntz({fields}, 0, 0) END")
+
+
+def reason_sql(as_of: dt.date, event_time: str = "_event_time") -> str:
+    """SQL twin of :func:`rejection_reason`."""
+    cutoff = f"TIMESTAMP_NTZ'{as_of.isoformat()} 00:00:00'"
+    return ("CASE WHEN behavior_type IS NULL OR behavior_type NOT BETWEEN 1 AND 4 THEN 'behavior' "
+            "WHEN item_category IS NULL THEN 'category' "
+            f"WHEN {event_time} IS NULL THEN 'time' "
+            f"WHEN {event_time} >= {cutoff} THEN 'after_as_of' END")
+
+
+def _validated_sql(as_of: dt.date) -> str:
+    parsed = f"SELECT *, {event_time_sql()} AS _event_time FROM {{src}}"
+    return f"SELECT *, {reason_sql(as_of)} AS _reason FROM ({parsed})"
+
+
+CLEAN_SELECT = ("user_id, item_id, behavior_type AS behavior, item_category AS category_id, "
+                "_event_time AS event_time, CAST(_event_time AS DATE) AS day, shard")
+
+
 def with_validation(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Raw rows with the parsed hour and the rejection reason (NULL when clean)."""
-    parsed = raw.withColumn("_event_time", parse_log_hour(F.col("time_text")))
-    return parsed.withColumn("_reason", rejection_reason(as_of, F.col("_event_time")))
+    return sql_over(raw, _validated_sql(as_of))
 
 
 def _clean_projection() -> list[Column]:
@@ -47,13 +77,14 @@ def _clean_projection() -> list[Column]:
 
 def clean_events(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Valid rows before the cut-off; repeats stay, each is a separate action."""
-    return with_validation(raw, as_of).where(F.col("_reason").isNull()).select(_clean_projection())
+    return sql_over(raw, f"SELECT {CLEAN_SELECT} FROM ({_validated_sql(as_of)}) WHERE _reason IS NULL")
 
 
 def quarantined_rows(raw: DataFrame, as_of: dt.date) -> DataFrame:
     """Rows that are not clean events, unchanged, with the reason."""
-    return (with_validation(raw, as_of).where(F.col("_reason").isNotNull())
-            .select(*RAW_COLUMNS, F.col("_reason").alias("reason")))
+    cols = ", ".join(RAW_COLUMNS)
+    return sql_over(raw, f"SELECT {cols}, _reason AS reason FROM ({_validated_sql(as_of)}) "
+                         f"WHERE _reason IS NOT NULL")
 
 
 def late_day_events(raw: DataFrame, as_of: dt.date, days: int = 1) -> DataFrame:

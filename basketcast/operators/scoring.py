@@ -142,27 +142,33 @@ def model_features(models: dict[int, Model]) -> list[str]:
 
 # -- expression back end -------------------------------------------------------
 
-def _tree_expression(tree: dict[int, Node], node_id: int) -> Column:
+def _literal(x: float) -> str:
+    return repr(float(x)) + "D"
+
+
+def _tree_sql(tree: dict[int, Node], node_id: int) -> str:
     node = tree[node_id]
     if node.feature is None:
-        return F.lit(float(node.leaf))
-    x = F.col(node.feature)
-    below = x.cast("float").cast("double") < F.lit(float(node.split))
-    yes = _tree_expression(tree, node.yes)
-    no = _tree_expression(tree, node.no)
+        return _literal(node.leaf)
+    x = f"`{node.feature}`"
+    below = f"CAST(CAST({x} AS FLOAT) AS DOUBLE) < {_literal(node.split)}"
+    yes = _tree_sql(tree, node.yes)
+    no = _tree_sql(tree, node.no)
     if node.missing == node.yes:
-        return F.when(x.isNull() | below, yes).otherwise(no)
+        return f"CASE WHEN {x} IS NULL OR {below} THEN {yes} ELSE {no} END"
     if node.missing == node.no:
-        return F.when(x.isNotNull() & below, yes).otherwise(no)
-    return F.when(x.isNull(), _tree_expression(tree, node.missing)).when(below, yes).otherwise(no)
+        return f"CASE WHEN {x} IS NOT NULL AND {below} THEN {yes} ELSE {no} END"
+    return f"CASE WHEN {x} IS NULL THEN {_tree_sql(tree, node.missing)} WHEN {below} THEN {yes} ELSE {no} END"
+
+
+def model_sql(model: Model) -> str:
+    """base_score + the leaf reached in each tree, as one SQL expression."""
+    parts = [_literal(model.base_score)] + [_tree_sql(model.trees[t], 0) for t in sorted(model.trees)]
+    return " + ".join(f"({p})" for p in parts)
 
 
 def model_expression(model: Model) -> Column:
-    """base_score + the leaf reached in each tree, as one column expression."""
-    total = F.lit(float(model.base_score))
-    for tree_id in sorted(model.trees):
-        total = total + _tree_expression(model.trees[tree_id], 0)
-    return total
+    return F.expr(model_sql(model))
 
 
 # -- Arrow back end ----------------------------------------------------------------
@@ -289,7 +295,10 @@ def score_columns(matrix: DataFrame, models: dict[int, Model], model_ids: Sequen
         nodes = sum(models[m].node_count for m in model_ids)
         backend = "expressions" if nodes <= EXPRESSION_NODE_LIMIT else "arrow"
     if backend == "expressions":
-        return matrix.select("*", *[model_expression(models[m]).alias(n) for m, n in zip(model_ids, names)])
+        from basketcast.functions.sqltext import sql_over
+
+        cols = ", ".join(f"{model_sql(models[m])} AS `{n}`" for m, n in zip(model_ids, names))
+        return sql_over(matrix, f"SELECT *, {cols} FROM {{src}}")
     if backend == "arrow":
         return _score_columns_arrow(matrix, models, model_ids, names)
     raise ValueError(f"unknown scoring back end {backend!r}")
