@@ -443,6 +443,25 @@ def backtest_previous_day(spark, tables_dir):
     return evaluate(predicted, actual)
 
 
+def candidate_recall(spark, tables_dir):
+    """How many of the predicted day's catalog purchases the candidate pairs cover.
+
+    One row: ``actual`` (distinct bought pairs), ``covered`` (those that are
+    candidates) and ``recall``. It bounds the recall any model can reach with
+    the candidate window.
+    """
+    settings = Settings()
+    log = read_behavior_log(spark, tables_dir)
+    catalog = _catalog(spark, tables_dir)
+    actual = actual_purchases(log, catalog, settings.as_of).withColumn("_a", F.lit(1))
+    cands = _features(spark, tables_dir, settings).candidate_pairs().select("user_id", "item_id")
+    joined = actual.join(cands.withColumn("_c", F.lit(1)), ["user_id", "item_id"], "left")
+    counts = joined.agg(F.count(F.lit(1)).cast("long").alias("actual"),
+                        F.count("_c").cast("long").alias("covered"))
+    return counts.select("actual", "covered",
+                         F.when(F.col("actual") > 0, F.col("covered") / F.col("actual")).alias("recall"))
+
+
 def training_sample_ids(spark, tables_dir):
     fs = _features(spark, tables_dir, Settings().with_as_of(TRAINING_DAY))
     pairs = fs.candidate_pairs()

@@ -483,6 +483,18 @@ SELECT user_id, item_id, 'train_' || CAST(user_id AS VARCHAR) || '_' || CAST(ite
 FROM cand"""
 
 
+CANDIDATE_RECALL = WITH_CLEAN + """,
+late AS (
+  SELECT DISTINCT user_id, item_id FROM typed
+  WHERE behavior_type = 4 AND item_category IS NOT NULL AND ts >= TIMESTAMP '2014-12-19 00:00:00'
+    AND ts < TIMESTAMP '2014-12-20 00:00:00'
+    AND item_category IN (SELECT category_id FROM cats) AND item_id IN (SELECT item_id FROM items)
+)
+SELECT count(*) AS actual, count(c.user_id) AS covered,
+       CASE WHEN count(*) > 0 THEN CAST(count(c.user_id) AS DOUBLE) / count(*) END AS recall
+FROM late l LEFT JOIN cand c USING (user_id, item_id)"""
+
+
 def _previous_day(sql: str) -> str:
     """The same query one day earlier: the user recency reference hour moves too."""
     return sql.replace("2014-12-18", "2014-12-17").replace("2014-12-19", "2014-12-18")
@@ -555,4 +567,5 @@ def reference_sql() -> dict[str, str]:
         "evaluate_predictions": EVALUATE_PREDICTIONS,
         "backtest_previous_day": BACKTEST_PREVIOUS_DAY,
         "training_sample_ids": TRAINING_SAMPLE_IDS,
+        "candidate_recall": CANDIDATE_RECALL,
     }
