@@ -9,31 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.config import BEHAVIORS
-from basketcast.functions import (as_of_hour, decay_scale, decay_weights, hours_between,
-                                  horizon_columns, horizon_measures, timestamp_ntz_lit)
-from basketcast.functions.measures import profile_measures
-from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
+from basketcast.functions import decay_scale, decay_weights, hours_between
+from basketcast.functions.measures import COUNT_MEASURES
 from basketcast.functions.sqltext import profile_sql, sql_over
-from basketcast.operators.grains import (count_col, last_col, weighted_sum, weighted_sum_sql,
-                                         window_rows, zero, zero_sql)
-
-
-def profile_map(prefix: str) -> dict[str, Column]:
-    v = behavior_totals_dict()
-    measures = profile_measures(v[1], v[2], v[3], v[4])
-    return {f"{prefix}_{m}": measures[m] for m in PROFILE_MEASURES}
-
-
-def profile_select(prefix: str) -> list[Column]:
-    return [c.alias(n) for n, c in profile_map(prefix).items()]
-
-
-def behavior_totals_dict() -> dict[int, Column]:
-    return {code: zero(f"_p{code}") for code in BEHAVIORS}
-
-
-def profile_present() -> Column:
-    return F.coalesce(F.col("_p_rows"), F.lit(0)) > 0
+from basketcast.operators.grains import count_col, last_col, weighted_sum_sql, zero, zero_sql
 
 
 PROFILE_PRESENT_SQL = "coalesce(_p_rows, 0) > 0"
@@ -51,22 +30,6 @@ def profile_table(agg: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame
     return sql_over(agg, f"SELECT {', '.join(keys)}, {cols} FROM {{src}} WHERE {PROFILE_PRESENT_SQL}")
 
 
-def decayed_values(days: int, k: int) -> dict[str, Column]:
-    """Decayed counts per behaviour and their total over ages 1..days (doubles)."""
-    weights = decay_weights(days, k)
-    scale = float(decay_scale(days, k))
-    sums = {BEHAVIORS[code]: weighted_sum(code, weights) for code in BEHAVIORS}
-    total = sums["view"] + sums["fav"] + sums["cart"] + sums["buy"]
-    out = {m: sums[m].cast("double") / F.lit(scale) for m in ("view", "fav", "cart", "buy")}
-    out["total"] = total.cast("double") / F.lit(scale)
-    return out
-
-
-def decayed_select(name_prefix: str, days: int, k: int) -> list[Column]:
-    values = decayed_values(days, k)
-    return [values[m].alias(f"{name_prefix}_{m}") for m in COUNT_MEASURES]
-
-
 def window_rows_sql(age_limit: int) -> str:
     return " + ".join(zero_sql(count_col(code, a)) for code in BEHAVIORS for a in range(1, age_limit + 1))
 
@@ -86,21 +49,6 @@ def decayed_table(agg: DataFrame, keys: Sequence[str], name_prefix: str, days: i
     return sql_over(agg, f"SELECT {', '.join(keys)}, {cols} FROM {{src}} WHERE {window_rows_sql(days)} > 0")
 
 
-def _horizon_sums(n: Column | int, horizon_max: int) -> dict[int, Column]:
-    """Scaled decayed sums per behaviour over ages 1..n (n a literal or a column)."""
-    weights = decay_weights(horizon_max, 1)
-    sums = {}
-    for code in BEHAVIORS:
-        if isinstance(n, int):
-            sql = weighted_sum_sql(code, {a: w for a, w in weights.items() if a <= n})
-            sums[code] = F.expr(f"CAST({sql} AS BIGINT)")
-        else:
-            terms = [f"CASE WHEN {a} <= horizon THEN {zero_sql(count_col(code, a))} * {w} ELSE 0 END"
-                     for a, w in sorted(weights.items())]
-            sums[code] = F.expr(f"CAST({' + '.join(terms)} AS BIGINT)")
-    return sums
-
-
 def horizon_sum_sql(code: int, n: int | str, horizon_max: int) -> str:
     """Scaled decayed sum of one behaviour over ages 1..n (n a number or a column name)."""
     weights = decay_weights(horizon_max, 1)
@@ -124,31 +72,6 @@ def horizons_long(agg: DataFrame, keys: Sequence[str], prefix: str, horizons: Se
     return sql_over(agg, f"SELECT {key_list}, horizon, {cols} FROM ({inner})")
 
 
-def horizon_wide_map(prefix: str, horizons: Sequence[int]) -> dict[str, Column]:
-    """``<prefix>_d<n>_<measure>`` by name; NULL for keys idle over all horizons."""
-    top = max(horizons)
-    scale = decay_scale(top, 1)
-    present = window_rows(top) > 0
-    out = {}
-    for n in horizons:
-        sums = _horizon_sums(n, top)
-        measures = horizon_measures(sums[1], sums[2], sums[3], sums[4], scale)
-        for m in PROFILE_MEASURES:
-            out[f"{prefix}_d{n}_{m}"] = F.when(present, measures[m])
-    return out
-
-
-def recency_map(prefix: str, as_of: dt.date) -> dict[str, Column]:
-    """Hours from the last event of each behaviour to ``as_of`` (NULL when none)."""
-    end = as_of_hour(as_of)
-    return {f"{prefix}_hours_since_{name}": hours_between(F.col(last_col(code)), end)
-            for code, name in BEHAVIORS.items()}
-
-
-def recency_select(prefix: str, as_of: dt.date) -> list[Column]:
-    return [c.alias(n) for n, c in recency_map(prefix, as_of).items()]
-
-
 def hours_sql(start: str, end: str) -> str:
     return f"CAST(timestampdiff(HOUR, {start}, {end}) AS DOUBLE)"
 
@@ -189,19 +112,6 @@ def user_recency_table(agg: DataFrame, keys: Sequence[str], ref_time: dt.datetim
     return _projection(agg, keys, user_recency_sql_map(ref_time))
 
 
-def user_recency_map(ref_time: dt.datetime) -> dict[str, Column]:
-    """Hours from the user's last event of each behaviour, and of any, to ``ref_time``."""
-    ref = timestamp_ntz_lit(ref_time)
-    out = {f"u_hours_since_{name}": hours_between(F.col(last_col(code)), ref)
-           for code, name in BEHAVIORS.items()}
-    out["u_hours_since_any"] = hours_between(F.col("_last_any"), ref)
-    return out
-
-
-def user_recency_select(ref_time: dt.datetime) -> list[Column]:
-    return [c.alias(n) for n, c in user_recency_map(ref_time).items()]
-
-
 def funnel_present() -> Column:
     return (F.col("_first_view").isNotNull() & F.col("_first_buy").isNotNull()
             & (F.col("_first_buy") >= F.col("_first_view")))
@@ -236,8 +146,3 @@ def strict_funnel_views(rows: DataFrame, agg: DataFrame, keys: Sequence[str]) ->
     views = rows.where(F.col("behavior") == 1).join(firsts, list(keys), "inner")
     return (views.where(F.col("first_time") <= F.col("_first_buy"))
             .groupBy(*keys).agg(F.sum("cnt").cast("long").alias("_strict_views")))
-
-
-def any_recency(prefix: str) -> Column:
-    """Smallest non-null of the four behaviour recencies."""
-    return F.least(*[F.col(f"{prefix}_hours_since_{name}") for name in BEHAVIORS.values()])

@@ -18,8 +18,8 @@ from basketcast.config import BEHAVIORS, Settings
 from basketcast.functions import decay_weights
 from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
 from basketcast.operators import features as feat
-from basketcast.operators.grains import GrainSpec, grain_aggregate, window_rows
 from basketcast.functions.sqltext import sql_over
+from basketcast.operators.grains import GrainSpec, grain_aggregate
 from basketcast.operators.ranking import average_rank
 from basketcast.operators.scope import scope_to_categories, trailing_window, weighted_scope_to_items
 from basketcast.operators.summary import as_summary_rows
@@ -412,10 +412,3 @@ class FeatureRegistry:
                     f"WHEN {den} <> 0 THEN CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE) "
                     f"WHEN {num} > 0 THEN CAST('Infinity' AS DOUBLE) END")
         return f"{spec[1]} - {spec[2]}"
-
-
-def quotient_or_inf(num: Column, den: Column) -> Column:
-    """num / den; +infinity for a positive numerator over 0, NULL for 0 / 0 or a missing side."""
-    return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
-            .when(den != 0, num.cast("double") / den.cast("double"))
-            .when(num > 0, F.lit(float("inf"))))

@@ -20,7 +20,6 @@ The feature tables are projections of the aggregate (:mod:`features`).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,9 +98,6 @@ def zero(c: Column | str) -> Column:
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
-def behavior_totals(agg: DataFrame | None = None) -> dict[int, Column]:
-    """Profile counts V, F, C, B as columns of an aggregate (0 when absent)."""
-    return {code: zero(profile_col(code)) for code in BEHAVIORS}
 
 
 def weighted_sum_sql(behavior: int, weights: dict[int, int]) -> str:
@@ -117,9 +113,3 @@ def window_rows(age_limit: int) -> Column:
     """Number of rows aged 1..age_limit, from the per-age counts."""
     terms = [zero_sql(count_col(code, a)) for code in BEHAVIORS for a in range(1, age_limit + 1)]
     return F.expr(" + ".join(terms))
-
-
-def require_keys(df: DataFrame, keys: Sequence[str]) -> None:
-    missing = [k for k in keys if k not in df.columns]
-    if missing:
-        raise ValueError(f"missing key columns {missing}")

@@ -167,8 +167,6 @@ def model_sql(model: Model) -> str:
     return " + ".join(f"({p})" for p in parts)
 
 
-def model_expression(model: Model) -> Column:
-    return F.expr(model_sql(model))
 
 
 # -- Arrow back end ----------------------------------------------------------------

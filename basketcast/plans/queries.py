@@ -34,7 +34,7 @@ from basketcast.plans.pipeline import (Inputs, PredictionRun, actual_purchases,
 from basketcast.session import dataset_key, work_dir
 from basketcast.sources import (read_behavior_log, read_ensemble_nodes, read_ensembles, read_table,
                                 read_target_items, write_table)
-from basketcast.sources.sinks import read_predictions, write_predictions
+from basketcast.sources.sinks import read_predictions
 
 
 def _clean(spark: SparkSession, tables_dir: str, as_of: dt.date = PREDICTED_DAY) -> DataFrame:
