@@ -43,7 +43,7 @@ class Settings:
     catalog_fanout: bool = True
     # Count only views up to the first buy in the view-to-buy funnel.
     before_buy_only: bool = False
-    # Reference hour of the user recency features.
+    # Hour from which the user recency features are measured.
     user_recency_ref: dt.datetime = dt.datetime(2014, 12, 18, 0, 0)
     screen_models: tuple[int, ...] = tuple(range(5))
     screen_floor: float = 2.0

@@ -26,8 +26,9 @@ def scope_to_categories(rows: DataFrame, target_items: DataFrame) -> DataFrame:
 def scope_to_items(rows: DataFrame, target_items: DataFrame, fanout: bool = True) -> DataFrame:
     """Rows on catalog items within catalog categories.
 
-    With ``fanout`` a row is repeated once per catalog row of its item, as the
-    catalog join of the original job does; otherwise it appears once.
+    With ``fanout`` a row is repeated once per catalog row of its item, so an
+    item listed m times counts m times (catalog fan-out); otherwise it appears
+    once.
     """
     in_categories = scope_to_categories(rows, target_items)
     items = catalog_items(target_items)
