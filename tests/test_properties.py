@@ -25,6 +25,7 @@ def test_rank_sums(spark, medium):
 def test_rank_survives_few_partitions(spark, small):
     from basketcast.operators.ranking import average_rank
 
+    # Made-up scores for the test, with many ties and one group far larger than the other.
     rows = [(1, i, s) for i, s in enumerate([5, 5, 3, 9, 9, 9, 1, 5, 3, 2] * 20)] + [(2, 0, 1)]
     df = spark.createDataFrame(rows, "g long, item long, s long")
     for parts in (1, 3, 16):
@@ -83,6 +84,7 @@ def test_tsv_shards_round_trip(spark, small, tmp_path):
 
 
 def test_predictions_round_trip(spark, tmp_path):
+    # Made-up pairs for the test; the last one has ids as long as the log's.
     pairs = spark.createDataFrame([(1, 10), (2, 20), (10342874904, 1006617588918)], "user_id long, item_id long")
     paths = [str(tmp_path / "a"), str(tmp_path / "b")]
     write_predictions(pairs, paths)
