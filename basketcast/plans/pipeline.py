@@ -29,9 +29,6 @@ from basketcast.sources import (read_behavior_log, read_ensemble_nodes, read_ens
                                 read_predictions, read_table, read_target_items, write_predictions,
                                 write_table)
 
-GRAIN_TABLES = ("user", "item", "category", "user_item", "user_category", "rank")
-
-
 @dataclass
 class Inputs:
     """The four input tables of a run."""
@@ -85,18 +82,16 @@ class PredictionRun:
 
     def build_features(self) -> None:
         """Write the grain aggregates; every feature table is a projection of one."""
-        fs = self.feature_set()
-        frames = {"user": fs.user_agg, "item": fs.item_agg, "category": fs.category_agg,
-                  "user_item": fs.user_item_agg, "user_category": fs.user_category_agg, "rank": fs.ranks}
-        for name in GRAIN_TABLES:
-            write_table(frames[name], self.path(f"features/{name}"))
+        from basketcast.plans.tables import store_grains
+
+        store_grains(self.feature_set(), self.path("features"))
 
     def stored_features(self) -> FeatureSet:
         """A feature set whose grain aggregates are the written tables."""
+        from basketcast.plans.tables import GRAIN_ATTRIBUTES
+
         fs = self.feature_set()
-        for name, attr in (("user", "user_agg"), ("item", "item_agg"), ("category", "category_agg"),
-                           ("user_item", "user_item_agg"), ("user_category", "user_category_agg"),
-                           ("rank", "ranks")):
+        for name, attr in GRAIN_ATTRIBUTES.items():
             fs.__dict__[attr] = read_table(self.spark, self.path(f"features/{name}"))
         return fs
 

@@ -47,9 +47,29 @@ def feature_tables(fs: FeatureSet) -> dict[str, DataFrame]:
     return tables
 
 
+GRAIN_ATTRIBUTES = {"user": "user_agg", "item": "item_agg", "category": "category_agg",
+                    "user_item": "user_item_agg", "user_category": "user_category_agg", "rank": "ranks"}
+
+
+def store_grains(fs: FeatureSet, out_dir: str) -> FeatureSet:
+    """Write the grain aggregates once and return a feature set that reads them.
+
+    Every feature table is a projection of one of them, so the log is
+    aggregated once per grain however many tables are written.
+    """
+    spark = fs.rows.sparkSession
+    for name, attr in GRAIN_ATTRIBUTES.items():
+        write_table(getattr(fs, attr), f"{out_dir}/{name}")
+    stored = FeatureSet(fs.rows, fs.target_items, fs.settings, events=fs.events)
+    for name, attr in GRAIN_ATTRIBUTES.items():
+        stored.__dict__[attr] = read_table(spark, f"{out_dir}/{name}")
+    return stored
+
+
 def write_feature_tables(fs: FeatureSet, out_dir: str) -> DataFrame:
     """Write every feature table under ``out_dir``; return ``table, rows`` read back."""
     spark = fs.rows.sparkSession
+    fs = store_grains(fs, f"{out_dir}/grains")
     counts = []
     for name, df in feature_tables(fs).items():
         write_table(df, f"{out_dir}/{name}")
