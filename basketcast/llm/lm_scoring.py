@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -116,23 +117,28 @@ class _Texts:
                 history[self.ends - lengths] = BORDER | np.uint64(1)
             self.grams.append(_joined(history, words) & ~np.uint64(1))
             self.whole.append(before >= n)
-        self.histories = [None] + [np.roll(g, 1) for g in self.grams[:-1]]
-        if order > 1:
-            self.histories[1][self.ends - lengths] = BORDER | np.uint64(1)
-
-    def keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """(distinct n-grams in order, how often each occurs in training texts)."""
-        grams = np.concatenate([g[w] for g, w in zip(self.grams, self.whole)])
+        self.first = self.ends - lengths
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """(distinct n-grams in order, how often each occurs in training texts, where each order's n-grams are)."""
+        place, keys = pd.factorize(np.concatenate([g[w] for g, w in zip(self.grams, self.whole)]))
+        order = np.argsort(keys)
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        place = ranks[place]
         learns = np.concatenate([self.learns[w] for w in self.whole])
-        keys, place = np.unique(grams, return_inverse=True)
-        return keys, np.bincount(place, learns, len(keys)).astype(np.uint32)
+        places, ends = [], np.cumsum([w.sum() for w in self.whole])
+        for whole, part in zip(self.whole, np.split(place, ends[:-1])):
+            places.append(np.zeros(len(whole), np.int64))
+            places[-1][whole] = part
+        return keys[order], np.bincount(place, learns, len(keys)).astype(np.uint32), places
 
 
 def _totals(blocks: DataFrame, order: int, bits: int) -> DataFrame:
     """(block, part, totals, types): counts over all blocks of each block's n-grams, in the order of ``keys``."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            keys, counts = _Texts(row, order).keys()
+            keys, counts, _ = _Texts(row, order).keys()
             cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
             parts = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
             yield pa.record_batch([
@@ -176,18 +182,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
             texts = _Texts(row, order)
-            keys, _ = texts.keys()
+            _, _, places = texts.keys()
             totals = np.concatenate([unpack(a["totals"], np.uint64) for a in row["answers"]]).astype(float)
-            seen = totals[np.searchsorted(keys, texts.grams[0])]
+            seen = totals[places[0]]
             base = (seen + BASE) / (learned + BASE * (types + 1))
             chance = base
             for n in range(1, order):  # from the shortest history up, as failure arcs lead down
-                gram, history, whole = texts.grams[n], texts.histories[n], texts.whole[n]
-                state = np.zeros(len(gram))
-                state[whole] = totals[np.searchsorted(keys, history[whole])]
-                arc = np.zeros(len(gram))
-                arc[whole] = totals[np.searchsorted(keys, gram[whole])]
-                chance = np.where(state > 0, (arc + backoff * chance) / (state + backoff), chance)
+                state = np.roll(totals[places[n - 1]], 1)  # the history is what ended a word earlier
+                if n == 1:
+                    state[texts.first] = seen[texts.ends - 1]  # a border, like the end of any text
+                arc = totals[places[n]]
+                known = texts.whole[n] & (state > 0)
+                chance = np.where(known, (arc + backoff * chance) / (state + backoff), chance)
             starts = np.append(0, texts.ends[:-1])
             add = lambda x: pa.array(np.add.reduceat(x, starts))
             yield pa.record_batch([

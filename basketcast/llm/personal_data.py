@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from basketcast.llm.common import ascii_lower, broadcast_if_small, saved
+from basketcast.llm.common import broadcast_if_small, saved
 
 #: Kinds in the order in which spans at one place are listed. The looks behind and the possessive
 #: repeats only save the regex engine from trying a long run again from each of its characters.
@@ -26,6 +26,7 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Characters on each side of a value that count as near.
 NEAR = 80
 #: A term reveals a value when at least this share of its occurrences is near the value ...
@@ -72,19 +73,25 @@ def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
             .select("id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after"))
 
 
+def _terms(text: Column) -> Column:
+    return F.split(F.lower(text), BETWEEN_TERMS)
+
+
 def disclosing_terms(docs: DataFrame, values: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
     """(term) for words that reveal one of ``values``; ``docs`` has id and text."""
-    words = lambda text: F.regexp_extract_all(ascii_lower(text), F.lit(TERM), F.lit(0))
-    around = F.concat_ws(" ", "before", "after")
-    near = (values.select(F.lower("value").alias("value"), F.xxhash64("before", "after").alias("place"),
-                          F.explode_outer(F.array_distinct(words(around))).alias("term"))
+    around = F.array_distinct(_terms(F.concat_ws(" ", "before", "after")))
+    # Surroundings are told apart by their word of the smallest hash, so near copies count once.
+    others = F.array_min(F.filter("hashes", lambda h: h != F.xxhash64("term")))
+    near = (values.select(F.lower("value").alias("value"), around.alias("terms"))
+            .select("value", F.transform("terms", lambda t: F.xxhash64(t)).alias("hashes"),
+                    F.explode_outer("terms").alias("term"))
             .filter("length(term) > 2")
-            .groupBy("value", "term", "place").agg(F.count("*").alias("n"))
+            .groupBy("value", "term", others.alias("place")).agg(F.count("*").alias("n"))
             .groupBy("value", "term").agg(F.sum("n").alias("near"), F.count("*").alias("places"))
             .filter(F.col("places") >= surroundings)
             .groupBy("term").agg(F.max("near").alias("near")))
     near = broadcast_if_small(saved(near), BROADCAST_ROWS)
-    everywhere = (docs.select(F.explode_outer(words(F.col("text"))).alias("term"))
+    everywhere = (docs.select(F.explode_outer(_terms(F.col("text"))).alias("term"))
                   .join(near.select("term"), "term").groupBy("term").agg(F.count("*").alias("n")))
     return near.join(everywhere, "term").filter(F.col("near") >= disclosure * F.col("n")).select("term")
 
@@ -101,11 +108,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = values.select("id", "kind", "start", "end")
     if not terms.isEmpty():
         word = broadcast_if_small(terms, BROADCAST_ROWS)
-        holders = saved(texts.select("id", F.explode_outer(F.regexp_extract_all(
-            ascii_lower(F.col("text")), F.lit(TERM), F.lit(0))).alias("term")).join(word, "term", "left_semi")
+        holders = saved(texts.select("id", F.explode_outer(_terms(F.col("text"))).alias("term")).join(word, "term", "left_semi")
             .select("id").distinct())
         told = (matches(texts.join(holders, "id", "left_semi"), {"term": TERM})
-                .withColumn("term", ascii_lower(F.col("value"))).join(word, "term", "left_semi"))
+                .withColumn("term", F.lower("value")).join(word, "term", "left_semi"))
         spans = spans.unionByName(told.select("id", "kind", "start", "end"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     listed = saved(spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind")))

@@ -40,13 +40,16 @@ def test_patterns(spark, docs):
 
 
 def test_terms_that_reveal_a_value(spark):
-    texts = [f"note {i} from Zorblax at z@example.org today {i * 7}" for i in range(5)]
+    texts = [f"{w} 1 from Zorblax at z@example.org today 2" for w in ("apple", "river", "stone", "cloud", "north", "delta")]
+    texts = [t.replace("from", t[:5][::-1]).replace("today", t[:5] * 2).replace(" at ", f" {t[1:4]} ") for t in texts]
     texts += ["today Zorblax was seen", "a note from today"] + ["note from today at noon"] * 20
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = personal_data.find_personal_data(docs)
     got = {r["id"]: [tuple(s) for s in r["spans"]] for r in found.collect()}
-    assert got[5] == [(6, 13, "term")] and got[6] == []
-    assert got[0] == [(12, 19, "term"), (23, 36, "email")]
+    assert got[6] == [(6, 13, "term")] and got[7] == []
+    assert got[0] == [(14, 21, "term"), (26, 39, "email")]
     clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs, found).collect()}
-    assert clean[0] == "note 0 from <term> at <email> today 0" and clean[5] == "today <term> was seen"
-    assert clean[6] == texts[6]
+    assert clean[0] == "apple 1 elppa <term> ppl <email> appleapple 2" and clean[6] == "today <term> was seen"
+    assert clean[7] == texts[7]
+    copies = docs.filter("doc_id = 0").selectExpr("explode(sequence(1, 9)) AS doc_id", "text")
+    assert all(s["kind"] == "email" for r in personal_data.find_personal_data(copies).collect() for s in r["spans"])
