@@ -30,7 +30,7 @@ from basketcast.llm.common import saved, slices
 
 ORDER = 2
 BACKOFF = 50.0
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 #: N-grams of all blocks that meet in one group, about.
 GROUP_KEYS = 4_000_000
 BASE = 0.1
