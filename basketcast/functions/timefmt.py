@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted hour format of the log: ``yyyy-MM-dd HH`` after trimming blanks.
-HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}$"
+HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}\z"
 
 
 def parse_log_hour(text: Column) -> Column:

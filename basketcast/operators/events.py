@@ -38,8 +38,8 @@ def event_time_sql(text: str = "time_text") -> str:
     t = f"trim({text})"
     fields = ", ".join(f"CAST(substring({t}, {start}, {length}) AS INT)"
                        for start, length in ((1, 4), (6, 2), (9, 2), (12, 2)))
-    # Braces are doubled because the statement is later formatted with the view name.
-    pattern = HOUR_TEXT_PATTERN.replace("{", "{{").replace("}", "}}")
+    # Backslashes are doubled for the SQL literal, and braces because the view name is formatted in later.
+    pattern = HOUR_TEXT_PATTERN.replace("\\", "\\\\").replace("{", "{{").replace("}", "}}")
     return (f"CASE WHEN {t} RLIKE '{pattern}' "
             f"THEN try_make_timestamp_ntz({fields}, 0, 0) END")
 

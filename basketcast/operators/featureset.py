@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketcast.config import BEHAVIORS, Settings
 from basketcast.functions import decay_weights
-from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES
+from basketcast.functions.measures import COUNT_MEASURES, PROFILE_MEASURES, decay_scale
 from basketcast.operators import features as feat
 from basketcast.functions.sqltext import sql_over
 from basketcast.operators.grains import GrainSpec, grain_aggregate
@@ -52,7 +52,7 @@ def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
         F.struct(F.lit(0).alias("_kind"), F.col("_s_total").alias("_score")),
         F.struct(F.lit(1).alias("_kind"), F.col("_s_cart").alias("_score")))))
     both = both.where(F.col("_score").isNotNull())
-    ranked = average_rank(both, ["user_id", "_kind"], "_score", "_rank")
+    ranked = average_rank(both, ["user_id", "_kind"], "_score", "_rank", decay_scale(days, k))
     return (ranked.groupBy(*USER_ITEM)
             .agg(F.max(F.when(F.col("_kind") == 0, F.col("_rank"))).alias("ui_rank_total"),
                  F.max(F.when(F.col("_kind") == 1, F.col("_rank"))).alias("ui_rank_cart")))
@@ -121,10 +121,16 @@ class FeatureSet:
 
     # -- feature tables ------------------------------------------------------
     def candidate_pairs(self) -> DataFrame:
-        return self.user_item_agg.select(*USER_ITEM, F.col("category_id").cast("long"))
+        if "user_item_agg" in self.__dict__:
+            return self.user_item_agg.select(*USER_ITEM, F.col("category_id").cast("long"))
+        recent = trailing_window(self.item_rows, self.settings.as_of, self.settings.candidate_days)
+        return recent.groupBy(*USER_ITEM).agg(F.min("category_id").cast("long").alias("category_id"))
 
     def candidate_categories(self) -> DataFrame:
-        return self.user_category_agg.select(*USER_CATEGORY)
+        if "user_category_agg" in self.__dict__:
+            return self.user_category_agg.select(*USER_CATEGORY)
+        recent = trailing_window(self.category_rows, self.settings.as_of, self.settings.candidate_days)
+        return recent.select(*USER_CATEGORY).distinct()
 
     def user_profile(self) -> DataFrame:
         return feat.profile_table(self.user_agg, USER, "u")
@@ -367,7 +373,6 @@ class FeatureRegistry:
 
     def column(self, name: str) -> str:
         """The feature as SQL over the prepared grain frame (aggregate columns plus helpers)."""
-        from basketcast.functions.measures import decay_scale
         from basketcast.functions.sqltext import profile_sql
 
         s = self.s

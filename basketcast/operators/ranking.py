@@ -4,10 +4,9 @@ A plain ``Window.partitionBy(user)`` sends every pair of a user to one task;
 one crawler-like user can hold a large share of all pairs. Instead:
 
 1. count pairs per (group, score) -- map-side combined;
-2. range-partition those distinct scores by (group, score descending), which
-   splits a hot group across tasks, and take running sums within each task;
-3. carry the per-task totals across the tasks of a group (a window over at
-   most one row per task);
+2. cut the scores of a group into ranges of ``width``, which splits a hot group
+   across tasks, and take running sums within each range;
+3. carry the totals across the ranges of a group;
 4. rank = pairs with a higher score + (pairs with an equal score + 1) / 2,
    joined back on (group, score).
 
@@ -24,28 +23,23 @@ from pyspark.sql import functions as F
 
 
 def average_rank(df: DataFrame, group: str | Sequence[str], score: str, rank_name: str,
-                 partitions: int | None = None) -> DataFrame:
+                 width: int = 1) -> DataFrame:
     """``df`` with ``rank_name``: 1 for the largest ``score`` within ``group``.
 
     ``group`` is one or more columns. Rows with a NULL score get a NULL rank.
+    ``width`` is the length of a score range; any gives the same ranks. Ranges
+    depend on the scores alone, so a stage that runs again gives the same ones.
     """
-    spark = df.sparkSession
     groups = [group] if isinstance(group, str) else list(group)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scored = df.where(F.col(score).isNotNull())
-    distinct = scored.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n_eq"))
-    ranged = (distinct.repartitionByRange(partitions, *[F.col(g) for g in groups], F.col(score).desc())
-              .withColumn("_part", F.spark_partition_id()))
-    in_part = Window.partitionBy("_part", *groups).orderBy(F.col(score).desc()).rowsBetween(
+    distinct = (df.where(F.col(score).isNotNull()).groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n_eq"))
+                .withColumn("_range", F.floor(F.col(score) / F.lit(width))))
+    in_range = Window.partitionBy(*groups, "_range").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_before_in_part", F.coalesce(F.sum("_n_eq").over(in_part), F.lit(0)))
-    part_totals = ranged.groupBy("_part", *groups).agg(F.sum("_n_eq").alias("_part_n"))
-    across = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = part_totals.select(
-        "_part", *groups, F.coalesce(F.sum("_part_n").over(across), F.lit(0)).alias("_carry"))
-    ranks = (ranged.join(carries, ["_part", *groups], "inner")
-             .select(*groups, score,
-                     (F.col("_carry") + F.col("_before_in_part")
-                      + (F.col("_n_eq") + F.lit(1)) / F.lit(2.0)).cast("double").alias(rank_name)))
+    across = Window.partitionBy(*groups).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = (distinct.groupBy(*groups, "_range").agg(F.sum("_n_eq").alias("_n"))
+               .select(*groups, "_range", F.coalesce(F.sum("_n").over(across), F.lit(0)).alias("_carry")))
+    ranks = (distinct.withColumn("_before", F.coalesce(F.sum("_n_eq").over(in_range), F.lit(0)))
+             .join(carries, [*groups, "_range"])
+             .select(*groups, score, (F.col("_carry") + F.col("_before") + (F.col("_n_eq") + F.lit(1)) / F.lit(2.0))
+                     .cast("double").alias(rank_name)))
     return df.join(ranks, [*groups, score], "left")

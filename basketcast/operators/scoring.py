@@ -4,15 +4,9 @@ A model is a base score plus one leaf per tree. At a split the row goes to
 ``missing_id`` when the feature is NULL, else to ``yes_id`` when the value,
 rounded to a 32-bit float, is below ``split``, else to ``no_id``.
 
-Two equivalent back ends:
-
-* ``expressions``: each tree becomes a nested ``CASE WHEN`` over the matrix
-  columns, so scoring is a projection inside whole-stage code generation, with
-  no Python and no shuffle. Used while the ensembles are small.
-* ``arrow``: the trees become flat NumPy arrays shipped with the task closure,
-  and ``mapInArrow`` walks all trees of all models for a whole Arrow batch at
-  once, level by level. Used for large ensembles, whose expressions would be
-  too large to compile.
+The trees become flat NumPy arrays that go to the tasks, and ``mapInArrow``
+walks them for a whole Arrow batch, level by level. Leaves are added tree by
+tree in a fixed order, so a row's score does not depend on the batch it is in.
 
 The models are read once on the driver: they are model parameters, whose
 size does not depend on the number of log rows or candidates.
@@ -32,9 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-# Above this many nodes in the scored models, the Arrow back end is used.
-EXPRESSION_NODE_LIMIT = 400
-
 
 @dataclass
 class Node:
@@ -54,10 +45,6 @@ class Model:
     features: list[str]
     trees: dict[int, dict[int, Node]] = field(default_factory=dict)
 
-    @property
-    def node_count(self) -> int:
-        return sum(len(t) for t in self.trees.values())
-
 
 def load_models(ensembles: DataFrame, nodes: DataFrame, model_ids: Sequence[int] | None = None) -> dict[int, Model]:
     """Read model parameters; node rows repeated in the table count once."""
@@ -128,49 +115,6 @@ def feature_list(ensembles: DataFrame) -> list[str]:
     return list(lists.pop())
 
 
-def model_features(models: dict[int, Model]) -> list[str]:
-    names: dict[str, None] = {}
-    for m in models.values():
-        for n in m.features:
-            names[n] = None
-        for tree in m.trees.values():
-            for node in tree.values():
-                if node.feature is not None:
-                    names[node.feature] = None
-    return list(names)
-
-
-# -- expression back end -------------------------------------------------------
-
-def _literal(x: float) -> str:
-    return repr(float(x)) + "D"
-
-
-def _tree_sql(tree: dict[int, Node], node_id: int) -> str:
-    node = tree[node_id]
-    if node.feature is None:
-        return _literal(node.leaf)
-    x = f"`{node.feature}`"
-    below = f"CAST(CAST({x} AS FLOAT) AS DOUBLE) < {_literal(node.split)}"
-    yes = _tree_sql(tree, node.yes)
-    no = _tree_sql(tree, node.no)
-    if node.missing == node.yes:
-        return f"CASE WHEN {x} IS NULL OR {below} THEN {yes} ELSE {no} END"
-    if node.missing == node.no:
-        return f"CASE WHEN {x} IS NOT NULL AND {below} THEN {yes} ELSE {no} END"
-    return f"CASE WHEN {x} IS NULL THEN {_tree_sql(tree, node.missing)} WHEN {below} THEN {yes} ELSE {no} END"
-
-
-def model_sql(model: Model) -> str:
-    """base_score + the leaf reached in each tree, as one SQL expression."""
-    parts = [_literal(model.base_score)] + [_tree_sql(model.trees[t], 0) for t in sorted(model.trees)]
-    return " + ".join(f"({p})" for p in parts)
-
-
-
-
-# -- Arrow back end ----------------------------------------------------------------
-
 @dataclass
 class FlatForest:
     """All trees of several models as flat arrays, one slot per node."""
@@ -234,8 +178,11 @@ def _depth(tree: dict[int, Node], node_id: int) -> int:
     return 1 + max(_depth(tree, k) for k in kids)
 
 
-def score_arrays(forest: FlatForest, values: np.ndarray) -> np.ndarray:
-    """Scores (rows x models) for a float64 matrix whose NaN entries are missing."""
+def score_arrays(forest: FlatForest, values: np.ndarray, absent: np.ndarray) -> np.ndarray:
+    """Scores (rows x models) for a float64 matrix; ``absent`` marks the missing values.
+
+    NaN is a value that is below no split.
+    """
     n = values.shape[0]
     scores = np.tile(forest.base, (n, 1))
     if n == 0 or len(forest.roots) == 0:
@@ -250,56 +197,84 @@ def score_arrays(forest: FlatForest, values: np.ndarray) -> np.ndarray:
             f = forest.feature[slot]
             is_split = f >= 0
             x = rounded[rows, np.where(is_split, f, 0)]
-            nxt = np.where(np.isnan(x), forest.missing[slot],
+            nxt = np.where(absent[rows, np.where(is_split, f, 0)], forest.missing[slot],
                            np.where(x < forest.split[slot], forest.yes[slot], forest.no[slot]))
             slot = np.where(is_split, nxt, slot)
         leaves = forest.leaf[slot]
         owners = forest.tree_model[start:start + trees_per_chunk]
-        for pos in np.unique(owners):
-            scores[:, pos] += leaves[:, owners == pos].sum(axis=1)
+        for tree, pos in enumerate(owners):
+            scores[:, pos] += leaves[:, tree]
     return scores
 
 
-def _score_columns_arrow(matrix: DataFrame, models: dict[int, Model], model_ids: Sequence[int],
-                         names: Sequence[str]) -> DataFrame:
+def _batch_inputs(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(values, which of them are missing), one column per feature."""
+    values, absent = np.zeros((batch.num_rows, len(columns))), np.zeros((batch.num_rows, len(columns)), bool)
+    for i, name in enumerate(columns):
+        column = batch.column(name)
+        values[:, i] = column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+        absent[:, i] = column.is_null().to_numpy(zero_copy_only=False)
+    return values, absent
+
+
+def _key_fields(matrix: DataFrame, keys: Sequence[str]) -> list[StructField]:
+    return [matrix.schema[k] for k in keys]
+
+
+def score_columns(matrix: DataFrame, keys: Sequence[str], models: dict[int, Model], model_ids: Sequence[int],
+                  names: Sequence[str] | None = None) -> DataFrame:
+    """``keys`` and one score column per model (``score_<id>`` by default).
+
+    Only the keys and the features that the trees test go to the tasks.
+    """
     # Ship this module's code with the task, so executors need no installed package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    model_ids, keys = [int(m) for m in model_ids], list(keys)
+    names = list(names) if names is not None else [f"score_{m}" for m in model_ids]
     forest = flatten(models, model_ids)
-    keep = list(matrix.columns)
-    out_schema = StructType(matrix.schema.fields + [StructField(n, DoubleType()) for n in names])
-    columns = forest.columns
 
     def score_batches(batches):
         for batch in batches:
-            if columns:
-                values = np.column_stack([
-                    np.asarray(batch.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False), dtype=np.float64)
-                    for c in columns])
-            else:
-                values = np.zeros((batch.num_rows, 0))
-            scores = score_arrays(forest, values)
-            arrays = [batch.column(c) for c in keep] + [pa.array(scores[:, i]) for i in range(len(names))]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + list(names))
+            scores = score_arrays(forest, *_batch_inputs(batch, forest.columns))
+            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keys] + [pa.array(c) for c in scores.T],
+                                             names=keys + names)
 
-    return matrix.mapInArrow(score_batches, out_schema)
+    needed = matrix.select(*dict.fromkeys([*keys, *forest.columns]))
+    return needed.mapInArrow(score_batches, StructType(
+        _key_fields(matrix, keys) + [StructField(n, DoubleType()) for n in names]))
 
 
-def score_columns(matrix: DataFrame, models: dict[int, Model], model_ids: Sequence[int],
-                  names: Sequence[str] | None = None, backend: str = "auto") -> DataFrame:
-    """``matrix`` plus one score column per model (``score_<id>`` by default)."""
-    model_ids = [int(m) for m in model_ids]
-    names = list(names) if names is not None else [f"score_{m}" for m in model_ids]
-    if backend == "auto":
-        nodes = sum(models[m].node_count for m in model_ids)
-        backend = "expressions" if nodes <= EXPRESSION_NODE_LIMIT else "arrow"
-    if backend == "expressions":
-        from basketcast.functions.sqltext import sql_over
-
-        cols = ", ".join(f"{model_sql(models[m])} AS `{n}`" for m, n in zip(model_ids, names))
-        return sql_over(matrix, f"SELECT *, {cols} FROM {{src}}")
-    if backend == "arrow":
-        return _score_columns_arrow(matrix, models, model_ids, names)
-    raise ValueError(f"unknown scoring back end {backend!r}")
+def screened_means(matrix: DataFrame, keys: Sequence[str], models: dict[int, Model], screen: Sequence[int],
+                   floor: float, cascade: Sequence[int]) -> DataFrame:
+    """``keys, screen_score, score`` of the rows whose mean over the ``screen`` models exceeds ``floor``.
+
+    One pass: the cascade models run on the rows that pass the screen only.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    keys, rest = list(keys), [m for m in cascade if m not in screen]
+    first, second = flatten(models, list(screen)), flatten(models, rest)
+    place = {m: i for i, m in enumerate([*screen, *rest])}
+
+    def mean(scores: np.ndarray, ids: Sequence[int]) -> np.ndarray:
+        total = np.zeros(len(scores))
+        for m in ids:
+            total += scores[:, place[m]]
+        return total / len(ids)
+
+    def score_batches(batches):
+        for batch in batches:
+            screened = score_arrays(first, *_batch_inputs(batch, first.columns))
+            screen_score = mean(screened, screen)
+            passed = screen_score > floor
+            kept = batch.filter(pa.array(passed))
+            scores = np.hstack([screened[passed], score_arrays(second, *_batch_inputs(kept, second.columns))])
+            yield pa.RecordBatch.from_arrays(
+                [kept.column(k) for k in keys] + [pa.array(screen_score[passed]), pa.array(mean(scores, cascade))],
+                names=[*keys, "screen_score", "score"])
+
+    needed = matrix.select(*dict.fromkeys([*keys, *first.columns, *second.columns]))
+    return needed.mapInArrow(score_batches, StructType(
+        _key_fields(matrix, keys) + [StructField("screen_score", DoubleType()), StructField("score", DoubleType())]))
 
 
 def mean_of(columns: Sequence[str]) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketcast import schema
 from basketcast.config import Settings
@@ -22,7 +23,7 @@ from basketcast.operators.catalog import catalog_listings
 from basketcast.operators.events import clean_events, late_day_events, quarantined_rows
 from basketcast.operators.featureset import FeatureSet
 from basketcast.operators.scope import scope_to_items
-from basketcast.operators.scoring import feature_list, load_models, mean_of, score_columns
+from basketcast.operators.scoring import feature_list, load_models, score_columns, screened_means
 from basketcast.operators.selection import above_threshold, require_rows, threshold_search
 from basketcast.operators.summary import daily_summary
 from basketcast.sources import (read_behavior_log, read_ensemble_nodes, read_ensembles,
@@ -53,21 +54,31 @@ class PredictionRun:
         self.out = out_dir.rstrip("/")
         self.settings = settings or Settings()
 
+        self._schemas: dict[str, StructType] = {}
+
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
+    def _write(self, df: DataFrame, name: str) -> None:
+        write_table(df, self.path(name))
+        self._schemas[name] = df.schema
+
+    def _read(self, name: str) -> DataFrame:
+        """A table that this run wrote."""
+        return read_table(self.spark, self.path(name), self._schemas[name])
+
     # -- step 1: validate and write the log and the catalog ---------------
     def ingest(self) -> None:
         as_of = self.settings.as_of
         write_table(clean_events(self.inputs.log, as_of), self.path("clean_events"), ["day"])
         write_table(quarantined_rows(self.inputs.log, as_of), self.path("quarantine"), ["reason"])
-        write_table(catalog_listings(self.inputs.target_items), self.path("catalog"))
+        self._write(catalog_listings(self.inputs.target_items), "catalog")
 
     def clean(self) -> DataFrame:
         return read_table(self.spark, self.path("clean_events"), schema.CLEAN_EVENTS)
 
     def catalog(self) -> DataFrame:
-        return read_table(self.spark, self.path("catalog"))
+        return self._read("catalog")
 
     # -- step 2: the shared daily summary -----------------------------------
     def summarize(self) -> None:
@@ -84,16 +95,11 @@ class PredictionRun:
         """Write the grain aggregates; every feature table is a projection of one."""
         from basketcast.plans.tables import store_grains
 
-        store_grains(self.feature_set(), self.path("features"))
+        self._stored = store_grains(self.feature_set(), self.path("features"))
 
     def stored_features(self) -> FeatureSet:
         """A feature set whose grain aggregates are the written tables."""
-        from basketcast.plans.tables import GRAIN_ATTRIBUTES
-
-        fs = self.feature_set()
-        for name, attr in GRAIN_ATTRIBUTES.items():
-            fs.__dict__[attr] = read_table(self.spark, self.path(f"features/{name}"))
-        return fs
+        return self._stored
 
     # -- step 4: scores -------------------------------------------------------
     def score_cascade(self) -> None:
@@ -104,17 +110,17 @@ class PredictionRun:
         models = load_models(self.inputs.ensembles, self.inputs.nodes,
                              sorted(set(s.screen_models) | set(s.cascade_models)))
         scored = write_cascade_scores(matrix, models, s)
-        write_table(scored, self.path("scores"))
+        self._write(scored, "scores")
 
     def scores(self) -> DataFrame:
-        return read_table(self.spark, self.path("scores"))
+        return self._read("scores")
 
     # -- step 5: threshold and result -------------------------------------------
     def select(self, target: int | None = None) -> DataFrame:
         s = self.settings
         lo, hi, scale = s.grid
         scores = self.scores()
-        threshold = threshold_search(scores, target or s.target_count, lo, hi, scale)
+        threshold = threshold_search(scores, s.target_count if target is None else target, lo, hi, scale)
         return above_threshold(scores, threshold).select("user_id", "item_id", "score")
 
     def write_result(self, paths: Sequence[str] | None = None) -> DataFrame:
@@ -136,10 +142,10 @@ class PredictionRun:
         names = feature_list(self.inputs.ensembles)
         models = load_models(self.inputs.ensembles, self.inputs.nodes, [s.single_model])
         matrix = self.stored_features().matrix(names)
-        scored = score_columns(matrix.select("user_id", "item_id", *names), models, [s.single_model], ["score"])
-        kept = scored.select("user_id", "item_id", "score").where(F.col("score") > F.lit(s.single_floor))
-        write_table(kept, self.path("single_scores"))
-        kept = read_table(self.spark, self.path("single_scores"))
+        scored = score_columns(matrix, ["user_id", "item_id"], models, [s.single_model], ["score"])
+        kept = scored.where(F.col("score") > F.lit(s.single_floor))
+        self._write(kept, "single_scores")
+        kept = self._read("single_scores")
         lo, hi, scale = s.single_grid
         threshold = threshold_search(kept, s.single_target, lo, hi, scale)
         selected = require_rows(above_threshold(kept, threshold).select("user_id", "item_id"))
@@ -151,19 +157,10 @@ class PredictionRun:
 def write_cascade_scores(matrix: DataFrame, models, settings: Settings) -> DataFrame:
     """``user_id, item_id, screen_score, score`` of the candidates passing the screen.
 
-    The screening models are scored first and filtered, so the remaining
-    cascade models are only evaluated on the survivors.
+    The cascade models are only evaluated on the candidates that pass.
     """
-    screen = [int(m) for m in settings.screen_models]
-    cascade = [int(m) for m in settings.cascade_models]
-    screen_names = [f"score_{m}" for m in screen]
-    screened = score_columns(matrix, models, screen, screen_names)
-    screened = (screened.withColumn("screen_score", mean_of(screen_names))
-                .where(F.col("screen_score") > F.lit(settings.screen_floor)))
-    rest = [m for m in cascade if m not in screen]
-    full = score_columns(screened, models, rest, [f"score_{m}" for m in rest])
-    return full.select("user_id", "item_id", "screen_score",
-                       mean_of([f"score_{m}" for m in cascade]).alias("score"))
+    return screened_means(matrix, ["user_id", "item_id"], models, [int(m) for m in settings.screen_models],
+                          settings.screen_floor, [int(m) for m in settings.cascade_models])
 
 
 def actual_purchases(log: DataFrame, target_items: DataFrame, as_of: dt.date) -> DataFrame:
@@ -192,7 +189,3 @@ def evaluate(predicted: DataFrame, actual: DataFrame) -> DataFrame:
 
 def previous_day(settings: Settings) -> Settings:
     return settings.with_as_of(settings.as_of - dt.timedelta(days=1))
-
-
-def with_target(settings: Settings, target: int) -> Settings:
-    return replace(settings, target_count=target)

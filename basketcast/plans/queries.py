@@ -69,15 +69,17 @@ def ingest_behavior_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log rows that are not clean events, with the reason, and return them."""
     path = _out(spark, tables_dir, "quarantine")
-    write_table(quarantined_rows(read_behavior_log(spark, tables_dir), PREDICTED_DAY), path, ["reason"])
-    return read_table(spark, path).select(*[f.name for f in schema.BEHAVIOR_LOG.fields], "reason")
+    bad = quarantined_rows(read_behavior_log(spark, tables_dir), PREDICTED_DAY)
+    write_table(bad, path, ["reason"])
+    return read_table(spark, path, bad.schema).select(*[f.name for f in schema.BEHAVIOR_LOG.fields], "reason")
 
 
 def ingest_target_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the catalog listings per (item, category) and return them."""
     path = _out(spark, tables_dir, "catalog")
-    write_table(cat.catalog_listings(_catalog(spark, tables_dir)), path)
-    return read_table(spark, path).select("item_id", "category_id", "listings")
+    listings = cat.catalog_listings(_catalog(spark, tables_dir))
+    write_table(listings, path)
+    return read_table(spark, path, listings.schema).select("item_id", "category_id", "listings")
 
 
 def daily_summary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +123,7 @@ def shard_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     recent = in_window(scoped_i, settings.as_of, settings.candidate_days)
     pairs = recent.groupBy("shard", "user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     write_table(pairs, f"{base}/candidate_pairs", ["shard"])
-    return read_table(spark, f"{base}/candidate_pairs").select("shard", "user_id", "item_id", "category_id")
+    return read_table(spark, f"{base}/candidate_pairs", pairs.schema).select("shard", "user_id", "item_id", "category_id")
 
 
 def merge_shard_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +132,9 @@ def merge_shard_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _out(spark, tables_dir, "merge")
     partial = clean.groupBy("shard", "user_id", "day", "behavior").agg(F.count(F.lit(1)).cast("long").alias("cnt"))
     write_table(partial, f"{base}/partials", ["shard"])
-    merged = merge_partial_counts(read_table(spark, f"{base}/partials"), ["user_id", "day", "behavior"])
+    merged = merge_partial_counts(read_table(spark, f"{base}/partials", partial.schema), ["user_id", "day", "behavior"])
     write_table(merged, f"{base}/merged")
-    return read_table(spark, f"{base}/merged").select("user_id", "day", "behavior", "cnt", "shards")
+    return read_table(spark, f"{base}/merged", merged.schema).select("user_id", "day", "behavior", "cnt", "shards")
 
 
 # -- catalog and scopes -------------------------------------------------------------
@@ -344,7 +346,7 @@ def score_model(spark, tables_dir):
     matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
     models = load_models(ensembles, nodes)
     ids = sorted(models)
-    return long_scores(score_columns(matrix, models, ids), ["user_id", "item_id"], ids)
+    return long_scores(score_columns(matrix, ["user_id", "item_id"], models, ids), ["user_id", "item_id"], ids)
 
 
 def _screened(spark, tables_dir, settings: Settings | None = None):
@@ -355,7 +357,12 @@ def _screened(spark, tables_dir, settings: Settings | None = None):
 
 
 def prescreen(spark, tables_dir):
-    return _screened(spark, tables_dir).select("user_id", "item_id", "screen_score")
+    s = Settings()
+    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
+    screen = [int(m) for m in s.screen_models]
+    scored = score_columns(matrix, ["user_id", "item_id"], load_models(ensembles, nodes, screen), screen)
+    return (scored.select("user_id", "item_id", mean_of([f"score_{m}" for m in screen]).alias("screen_score"))
+            .where(F.col("screen_score") > F.lit(s.screen_floor)))
 
 
 def ensemble_mean(spark, tables_dir):
@@ -395,7 +402,7 @@ def score_preview(spark, tables_dir):
     models = load_models(ensembles, nodes, screen)
     first = matrix.orderBy("user_id", "item_id").limit(5)
     names = [f"pred{i}" for i in range(len(screen))]
-    scored = score_columns(first, models, screen, names)
+    scored = score_columns(first, ["user_id", "item_id"], models, screen, names)
     return scored.select("user_id", "item_id", *names, mean_of(names).alias("pred"))
 
 
@@ -429,7 +436,7 @@ def write_predictions_query(spark, tables_dir):
 
 
 def evaluate_predictions(spark, tables_dir):
-    run = _run(spark, tables_dir)
+    run = _run(spark, tables_dir, name="evaluate")
     predicted = run.run()
     actual = actual_purchases(run.inputs.log, run.inputs.target_items, run.settings.as_of)
     return evaluate(predicted, actual)

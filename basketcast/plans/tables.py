@@ -58,11 +58,11 @@ def store_grains(fs: FeatureSet, out_dir: str) -> FeatureSet:
     aggregated once per grain however many tables are written.
     """
     spark = fs.rows.sparkSession
-    for name, attr in GRAIN_ATTRIBUTES.items():
-        write_table(getattr(fs, attr), f"{out_dir}/{name}")
     stored = FeatureSet(fs.rows, fs.target_items, fs.settings, events=fs.events)
     for name, attr in GRAIN_ATTRIBUTES.items():
-        stored.__dict__[attr] = read_table(spark, f"{out_dir}/{name}")
+        grain = getattr(fs, attr)
+        write_table(grain, f"{out_dir}/{name}")
+        stored.__dict__[attr] = read_table(spark, f"{out_dir}/{name}", grain.schema)
     return stored
 
 
@@ -73,7 +73,7 @@ def write_feature_tables(fs: FeatureSet, out_dir: str) -> DataFrame:
     counts = []
     for name, df in feature_tables(fs).items():
         write_table(df, f"{out_dir}/{name}")
-        counts.append(read_table(spark, f"{out_dir}/{name}")
+        counts.append(read_table(spark, f"{out_dir}/{name}", df.schema)
                       .agg(F.count(F.lit(1)).cast("long").alias("rows"))
                       .select(F.lit(name).alias("table"), "rows"))
     out = counts[0]
@@ -99,4 +99,4 @@ def export_training_matrix(fs: FeatureSet, names: Sequence[str], path: str, seed
     with_id = matrix.select(sample_id.alias("sample_id"), *names)
     ordered = with_id.orderBy(F.xxhash64(F.lit(seed), F.col("sample_id")), "sample_id")
     write_table(ordered, path)
-    return read_table(fs.rows.sparkSession, path)
+    return read_table(fs.rows.sparkSession, path, ordered.schema)

@@ -40,13 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in a local test session,
-    a fresh folder is created and registered.
+    checkpoint folder). Only a local session may leave both unset; it gets a
+    fresh folder. On a cluster each machine would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="basketcast-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

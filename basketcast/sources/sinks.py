@@ -15,27 +15,23 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table as Parquet, partitioned by the given columns (usually ``day``)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if partition_by:  # few files for a small partition, several for a large one
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, struct: StructType | None = None) -> DataFrame:
-    """Read a table written by :func:`write_table`, restoring column order and types."""
-    reader = spark.read
-    if struct is not None:
-        reader = reader.schema(struct)
-    df = reader.parquet(path)
-    if struct is not None:
-        df = df.select([f.name for f in struct.fields])
-    return df
+def read_table(spark: SparkSession, path: str, struct: StructType) -> DataFrame:
+    """Read a table written by :func:`write_table`, restoring column order and types.
+
+    The schema is needed as a table without rows may have no file to take it from.
+    """
+    return spark.read.schema(struct).parquet(path).select([f.name for f in struct.fields])
 
 
 PREDICTION_SCHEMA = StructType([StructField("user_id", LongType()), StructField("item_id", LongType())])
 
 
-def write_predictions(pairs: DataFrame, paths: Sequence[str], single_file: bool = False) -> None:
+def write_predictions(pairs: DataFrame, paths: Sequence[str]) -> None:
     """Write ``user_id<TAB>item_id`` lines, no header, to every path.
 
     The pairs are written once to the first path and copied from there to the
@@ -44,8 +40,6 @@ def write_predictions(pairs: DataFrame, paths: Sequence[str], single_file: bool
     if not paths:
         raise ValueError("no output path given")
     out = pairs.select("user_id", "item_id")
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(paths[0])
     if len(paths) > 1:
         spark = pairs.sparkSession

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketcast import schema
@@ -12,8 +13,13 @@ from basketcast.plans import queries as q
 from basketcast.sources import (read_behavior_log, read_behavior_tsv, read_predictions, write_predictions)
 
 
-def test_rank_sums(spark, medium):
-    ranks = q.interaction_rank(spark, medium)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_rank_sums(spark, medium, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranks = q.interaction_rank(spark, medium).checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
     per_user = ranks.groupBy("user_id").agg(F.count(F.lit(1)).alias("m"), F.sum("ui_rank_total").alias("s"))
     bad = per_user.where(F.col("s") != F.col("m") * (F.col("m") + 1) / 2)
     assert bad.count() == 0
@@ -22,14 +28,14 @@ def test_rank_sums(spark, medium):
     assert carts.where(F.col("s") != F.col("m") * (F.col("m") + 1) / 2).count() == 0
 
 
-def test_rank_survives_few_partitions(spark, small):
+def test_ranks_are_the_same_for_any_range_width(spark, small):
     from basketcast.operators.ranking import average_rank
 
     # Made-up scores for the test, with many ties and one group far larger than the other.
     rows = [(1, i, s) for i, s in enumerate([5, 5, 3, 9, 9, 9, 1, 5, 3, 2] * 20)] + [(2, 0, 1)]
     df = spark.createDataFrame(rows, "g long, item long, s long")
-    for parts in (1, 3, 16):
-        ranked = {(r.g, r.item): r.r for r in average_rank(df, "g", "s", "r", parts).collect()}
+    for width in (1, 3, 16):
+        ranked = {(r.g, r.item): r.r for r in average_rank(df, "g", "s", "r", width).collect()}
         for g, item, s in rows:
             higher = sum(1 for gg, _, ss in rows if gg == g and ss > s)
             equal = sum(1 for gg, _, ss in rows if gg == g and ss == s)

@@ -1,12 +1,15 @@
-"""Threshold search, result selection and the two scoring back ends."""
+"""Threshold search, result selection and tree scoring."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketcast.operators.scoring import Model, Node, load_models, score_columns
+from basketcast.functions.timefmt import parse_log_hour
+from basketcast.operators.scoring import Model, Node, load_models, score_columns, screened_means
 from basketcast.operators.selection import above_threshold, require_rows, threshold_search
+from basketcast.plans import queries as q
 from basketcast.sources import read_ensemble_nodes, read_ensembles
 
 
@@ -62,35 +65,71 @@ def hand_model():
     return {7: Model(7, "cascade", 0.5, ["a", "b"], {0: t0})}
 
 
-def test_hand_model_both_back_ends(spark):
-    rows = [(1, None, 0.0), (2, 1.0, None), (3, 2.0, 0.05), (4, 2.0, 0.2), (5, 2.0, None)]
+def test_hand_model(spark):
+    nan = float("nan")
+    rows = [(1, None, 0.0), (2, 1.0, None), (3, 2.0, 0.05), (4, 2.0, 0.2), (5, 2.0, None), (6, nan, nan)]
     df = spark.createDataFrame(rows, "id long, a double, b double")
-    expected = {1: 0.75, 2: 0.75, 3: 2.0, 4: 0.0, 5: 0.0}
-    for backend in ("expressions", "arrow"):
-        out = score_columns(df, hand_model(), [7], ["s"], backend=backend)
-        assert {r.id: r.s for r in out.collect()} == expected
+    # NaN is a value, not a missing one: it is below no split.
+    expected = {1: 0.75, 2: 0.75, 3: 2.0, 4: 0.0, 5: 0.0, 6: 0.0}
+    assert {r.id: r.s for r in score_columns(df, ["id"], hand_model(), [7], ["s"]).collect()} == expected
+    kept = screened_means(df, ["id"], hand_model(), [7], 0.5, [7]).collect()
+    assert {r.id: (r.screen_score, r.score) for r in kept} == {i: (s, s) for i, s in expected.items() if s > 0.5}
 
 
 def test_float_rounding_of_inputs(spark):
     # 0.1 as a 32-bit float is slightly above 0.1, so it is not below a split of 0.1.
     df = spark.createDataFrame([(1, 2.0, 0.1)], "id long, a double, b double")
-    for backend in ("expressions", "arrow"):
-        out = score_columns(df, hand_model(), [7], ["s"], backend=backend).collect()[0]
-        assert out.s == 0.0
+    assert score_columns(df, ["id"], hand_model(), [7], ["s"]).collect()[0].s == 0.0
 
 
-def test_back_ends_agree_on_shipped_models(spark, small):
+def walk(tree, row):
+    node = tree[0]
+    while node.feature is not None:
+        x = row[node.feature]
+        node = tree[node.missing if x is None else node.yes if float(np.float32(x)) < node.split else node.no]
+    return node.leaf
+
+
+def test_scores_do_not_depend_on_batches(spark, small):
+    """Leaves that are no binary fractions show any change in the order of addition."""
     models = load_models(read_ensembles(spark, small), read_ensemble_nodes(spark, small))
-    names = sorted({n for m in models.values() for t in m.trees.values() for n in
-                    [x.feature for x in t.values()] if n})
     rng = random.Random(3)
-    rows = []
-    for i in range(200):
-        rows.append(tuple([i] + [None if rng.random() < 0.2 else rng.uniform(-1, 200) for _ in names]))
-    schema = "id long, " + ", ".join(f"{n} double" for n in names)
-    df = spark.createDataFrame(rows, schema)
+    for model in models.values():
+        for tree in model.trees.values():
+            for node in tree.values():
+                node.leaf = None if node.leaf is None else node.leaf + rng.random()
+    names = sorted({n.feature for m in models.values() for t in m.trees.values() for n in t.values() if n.feature})
+    draw = lambda: rng.choice([None, float("nan"), rng.uniform(-1, 200), rng.uniform(-1, 200)])
+    rows = [(i, *(draw() for _ in names)) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{n} double" for n in names)).coalesce(1)
+    expected = {}
+    for row in rows:
+        values = dict(zip(["id", *names], row))
+        for m, model in models.items():
+            total = model.base_score
+            for t in sorted(model.trees):
+                total += walk(model.trees[t], values)
+            expected[row[0], m] = total
     ids = sorted(models)
-    a = score_columns(df, models, ids, backend="expressions").select("id", *[f"score_{m}" for m in ids])
-    b = score_columns(df, models, ids, backend="arrow").select("id", *[f"score_{m}" for m in ids])
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    assert a.where(F.col("score_0").isNull()).count() == 0
+    for size in (1, 7, 10_000):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            got = {(r["id"], m): r[f"score_{m}"] for r in score_columns(df, ["id"], models, ids).collect() for m in ids}
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert got == expected
+
+
+def test_hours_end_with_the_text(spark):
+    df = spark.createDataFrame([("2014-12-18 10",), ("2014-12-18 10\n",), (" 2014-12-18 10 ",)], "t string")
+    assert [r[0] is None for r in df.select(parse_log_hour(F.col("t"))).collect()] == [False, True, False]
+
+
+@pytest.mark.parametrize("rows", ["behavior_type = 1 AND time_text = '2014-12-17 10' AND item_category IS NOT NULL",
+                                  "behavior_type = 0"])
+def test_logs_without_bad_or_good_rows(spark, small, tmp_path, rows):
+    spark.read.parquet(f"{small}/behavior_log.parquet").where(rows).write.parquet(str(tmp_path / "behavior_log.parquet"))
+    for name in ("target_items", "ensembles", "ensemble_nodes"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    good, bad = (f(spark, str(tmp_path)).count() for f in (q.ingest_behavior_log, q.quarantine_invalid_rows))
+    assert (good == 0) != (bad == 0) and q.merge_shard_summaries(spark, str(tmp_path)).count() <= good

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from basketcast.plans import queries as q
-from basketcast.sources import read_table
 from basketcast.session import dataset_key, work_dir
 
 
@@ -18,14 +17,14 @@ def test_feature_tables_are_the_feature_queries(spark, small):
     for name in ("user_profile", "user_horizons", "item_profile", "item_decayed", "user_item_profile",
                  "user_item_decayed", "interaction_rank", "category_profile", "category_horizons",
                  "user_category_profile", "user_category_decayed"):
-        written = read_table(spark, f"{base}/{name}")
+        written = spark.read.parquet(f"{base}/{name}")
         assert same_rows(written, getattr(q, name)(spark, small)), name
     recency = q.user_item_recency(spark, small)
-    cart = read_table(spark, f"{base}/user_item_hours_since_cart")
+    cart = spark.read.parquet(f"{base}/user_item_hours_since_cart")
     assert same_rows(cart, recency.where(F.col("ui_hours_since_cart").isNotNull())
                      .select("user_id", "item_id", "ui_hours_since_cart"))
     funnel = q.user_category_funnel(spark, small)
-    gap = read_table(spark, f"{base}/user_category_view_to_buy_hours")
+    gap = spark.read.parquet(f"{base}/user_category_view_to_buy_hours")
     assert same_rows(gap, funnel.select("user_id", "category_id", "uc_view_to_buy_hours"))
 
 
@@ -43,7 +42,7 @@ def test_shard_partials_merge_to_the_candidates(spark, small):
     merged = partial.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     assert same_rows(merged, q.candidate_pairs(spark, small))
     base = work_dir(spark, dataset_key(small), "shards")
-    counts = read_table(spark, f"{base}/user_daily_counts")
+    counts = spark.read.parquet(f"{base}/user_daily_counts")
     whole = counts.groupBy("user_id", "day", "behavior").agg(F.sum("cnt").alias("cnt"))
     assert same_rows(whole, q.user_daily_counts(spark, small))
 
