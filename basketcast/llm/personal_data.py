@@ -88,7 +88,8 @@ def disclosing_terms(docs: DataFrame, values: DataFrame, disclosure: float, surr
             .filter("length(term) > 2")
             .groupBy("value", "term", others.alias("place")).agg(F.count("*").alias("n"))
             .groupBy("value", "term").agg(F.sum("n").alias("near"), F.count("*").alias("places"))
-            .filter(F.col("places") >= surroundings)
+            # Copies repeat their surroundings, so most occurrences must have their own.
+            .filter((F.col("places") >= surroundings) & (F.col("places") * 2 >= F.col("near")))
             .groupBy("term").agg(F.max("near").alias("near")))
     near = broadcast_if_small(saved(near), BROADCAST_ROWS)
     everywhere = (docs.select(F.explode_outer(_terms(F.col("text"))).alias("term"))
@@ -110,7 +111,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         word = broadcast_if_small(terms, BROADCAST_ROWS)
         holders = saved(texts.select("id", F.explode_outer(_terms(F.col("text"))).alias("term")).join(word, "term", "left_semi")
             .select("id").distinct())
-        told = (matches(texts.join(holders, "id", "left_semi"), {"term": TERM})
+        told = (matches(texts.join(broadcast_if_small(holders, BROADCAST_ROWS), "id", "left_semi"), {"term": TERM})
                 .withColumn("term", F.lower("value")).join(word, "term", "left_semi"))
         spans = spans.unionByName(told.select("id", "kind", "start", "end"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
