@@ -126,7 +126,7 @@ def test_hours_end_with_the_text(spark):
 
 
 @pytest.mark.parametrize("rows", ["behavior_type = 1 AND time_text = '2014-12-17 10' AND item_category IS NOT NULL",
-                                  "behavior_type = 0"])
+                                  "behavior_type NOT BETWEEN 1 AND 4 OR time_text LIKE '%/%'"])
 def test_logs_without_bad_or_good_rows(spark, small, tmp_path, rows):
     spark.read.parquet(f"{small}/behavior_log.parquet").where(rows).write.parquet(str(tmp_path / "behavior_log.parquet"))
     for name in ("target_items", "ensembles", "ensemble_nodes"):
