@@ -27,6 +27,8 @@ from basketcast.llm.common import broadcast_if_small, saved
 MAGIC = b"\x1f\x8b\x08"
 FILE_BYTES = 1 << 30
 RANGE_BYTES = 16 << 20
+#: Ranges are dealt over at most so many tasks; a task reads its ranges one after another.
+READ_TASKS = 50_000
 READ_BYTES = 1 << 20
 #: Equal payloads from this size on are stored once.
 REVISIT_BYTES = 100
@@ -139,7 +141,9 @@ def _parsed(record: bytes) -> dict:
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of the files (path, bytes): record_id, record_type, target_uri, refers_to, payload."""
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long")))
-    ranges = files.filter("bytes > 0").select("path", start.alias("start")).repartition("path", "start")
+    ranges = files.filter("bytes > 0").select("path", start.alias("start"))
+    # A set number of tasks, as Spark would merge these small rows into a single one.
+    ranges = ranges.repartition(max(1, min(ranges.count(), READ_TASKS)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()),
