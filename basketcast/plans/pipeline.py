@@ -178,13 +178,16 @@ def evaluate(predicted: DataFrame, actual: DataFrame) -> DataFrame:
                       F.count("_a").cast("long").alias("actual"),
                       F.count(F.when(F.col("_p").isNotNull() & F.col("_a").isNotNull(), 1)).cast("long")
                       .alias("hits"))
+    return with_ratios(counts)
+
+
+def with_ratios(counts: DataFrame) -> DataFrame:
+    """Add precision, recall and F1 to ``predicted, actual, hits`` (NULL on a zero denominator)."""
     precision = F.when(F.col("predicted") > 0, F.col("hits") / F.col("predicted"))
     recall = F.when(F.col("actual") > 0, F.col("hits") / F.col("actual"))
-    with_ratios = counts.select("predicted", "actual", "hits", precision.alias("precision"),
-                                recall.alias("recall"))
     f1 = F.when(F.col("precision") + F.col("recall") > 0,
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
-    return with_ratios.select("*", f1.alias("f1"))
+    return counts.select("*", precision.alias("precision"), recall.alias("recall")).select("*", f1.alias("f1"))
 
 
 def previous_day(settings: Settings) -> Settings:
