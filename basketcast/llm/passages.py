@@ -7,6 +7,9 @@ suffixes are ordered by their leading words, and those whose neighbour begins
 alike go on. From there the matches are extended left and right, word by word,
 to every passage around the position, and a passage counts as repeated only when
 all its words occur again.
+
+The passages around one position form a stretch. Copies of a stretch are counted
+as one, and only different stretches are compared passage by passage.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.common import saved, slices
+from basketcast.llm.common import slices, stored
 
 PASSAGE_WORDS = 50
 LEAD_WORDS = 25
@@ -39,6 +42,11 @@ def _hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         yield text[text != blank]
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` words."""
     if len(words) < length:
@@ -53,9 +61,7 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         if length:
             power = power[:-block] + power[block:] * np.uint64(pow(FACTOR, block, 1 << 64))
             block *= 2
-    out ^= out >> np.uint64(32)
-    out *= np.uint64(0xD6E8FEB86659FD93)
-    return out ^ (out >> np.uint64(32))
+    return _mixed(out)
 
 
 def minimisers(words: np.ndarray, passage: int, lead: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,38 +97,60 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.record_batch([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))],
                                   ["id", "lead"])
 
-    suffixes = saved(rows.mapInArrow(select, "id long, lead long"))
+    suffixes = stored(rows.mapInArrow(select, "id long, lead long"))
     alike = suffixes.groupBy("lead").agg(F.count("*").alias("n")).filter("n > 1").select("lead")
-    going_on = (suffixes.join(saved(alike), "lead").groupBy("id")
+    going_on = (suffixes.join(stored(alike), "lead").groupBy("id")
                 .agg(F.collect_set("lead").alias("leads")))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text", 4 << 20)):
-            ids, starts, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            ids, starts, contents = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            runs, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
             for i, known, words in zip(batch.column("id").to_pylist(), batch.column("leads"),
                                        _hashes(batch.column("text"))):
                 leads, place = minimisers(words, passage_words, lead_words)
                 start = np.flatnonzero(np.isin(leads[place], known.values.to_numpy().view(np.uint64)))
-                starts.append(start)
+                heads = np.flatnonzero(np.diff(place[start], prepend=-1))
+                sizes.append(np.diff(heads, append=len(start)))
                 runs.append(_run_hashes(words, passage_words)[start])
-                ids.append(np.full(len(start), i))
+                offset = (start - np.repeat(start[heads], sizes[-1])).astype(np.uint64)
+                contents.append(np.add.reduceat(_mixed(runs[-1] + offset * np.uint64(FACTOR)), heads))
+                starts.append(start[heads])
+                ids.append(np.full(len(heads), i))
+            ends = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
             yield pa.record_batch([pa.array(np.concatenate(ids)), pa.array(np.concatenate(starts)),
-                                   pa.array(np.concatenate(runs).view(np.int64))], ["id", "start", "run"])
-
-    found = saved(rows.join(going_on, "id").mapInArrow(extend, "id long, start long, run long"))
-    repeats = saved(found.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
-                    .filter("n > 1").drop("n"))
-    places = (found.join(repeats, "run")
-              .groupBy("id").agg(F.collect_list(F.struct(
-                  "start", (F.struct("id", "start") != F.col("first")).alias("later"))).alias("places")))
+                                   pa.array(np.concatenate(contents).view(np.int64)),
+                                   pa.ListArray.from_arrays(ends, pa.array(np.concatenate(runs).view(np.int64)))],
+                                  ["id", "start", "content", "runs"])
+
+    stretches = stored(rows.join(going_on, "id")
+                       .mapInArrow(extend, "id long, start long, content long, runs array<long>"))
+    # Each content with its number of copies and the first of them.
+    contents = stored(stretches.groupBy("content")
+                      .agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "runs")).alias("first")))
+    passages = (contents.select("content", "n", "first.id", "first.start", F.posexplode("first.runs").alias("offset", "run"))
+                .withColumn("here", F.struct("id", (F.col("start") + F.col("offset")).alias("start"))))
+    repeats = stored(passages.groupBy("run").agg(F.sum("n").alias("n"), F.min("here").alias("earliest"))
+                     .filter("n > 1").drop("n"))
+    found = (passages.join(repeats, "run")
+             .groupBy("content", F.struct("id", "start").alias("first"))
+             .agg(F.collect_list("offset").alias("repeated"),
+                  F.collect_list(F.when(F.col("here") != F.col("earliest"), F.col("offset"))).alias("again")))
+    # A copy that is not the first has all its repeated passages from earlier places.
+    later = F.when(F.struct("id", "start") == F.col("first"), F.col("again")).otherwise(F.col("repeated"))
+    places = (stretches.select("id", "start", "content").join(found, "content")
+              .groupBy("id").agg(F.collect_list(F.struct("start", "repeated", later.alias("later"))).alias("places")))
+
+    def passage_starts(places: pa.StructArray, name: str) -> np.ndarray:
+        offsets = places.field(name)
+        return (np.repeat(places.field("start").to_numpy(), pc.list_value_length(offsets).to_numpy())
+                + offsets.flatten().to_numpy())
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for places in batch.column("places"):
-                start = places.values.field("start").to_numpy()
-                later = places.values.field("later").to_numpy(zero_copy_only=False)
-                spans, again = _spans(start, passage_words), _spans(start[later], passage_words)
+                spans, again = (_spans(passage_starts(places.values, c), passage_words) for c in ("repeated", "later"))
                 out.append({"n_repeated": sum(s["end"] - s["start"] for s in spans), "spans": spans,
                             "later_spans": again})
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
