@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from basketcast.session import checkpoint_root
 
+#: Up to so many rejected ids are broadcast; beyond, the join shuffles.
+REJECTED_ROWS = 200_000
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only; null counts as the empty text."""
@@ -45,6 +48,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def without_ids(docs: DataFrame, id_col: str, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``rejected`` (id), with all their columns.
+
+    Rows without an id stay, as nothing can single them out. While few ids are
+    rejected, the documents are filtered where they are read and never shuffled.
+    """
+    ids = broadcast_if_small(saved(rejected.select("id").distinct()), REJECTED_ROWS)
+    return docs.join(ids, docs[id_col] == ids["id"], "left_anti")
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes``; a longer row stands alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

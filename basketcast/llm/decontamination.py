@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.common import ascii_lower, broadcast_if_small, saved
+from basketcast.llm.common import ascii_lower, broadcast_if_small, saved, without_ids
 
 WINDOW = 13
 #: Tables of at most this many windows or words are broadcast; larger ones are joined by a shuffle.
@@ -111,5 +111,4 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that are not contaminated."""
-    clean = contamination(docs, items, id_col, **options).filter("NOT contaminated").select("id")
-    return docs.join(clean, docs[id_col] == clean["id"], "left_semi")
+    return without_ids(docs, id_col, contamination(docs, items, id_col, **options).filter("contaminated"))

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.common import ascii_lower, saved
+from basketcast.llm.common import ascii_lower, saved, without_ids
 
 BLOCK_BYTES = 4096
 
@@ -100,5 +100,4 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents, with only the largest id of each group of equal texts."""
-    kept = duplicate_groups(docs, id_col, text_col, **options).filter("id = keep_id").select("id")
-    return docs.join(kept, docs[id_col] == kept["id"], "left_semi")
+    return without_ids(docs, id_col, duplicate_groups(docs, id_col, text_col, **options).filter("id != keep_id"))

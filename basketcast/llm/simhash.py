@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketcast.llm.common import saved
+from basketcast.llm.common import saved, without_ids
 from basketcast.llm.components import component_labels
 
 SHINGLE_WORDS = 3
@@ -171,5 +171,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents, with only the smallest id of each group of near duplicates."""
-    kept = near_duplicate_groups(docs, id_col, text_col, **options).filter("id = component_id").select("id")
-    return docs.join(kept, docs[id_col] == kept["id"], "left_semi")
+    groups = near_duplicate_groups(docs, id_col, text_col, **options)
+    return without_ids(docs, id_col, groups.filter("id != component_id"))

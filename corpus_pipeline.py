@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from basketcast.llm import decontamination, exact_dedup, language_id, packing, simhash
+from basketcast.llm.common import without_ids
 from basketcast.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letter."""
-    found = language_id.predict(docs, language_id.train(docs)).filter("lang_pred != 'und'")
-    return docs.join(found, docs["doc_id"] == found["id"], "left_semi")
+    found = language_id.predict(docs, language_id.train(docs))
+    return without_ids(docs, "doc_id", found.filter("lang_pred = 'und'"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+from basketcast.llm import common
 
 
 def test_stages_keep_clean_documents(spark, small):
@@ -12,3 +13,13 @@ def test_stages_keep_clean_documents(spark, small):
         kept = now
     packed = corpus_pipeline.run(spark, small)
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == {r["doc_id"] for r in kept.collect()}
+
+
+def test_rejected_ids_go_and_rows_without_id_stay(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a", 2), (2, "b", 2), (2, "b", 2), (None, "c", 1)], "doc_id long, text string, id int")
+    rejected = spark.createDataFrame([(2,), (2,), (None,), (9,)], "id long")
+    for limit in (common.REJECTED_ROWS, 1):
+        monkeypatch.setattr(common, "REJECTED_ROWS", limit)
+        left = common.without_ids(docs, "doc_id", rejected)
+        assert left.columns == docs.columns
+        assert sorted(r["text"] for r in left.collect()) == ["a", "c"]
