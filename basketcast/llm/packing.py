@@ -106,6 +106,8 @@ class WordTokenizer:
     """
 
     REMEMBERED = 1_000_000
+    #: Runs encoded at a time; the tokenizer's own result is much larger than the ids.
+    STEP = 4096
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -122,10 +124,12 @@ class WordTokenizer:
         if len(self.known) > self.REMEMBERED:
             self._forget()
         new = [r for r in runs if r not in self.known]
-        for run, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[run] = len(self.ends) - 1
-            self.ids.extend(encoded.ids)
-            self.ends.append(len(self.ids))
+        for i in range(0, len(new), self.STEP):
+            some = new[i:i + self.STEP]
+            for run, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[run] = len(self.ends) - 1
+                self.ids.extend(encoded.ids)
+                self.ends.append(len(self.ids))
         return np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +158,7 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   end_id: int = 2, limits: Limits = Limits(), slice_bytes: int = 4 << 20) -> DataFrame:
+                   end_id: int = 2, limits: Limits = Limits(), slice_bytes: int = 1 << 20) -> DataFrame:
     """Tokenise documents and pack them; every token bears loss and documents may be cut.
 
     One row per piece: id, start (its document's ids before it), length, ids
