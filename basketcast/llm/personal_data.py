@@ -3,9 +3,10 @@
 E-mail and IP addresses, card and phone numbers are found by pattern. A term can
 disclose such a value without spelling it out, as a rare nickname beside one
 person's address does. So the corpus is asked how often each term stands near
-each value and how often it occurs at all: a term whose occurrences are mostly
-beside one value, in enough different surroundings, reveals that value and is
-removed wherever it stands.
+each value and how often it occurs at all: a term that stands mostly beside one
+value, in enough different surroundings, reveals that value and is removed
+wherever it stands. Occurrences with the same words around them count once, so
+copies of a text neither make a term disclosing nor hide one that is.
 """
 
 from __future__ import annotations
@@ -29,10 +30,16 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Characters on each side of a value that count as near.
 NEAR = 80
-#: A term reveals a value when at least this share of its occurrences is near the value ...
+#: A term reveals a value when at least this share of its different surroundings is near the value ...
 DISCLOSURE = 0.5
-#: ... in at least so many different surroundings.
+#: ... and at least so many are.
 SURROUNDINGS = 3
+#: Terms on each side of an occurrence that make up its surroundings.
+AROUND = 8
+#: Characters read on each side of a value, so that the terms near it have their surroundings.
+REACH = NEAR + 50 * AROUND
+#: One document in so many is enough to rule out common words.
+PROBE = 32
 BROADCAST_ROWS = 200_000
 
 
@@ -53,48 +60,89 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """(id, kind, start, end, value, before, after) for all matches in ``docs`` (id, text).
-
-    Places count code points; ``before`` and ``after`` are the nearest characters between matches.
-    """
+    """(id, kind, start, end, value) for all matches in ``docs`` (id, text); places count code points."""
     found = F.array(*[
         F.when(_holds(kind, F.col("text")), F.struct(
             F.lit(kind).alias("kind"), F.split("text", pattern, -1).alias("gaps"),
             F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("values")))
         for kind, pattern in patterns.items()])
     pieces = F.transform(F.col("m.gaps"), lambda gap, i: F.struct(
-        F.length(gap).alias("gap"), F.get(F.col("m.values"), i).alias("value"), F.right(gap, F.lit(NEAR)).alias("before"),
-        F.left(F.get(F.col("m.gaps"), i + 1), F.lit(NEAR)).alias("after")))
+        F.length(gap).alias("gap"), F.get(F.col("m.values"), i).alias("value")))
     in_text = Window.partitionBy("id", "kind").orderBy("i")
     return (docs.select("id", F.explode_outer(found).alias("m")).filter(F.size("m.values") > 0)
             .select("id", "m.kind", F.posexplode_outer(pieces).alias("i", "p"))
             .filter("p.value IS NOT NULL").select("id", "kind", "i", "p.*")
             .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_text))
-            .select("id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after"))
+            .select("id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value"))
 
 
 def _terms(text: Column) -> Column:
-    return F.split(F.lower(text), BETWEEN_TERMS)
+    return F.array_remove(F.split(F.lower(text), BETWEEN_TERMS), "")
+
+
+def _placed(terms: str) -> Column:
+    """(term, place) for each item of the column ``terms``; the place is a hash of the terms around it."""
+    return F.transform(terms, lambda term, i: F.struct(term.alias("term"), F.xxhash64(F.slice(
+        terms, F.greatest(i - AROUND, F.lit(0)) + 1, F.least(i, F.lit(AROUND)) + AROUND + 1)).alias("place")))
+
+
+def _wide(text: Column) -> Column:
+    """Four bytes a code point, so that cutting takes the same time anywhere in a text."""
+    return F.encode(text, "UTF-32")
+
+
+def _cut(start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` of the column ``_wide``."""
+    return F.decode(F.substring(F.col("_wide"), (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
+
+
+def _terms_near(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """(value, term, place) for each term near each value."""
+    holders = broadcast_if_small(saved(values.select("id").distinct()), BROADCAST_ROWS)
+    listed = values.groupBy("id").agg(F.collect_list(F.struct("value", "start", "end")).alias("values"))
+    beside = F.transform("values", lambda v: F.struct(
+        v["value"].alias("value"), _cut(F.greatest(v["start"] - REACH, F.lit(0)), v["start"]).alias("before"),
+        _cut(v["end"], v["end"] + REACH).alias("after")))
+    placed = F.col("placed")
+    return (docs.join(holders, "id", "left_semi").join(listed, "id").select("values", _wide(F.col("text")).alias("_wide"))
+            .select(F.explode_outer(beside).alias("v"))
+            .select(F.lower("v.value").alias("value"), _terms(F.col("v.before")).alias("before"),
+                    _terms(F.col("v.value")).alias("within"), _terms(F.col("v.after")).alias("after"),
+                    F.size(_terms(F.right("v.before", F.lit(NEAR)))).alias("n_before"),
+                    F.size(_terms(F.left("v.after", F.lit(NEAR)))).alias("n_after"))
+            .withColumn("terms", F.concat("before", "within", "after")).withColumn("placed", _placed("terms"))
+            .select("value", F.explode_outer(F.concat(
+                F.slice(placed, F.size("before") - F.col("n_before") + 1, F.col("n_before")),
+                F.slice(placed, F.size("before") + F.size("within") + 1, F.col("n_after")))).alias("t"))
+            .select("value", "t.term", "t.place"))
+
+
+def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """(id) of the documents with one of ``terms``."""
+    found = (docs.select("id", F.explode_outer(_terms(F.col("text"))).alias("term")).join(terms, "term", "left_semi")
+             .select("id").distinct())
+    return broadcast_if_small(saved(found), BROADCAST_ROWS)
+
+
+def _disclosing(docs: DataFrame, near: DataFrame, disclosure: float) -> DataFrame:
+    """The rows of ``near`` (term, near) that have the share ``disclosure`` of the term's surroundings in ``docs``."""
+    everywhere = (docs.select(_terms(F.col("text")).alias("terms")).select(F.explode_outer(_placed("terms")).alias("t"))
+                  .select("t.term", "t.place").join(near.select("term"), "term", "left_semi").distinct()
+                  .groupBy("term").agg(F.count("*").alias("n")))
+    return (near.join(everywhere, "term", "left").filter(F.col("near") >= disclosure * F.coalesce("n", F.lit(0)))
+            .select("term", "near"))
 
 
 def disclosing_terms(docs: DataFrame, values: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
     """(term) for words that reveal one of ``values``; ``docs`` has id and text."""
-    around = F.array_distinct(_terms(F.concat_ws(" ", "before", "after")))
-    # Surroundings are told apart by their word of the smallest hash, so near copies count once.
-    others = F.array_min(F.filter("hashes", lambda h: h != F.xxhash64("term")))
-    near = (values.select(F.lower("value").alias("value"), around.alias("terms"))
-            .select("value", F.transform("terms", lambda t: F.xxhash64(t)).alias("hashes"),
-                    F.explode_outer("terms").alias("term"))
-            .filter("length(term) > 2")
-            .groupBy("value", "term", others.alias("place")).agg(F.count("*").alias("n"))
-            .groupBy("value", "term").agg(F.sum("n").alias("near"), F.count("*").alias("places"))
-            # Copies repeat their surroundings, so most occurrences must have their own.
-            .filter((F.col("places") >= surroundings) & (F.col("places") * 2 >= F.col("near")))
+    near = (_terms_near(docs, values).filter("length(term) > 2").distinct()
+            .groupBy("value", "term").agg(F.count("*").alias("near")).filter(F.col("near") >= surroundings)
             .groupBy("term").agg(F.max("near").alias("near")))
     near = broadcast_if_small(saved(near), BROADCAST_ROWS)
-    everywhere = (docs.select(F.explode_outer(_terms(F.col("text"))).alias("term"))
-                  .join(near.select("term"), "term").groupBy("term").agg(F.count("*").alias("n")))
-    return near.join(everywhere, "term").filter(F.col("near") >= disclosure * F.col("n")).select("term")
+    # A part of the documents has no more surroundings than all, so a term that fails there fails anyway.
+    probe = docs.filter(F.pmod(F.xxhash64("id"), F.lit(PROBE)) == 0)
+    near = broadcast_if_small(saved(_disclosing(probe, near, disclosure)), BROADCAST_ROWS)
+    return _disclosing(docs.join(_holders(docs, near), "id", "left_semi"), near, disclosure).select("term")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -109,9 +157,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = values.select("id", "kind", "start", "end")
     if not terms.isEmpty():
         word = broadcast_if_small(terms, BROADCAST_ROWS)
-        holders = saved(texts.select("id", F.explode_outer(_terms(F.col("text"))).alias("term")).join(word, "term", "left_semi")
-            .select("id").distinct())
-        told = (matches(texts.join(broadcast_if_small(holders, BROADCAST_ROWS), "id", "left_semi"), {"term": TERM})
+        told = (matches(texts.join(_holders(texts, word), "id", "left_semi"), {"term": TERM})
                 .withColumn("term", F.lower("value")).join(word, "term", "left_semi"))
         spans = spans.unionByName(told.select("id", "kind", "start", "end"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
@@ -130,14 +176,11 @@ def sanitise(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col
         F.concat(F.slice(out, 1, F.size(out) - 1), F.array(F.struct(
             F.element_at(out, -1)["start"].alias("start"), F.greatest(F.element_at(out, -1)["end"], s["end"]).alias("end"),
             F.element_at(out, -1)["kind"].alias("kind"))))).otherwise(F.concat(out, F.array(s))))
-    # Four bytes a code point, so that cutting takes the same time anywhere in a text.
-    wide = F.encode(F.col(text_col), "UTF-32")
-    cut = lambda a, b: F.decode(F.substring(F.col("_wide"), (a * 4 + 1).cast("int"), ((b - a) * 4).cast("int")), "UTF-32")
     pieces = F.transform("_spans", lambda s, i: F.concat(
-        cut(F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]), s["start"]), F.lit("<"), s["kind"], F.lit(">")))
+        _cut(F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"]), s["start"]), F.lit("<"), s["kind"], F.lit(">")))
     end = F.element_at("_spans", -1)["end"]
-    clean = F.concat(F.array_join(pieces, ""), cut(end, F.octet_length("_wide") / 4))
+    clean = F.concat(F.array_join(pieces, ""), _cut(end, F.octet_length("_wide") / 4))
     changes = found.filter("size(spans) > 0").select(F.col("id").alias("_id"), merged.alias("_spans"))
-    return (docs.join(changes, docs[id_col] == changes["_id"], "left").withColumn("_wide", F.when(F.col("_id").isNotNull(), wide))
+    return (docs.join(changes, docs[id_col] == changes["_id"], "left").withColumn("_wide", F.when(F.col("_id").isNotNull(), _wide(F.col(text_col))))
             .withColumn(text_col, F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(clean))
             .select(*docs.columns))

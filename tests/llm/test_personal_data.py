@@ -53,3 +53,18 @@ def test_terms_that_reveal_a_value(spark):
     assert clean[7] == texts[7]
     copies = docs.filter("doc_id = 0").selectExpr("explode(sequence(1, 9)) AS doc_id", "text")
     assert all(s["kind"] == "email" for r in personal_data.find_personal_data(copies).collect() for s in r["spans"])
+
+
+def test_more_evidence_keeps_a_revealing_term(spark):
+    """Many mentions of a made-up person, each in its own words, and many copies of one of them."""
+    rng = random.Random(5)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "re") for b in ("dan", "fel", "gor", "hut", "jis", "pam")]
+    say = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    mentions = [f"{say(12)} Zorblax {say(2)} z@example.org {say(12)}" for _ in range(400)]
+    for texts in (mentions, mentions[:5] + mentions[5:6] * 200):
+        docs = spark.createDataFrame(list(enumerate([*texts, "seen: Zorblax", *[say(600) for _ in range(100)]])),
+                                     "doc_id long, text string")
+        found = {r["id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+        assert [tuple(s) for s in found[len(texts)]] == [(6, 13, "term")]
+        assert all([s["kind"] for s in found[i]] == ["term", "email"] for i in range(len(texts)))
+        assert not any(found[i] for i in range(len(texts) + 1, len(found)))
