@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from basketcast.llm.common import saved, slices
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 50.0
 BLOCK_BYTES = 12 << 20
 #: N-grams of all blocks that meet in one group, about.

@@ -41,6 +41,14 @@ def test_scores_equal_direct_smoothing(docs, order):
         assert math.isclose(got[i]["score"], sum(math.log10(chance(g)) for g in grams), rel_tol=1e-9)
 
 
+def test_two_words_of_history_count(spark):
+    """Both endings follow 'over' equally often; only the word before it tells them apart."""
+    rows = [(i, t) for i, t in enumerate(["jump over fences", "boil over flames"] * 50 + ["jump over flames"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["id"]: r["score"] for r in lm_scoring.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert got[0] > got[100] + 0.1
+
+
 def test_scores_without_rows_or_training(docs, no_docs):
     assert lm_scoring.score_texts(no_docs, F.lit(True)).count() == 0
     assert {r["n_known"] for r in lm_scoring.score_texts(docs, F.lit(None).cast("boolean")).collect()} == {0}
