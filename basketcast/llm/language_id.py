@@ -39,6 +39,8 @@ def _symbols() -> np.ndarray:
 
 SYMBOLS = _symbols()
 ALPHABET = int(SYMBOLS.max()) + 1
+#: Bits a byte of a code that knows no language. Text that no language makes shorter is in none of them.
+PLAIN_BITS = float(np.log2(ALPHABET))
 
 
 def context_codes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +127,10 @@ def has_letter(text: Column) -> Column:
 
 
 def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score): the language with the shortest code, and its share of the evidence.
+    """(id, lang_pred, score, bits): the language with the shortest code, its share of the evidence, and its bits a byte.
 
-    Text that is null or has no letter is ``und`` with score 0, and so is all
-    text when no language was learned. On a tie the first language by name wins.
+    Text that is null or has no letter is ``und`` with score 0 and no bits, and so
+    is all text when no language was learned. On a tie the first language by name wins.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("id"),
@@ -140,12 +142,15 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
             texts = batch.column("text")
             filled = np.flatnonzero(~np.asarray(texts.is_null().to_numpy(zero_copy_only=False)))
             names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
+            rates = np.full(len(texts), np.nan)
             if len(filled) and known.languages:
                 codes, starts = context_codes(texts.take(pa.array(filled)), known.order)
                 bits = np.add.reduceat(known.costs[codes], starts, axis=0, dtype=np.int64) / SCALE
                 names[filled] = np.array(known.languages, object)[bits.argmin(axis=1)]
+                rates[filled] = bits.min(axis=1) / np.diff(starts, append=len(codes))
                 scores[filled] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)],
-                                  ["id", "lang_pred", "score"])
+            yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores),
+                                   pa.array(rates, from_pandas=True)], ["id", "lang_pred", "score", "bits"])
 
-    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, "
+                                    "bits double")

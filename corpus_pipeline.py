@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcast.llm import decontamination, exact_dedup, language_id, packing, simhash
 from basketcast.llm.common import without_ids
@@ -17,9 +18,16 @@ from basketcast.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text in a language: null, empty, or no letter."""
-    found = language_id.predict(docs, language_id.train(docs))
-    return without_ids(docs, "doc_id", found.filter("lang_pred = 'und'"))
+    """Drop documents without a letter, and those in none of the languages that the labelled ones teach.
+
+    Without any label no language is known, and all documents with a letter stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(language_id.has_letter(F.col("text")))
+    found = language_id.predict(docs, model)
+    return without_ids(docs, "doc_id", found.filter(
+        (F.col("lang_pred") == "und") | (F.col("bits") >= language_id.PLAIN_BITS)))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
