@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import decontamination, exact_dedup, html_text, language_id, lm_scoring, packing, passages, simhash, warc
+from basketcast.llm import (decontamination, exact_dedup, html_text, language_id, lm_scoring, packing, passages, set_join,
+                            simhash, warc, whitening)
 from basketcast.llm import personal_data as personal_data_operator
 from basketcast.llm.common import saved
 from basketcast.session import checkpoint_root
@@ -98,3 +99,13 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), *map(count, personal_data_operator.PATTERNS),
                         F.sha2(listing(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
                         listing(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their word shingles."""
+    return set_join.similar_documents(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project all embeddings on their four leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
