@@ -40,6 +40,8 @@ COUNTER_BITS = 22
 SLICE = 1 << 12
 #: A class of frequent shingles serves sets of up to so many shingles.
 CLASS_SHINGLES = 64
+#: Parity bits of a set. Unlike sets of up to five times as many shingles show it in these; longer ones are verified.
+MOST_BITS = 2048
 #: Documents of one index entry that are compared in one tile.
 TILE = 4096
 FILTER_ROWS = 1_000_000
@@ -72,33 +74,31 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes)
 
 
-def frequent_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(counters, documents): the counters that frequent shingles raise far above the others."""
+def shingle_counters(rows: DataFrame, size: int) -> np.ndarray:
+    """How many documents raise each counter; a shingle raises the one that its hash begins with."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << COUNTER_BITS, np.int64)
+        totals = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in (s for b in batches for s in slices(b, "text", 8 << 20)):
             sets = [np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), size)]
             totals += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64),
-                                  minlength=len(totals))
+                                  minlength=len(totals)).astype(np.uint32)
         for first in range(0, len(totals), SLICE):
             part = totals[first:first + SLICE]
             if part.any():
-                kind = np.uint16 if part.max() < 1 << 16 else np.uint64
-                yield pa.record_batch([pa.array([first]), pa.array([np.dtype(kind).itemsize]),
-                                       pa.array([part.astype(kind).tobytes()])], ["first", "width", "counts"])
+                yield pa.record_batch([pa.array([first]), pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True)])],
+                                      ["first", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        for first, width, counts in ((r["first"], r["width"], r["counts"]) for b in batches for r in b.to_pylist()):
-            sums[first] = sums.get(first, 0) + np.frombuffer(counts, f"u{width}").astype(np.int64)
+        for first, counts in ((r["first"], r["counts"]) for b in batches for r in b.to_pylist()):
+            sums[first] = sums.get(first, 0) + np.frombuffer(pa.decompress(counts, 4 * SLICE, "zstd"), np.uint32)
         for first, totals in sums.items():
-            usual = np.median(totals)  # what the many rare shingles of a counter add up to
-            high = np.flatnonzero(totals > usual + 8 * np.sqrt(usual) + 32)
-            yield pa.record_batch([pa.array(high + first), pa.array(totals[high])], ["counter", "n"])
+            yield pa.record_batch([pa.array([first]), pa.array([totals.tobytes()])], ["first", "counts"])
 
-    parts = rows.mapInArrow(count, "first long, width long, counts binary").repartition("first")
-    found = sorted((r["counter"], r["n"]) for r in parts.mapInArrow(add, "counter long, n long").collect())
-    return np.array([c for c, _ in found], np.int64), np.array([n for _, n in found], np.int64)
+    schema, counters = "first long, counts binary", np.zeros(1 << COUNTER_BITS, np.uint32)
+    for r in rows.mapInArrow(count, schema).repartition("first").mapInArrow(add, schema).collect():
+        counters[r["first"]:r["first"] + SLICE] = np.frombuffer(r["counts"], np.uint32)
+    return counters
 
 
 def _needed(n: int, similarity: int) -> int:
@@ -113,16 +113,17 @@ def _class_counts(n: int, similarity: int) -> set[int]:
     return {1 << k for k in range(low.bit_length() - 1, high.bit_length())}
 
 
-def index_entries(shingles: np.ndarray, frequency: np.ndarray, similarity: int) -> np.ndarray:
-    """Index entries of a set: single rare shingles, and pairs of frequent ones (``frequency`` over 0)."""
+def index_entries(shingles: np.ndarray, frequency: np.ndarray, usual: float, similarity: int) -> np.ndarray:
+    """Index entries of a set: single rare shingles, and pairs of frequent ones (``frequency`` over ``usual``)."""
     n, missing = len(shingles), len(shingles) - _needed(len(shingles), similarity)
     if n < 2:
         return shingles[:0]  # alike to equal sets only
-    rare = shingles[frequency == 0][:missing + 1]
+    order = np.lexsort((shingles, frequency))
+    rare = shingles[order[:np.count_nonzero(frequency <= usual)][:missing + 1]]
     open_ends = missing + 1 - len(rare)
     if not open_ends:
         return rare
-    frequent = shingles[np.lexsort((shingles, frequency))][len(rare):]
+    frequent = shingles[order[len(rare):]]
     out = [rare]
     for classes in _class_counts(n, similarity):
         own = (frequent & np.uint64(classes - 1)).astype(np.int64)
@@ -138,8 +139,8 @@ def index_entries(shingles: np.ndarray, frequency: np.ndarray, similarity: int)
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
-    """A bit for each place, of two to four times as many as shingles: whether an odd number of them falls there."""
-    size = max(64, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else 64
+    """A bit for each place, twice as many as shingles at least if that is allowed: whether an odd number falls there."""
+    size = min(MOST_BITS, max(64, 1 << (2 * len(shingles)).bit_length()))
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -257,21 +258,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     is the smallest id reachable over links. Null, empty and blank texts have no
     shingles and no links. Ids must be unique integers.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    counters, numbers = frequent_shingles(rows, shingle_words)
+    counters = shingle_counters(rows, shingle_words)
+    usual = float(np.median(counters))  # what the many rare shingles of a counter add up to
+    usual += 8 * np.sqrt(usual) + 8
+    known = spark.sparkContext.broadcast(counters)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text", 4 << 20)):
             out: dict[str, list] = {"n": [], "content": [], "entries": [], "bits": []}
             for shingles in shingle_sets(batch.column("text"), shingle_words):
-                counter = (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-                place = np.searchsorted(counters, counter)
-                place[place == len(counters)] = 0
-                known = counters[place] == counter if len(counters) else np.zeros(len(counter), bool)
-                frequency = np.where(known, numbers[place], 0) if len(counters) else np.zeros(len(counter), np.int64)
+                frequency = known.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
                 out["n"].append(len(shingles))
                 out["content"].append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                out["entries"].append(index_entries(shingles, frequency, similarity).view(np.int64))
+                out["entries"].append(index_entries(shingles, frequency, usual, similarity).view(np.int64))
                 out["bits"].append(parity_bits(shingles))
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch([batch.column("id"), *[pa.array(c, k) for c, k in zip(out.values(), kinds)]],
@@ -285,19 +286,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (listed.groupBy("entry").agg(F.count("*").alias("members")).filter("members > 1")
               .select("entry", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
-    entries = stored(listed.join(shared, "entry").select("entry", "id", "tiles", tile.alias("tile"))
-                     .join(single.select("id", "n", "bits"), "id"))
+    entries = stored(listed.join(shared, "entry").select("entry", "id", "tiles", tile.alias("tile")))
+    bits = single.select("id", "n", "bits")
 
-    first = entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id", "n", "bits",
-                           F.col("id").alias("label"))
+    first = (entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id",
+                            F.col("id").alias("label")).join(bits, "id"))
     found = _links(_candidates(first, similarity, all_pairs=False), rows, shingle_words, similarity)
     labels = saved(component_labels(found))
     # Each tile of an entry meets every other one, and itself, once.
+    labelled = (entries.join(labels.withColumnRenamed("node", "id"), "id", "left")
+                .withColumn("label", F.coalesce("label", "id")))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    rest = (entries.join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .select("entry", "tile", "id", "n", "bits", F.coalesce("label", "id").alias("label"), other)
+    rest = (labelled.select("entry", "tile", "id", "label", other)
             .select("entry", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
-                    "tile", "id", "n", "bits", "label"))
+                    "tile", "id", "label").join(bits, "id"))
     more = _links(_candidates(rest, similarity, all_pairs=True), rows, shingle_words, similarity)
     labels = saved(component_labels(found.union(more)))
     groups = (nodes.join(labels.withColumnRenamed("node", "id"), "id", "left")

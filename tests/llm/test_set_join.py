@@ -76,7 +76,7 @@ def test_alike_sets_share_an_entry_whatever_is_frequent():
             entries = []
             for gone in (spare[:cut], spare[cut:]):
                 keep = np.setdiff1d(np.arange(len(universe)), gone)
-                entries.append(set_join.index_entries(universe[keep], frequency[keep], 90))
+                entries.append(set_join.index_entries(universe[keep], frequency[keep], 0, 90))
             assert np.intersect1d(*entries).size
 
 
