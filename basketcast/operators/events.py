@@ -1,6 +1,6 @@
 """Validation of the raw log: clean hourly events and quarantined rows.
 
-A row is valid when its behaviour code is 1-4, its category is present and its
+A row is valid when it names a user and an item, its behaviour code is 1-4, its category is present and its
 hour text is a real ``yyyy-MM-dd HH`` hour. Valid rows at or after the cut-off
 (``as_of`` midnight) were logged past it and are quarantined too, so the clean
 events and the quarantine together are exactly the input.
@@ -27,7 +27,8 @@ def rejection_reason(as_of: dt.date, event_time: Column | None = None) -> Column
     if event_time is None:
         event_time = parse_log_hour(F.col("time_text"))
     behavior = F.col("behavior_type")
-    return (F.when(behavior.isNull() | ~behavior.between(1, 4), F.lit("behavior"))
+    return (F.when(F.col("user_id").isNull() | F.col("item_id").isNull(), F.lit("id"))
+            .when(behavior.isNull() | ~behavior.between(1, 4), F.lit("behavior"))
             .when(F.col("item_category").isNull(), F.lit("category"))
             .when(event_time.isNull(), F.lit("time"))
             .when(event_time >= as_of_hour(as_of), F.lit("after_as_of")))
@@ -47,7 +48,8 @@ def event_time_sql(text: str = "time_text") -> str:
 def reason_sql(as_of: dt.date, event_time: str = "_event_time") -> str:
     """SQL twin of :func:`rejection_reason`."""
     cutoff = f"TIMESTAMP_NTZ'{as_of.isoformat()} 00:00:00'"
-    return ("CASE WHEN behavior_type IS NULL OR behavior_type NOT BETWEEN 1 AND 4 THEN 'behavior' "
+    return ("CASE WHEN user_id IS NULL OR item_id IS NULL THEN 'id' "
+            "WHEN behavior_type IS NULL OR behavior_type NOT BETWEEN 1 AND 4 THEN 'behavior' "
             "WHEN item_category IS NULL THEN 'category' "
             f"WHEN {event_time} IS NULL THEN 'time' "
             f"WHEN {event_time} >= {cutoff} THEN 'after_as_of' END")

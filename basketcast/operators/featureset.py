@@ -31,12 +31,10 @@ USER_ITEM = ("user_id", "item_id")
 USER_CATEGORY = ("user_id", "category_id")
 
 
-def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Rank each user's items of the last days by decayed interest, overall and carts only.
+def interest_scores(rows: DataFrame, settings: Settings) -> DataFrame:
+    """``_s_total`` and ``_s_cart``: decayed interest of each user in each item of the last days.
 
-    Scores are scaled integers, so equal interest is an exact tie. Both
-    rankings run as one pass: the cart scores are ranked as a second group
-    of the same user.
+    The scores are whole multiples of one fraction, so equal interest is an exact tie.
     """
     days, k = settings.rank_days, settings.rank_k
     weights = decay_weights(days, k)
@@ -45,9 +43,19 @@ def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
     case = " ".join(f"WHEN {a} THEN {w}" for a, w in sorted(weights.items()))
     weighted = window.withColumn("_w", F.expr(f"cnt * CASE datediff(DATE'{settings.as_of.isoformat()}', day) "
                                               f"{case} ELSE 0 END"))
-    scores = (weighted.groupBy(*USER_ITEM)
-              .agg(F.expr("CAST(sum(_w) AS BIGINT)").alias("_s_total"),
-                   F.expr("CAST(sum(CASE WHEN behavior = 3 THEN _w END) AS BIGINT)").alias("_s_cart")))
+    return (weighted.groupBy(*USER_ITEM)
+            .agg(F.expr("CAST(sum(_w) AS BIGINT)").alias("_s_total"),
+                 F.expr("CAST(sum(CASE WHEN behavior = 3 THEN _w END) AS BIGINT)").alias("_s_cart")))
+
+
+def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Rank each user's items of the last days by decayed interest, overall and carts only.
+
+    Both rankings run as one pass: the cart scores are ranked as a second group
+    of the same user.
+    """
+    days, k = settings.rank_days, settings.rank_k
+    scores = interest_scores(rows, settings)
     both = scores.select(*USER_ITEM, F.inline(F.array(
         F.struct(F.lit(0).alias("_kind"), F.col("_s_total").alias("_score")),
         F.struct(F.lit(1).alias("_kind"), F.col("_s_cart").alias("_score")))))

@@ -26,9 +26,10 @@ from basketcast.operators.scope import scope_to_items
 from basketcast.operators.scoring import feature_list, load_models, score_columns, screened_means
 from basketcast.operators.selection import above_threshold, require_rows, threshold_search
 from basketcast.operators.summary import daily_summary
-from basketcast.sources import (read_behavior_log, read_ensemble_nodes, read_ensembles,
-                                read_predictions, read_table, read_target_items, write_predictions,
-                                write_table)
+from basketcast.sources import (read_behavior_log, read_behavior_tsv, read_ensemble_nodes, read_ensembles,
+                                read_predictions, read_table, read_target_items, read_target_items_tsv,
+                                write_predictions, write_table)
+
 
 @dataclass
 class Inputs:
@@ -154,6 +155,19 @@ class PredictionRun:
         return read_predictions(self.spark, paths[0])
 
 
+def predict_from_files(spark: SparkSession, log_paths: Sequence[str], catalog_path: str, models_dir: str,
+                       work_dir: str, out_path: str, settings: Settings | None = None) -> DataFrame:
+    """Predict from tab-separated log and catalog files; write the pairs to ``out_path`` and return them read back.
+
+    An earlier result is replaced. If no pair qualifies, the run fails and
+    leaves ``out_path`` alone. Its tables stay in ``work_dir``, with the
+    quarantined log rows among them.
+    """
+    inputs = Inputs(read_behavior_tsv(spark, log_paths), read_target_items_tsv(spark, catalog_path),
+                    read_ensembles(spark, models_dir), read_ensemble_nodes(spark, models_dir))
+    return PredictionRun(spark, inputs, work_dir, settings).run([out_path])
+
+
 def write_cascade_scores(matrix: DataFrame, models, settings: Settings) -> DataFrame:
     """``user_id, item_id, screen_score, score`` of the candidates passing the screen.
 
@@ -188,7 +202,3 @@ def with_ratios(counts: DataFrame) -> DataFrame:
     f1 = F.when(F.col("precision") + F.col("recall") > 0,
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
     return counts.select("*", precision.alias("precision"), recall.alias("recall")).select("*", f1.alias("f1"))
-
-
-def previous_day(settings: Settings) -> Settings:
-    return settings.with_as_of(settings.as_of - dt.timedelta(days=1))

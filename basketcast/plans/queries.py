@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from basketcast import schema
 from basketcast.config import PREDICTED_DAY, TRAINING_DAY, Settings
+from basketcast.functions import decay_scale
 from basketcast.operators import catalog as cat
 from basketcast.operators.events import clean_events, quarantined_rows
-from basketcast.operators.featureset import FeatureSet
+from basketcast.operators.featureset import FeatureSet, interest_scores
 from basketcast.operators.scope import (history_cutoff as cut_history, scope_to_categories as in_categories,
                                         scope_to_items as on_items, trailing_window as in_window,
                                         weighted_scope_to_items)
@@ -31,9 +32,11 @@ from basketcast.operators.summary import (as_summary_rows, behavior_pivot as piv
                                           daily_summary, merge_partial_counts, restrict_to, time_extrema)
 from basketcast.plans.pipeline import (Inputs, PredictionRun, actual_purchases, evaluate,
                                        write_cascade_scores)
+from basketcast.plans.shards import write_merged_tables, write_shard_summaries
 from basketcast.session import dataset_key, work_dir
 from basketcast.sources import (read_behavior_log, read_ensemble_nodes, read_ensembles, read_table,
                                 read_target_items, write_table)
+from basketcast.sources.ordered import read_in_order, write_in_order
 from basketcast.sources.sinks import read_predictions
 
 
@@ -137,6 +140,14 @@ def merge_shard_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{base}/merged", merged.schema).select("user_id", "day", "behavior", "cnt", "shards")
 
 
+def merge_shard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise each log shard, then merge the saved summaries into whole-log tables of five grains."""
+    base = _out(spark, tables_dir, "merged_shards")
+    write_shard_summaries(_clean(spark, tables_dir), f"{base}/shards")
+    summaries = read_table(spark, f"{base}/shards", schema.DAILY_SUMMARY)
+    return write_merged_tables(summaries, _catalog(spark, tables_dir), f"{base}/merged", Settings())
+
+
 # -- catalog and scopes -------------------------------------------------------------
 
 def catalog_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,6 +307,21 @@ def interaction_rank(spark, tables_dir):
     return _features(spark, tables_dir).interaction_rank()
 
 
+def ranked_items(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Export each user's items of the last days in order of interest, and number the lines read back.
+
+    Files are cut by rows, so the items of a very active user fill several.
+    """
+    settings, path = Settings(), _out(spark, tables_dir, "ranked_items")
+    scale = float(decay_scale(settings.rank_days, settings.rank_k))
+    scores = interest_scores(as_summary_rows(_clean(spark, tables_dir)), settings)
+    write_table(scores.withColumn("score", F.col("_s_total") / F.lit(scale)), f"{path}/scores")
+    stored = spark.read.schema(scores.schema.add("score", "double")).parquet(f"{path}/scores")
+    order = [F.col("user_id"), F.col("_s_total").desc(), F.col("item_id")]
+    write_in_order(stored, order, ["user_id", "item_id", "score"], f"{path}/lines", rows_per_file)
+    return read_in_order(spark, f"{path}/lines", stored.select("user_id", "item_id", "score").schema)
+
+
 def user_recency(spark, tables_dir):
     return _features(spark, tables_dir).user_recency()
 

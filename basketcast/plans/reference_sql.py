@@ -282,6 +282,33 @@ USER_ITEM_FUNNEL = WITH_CLEAN + "\n" + _funnel("ui", UI_EV, "user_id, item_id",
 
 INTERACTION_RANK = WITH_CLEAN + "," + RANK_CTE + "\nSELECT user_id, item_id, ui_rank_total, ui_rank_cart FROM ranks"
 
+RANKED_ITEMS = WITH_CLEAN + "," + RANK_CTE + """
+SELECT user_id, item_id, s_total / 3465.0::DOUBLE AS score,
+       row_number() OVER (ORDER BY user_id, s_total DESC, item_id) AS line
+FROM rank_scores"""
+
+
+def _merged(grain: str, src: str, keys: str, candidate: str = "NULL", join: str = "") -> str:
+    """One grain of the merged tables: counts and times over the events of ``src``, with catalog fan-out ``m``."""
+    columns = ", ".join(f"{c if c in keys.split(', ') else 'NULL::BIGINT'} AS {c}"
+                        for c in ("user_id", "item_id", "category_id"))
+    return f"""SELECT '{grain}' AS grain, {columns}, day, behavior, cnt, first_time, last_time,
+  CAST({candidate} AS BIGINT) AS candidate_category
+FROM (SELECT {keys}, day, behavior, CAST(sum(m) AS BIGINT) AS cnt, min(event_time) AS first_time,
+             max(event_time) AS last_time FROM {src} GROUP BY {keys}, day, behavior) {join}"""
+
+
+MERGED_SHARD_TABLES = WITH_CLEAN + "\n" + "\nUNION ALL\n".join([
+    _merged("category", "(SELECT *, 1 AS m FROM cat_ev)", "category_id"),
+    _merged("user_category", "(SELECT *, 1 AS m FROM cat_ev)", "user_id, category_id", "cc",
+            "LEFT JOIN (SELECT user_id, category_id, category_id AS cc FROM cand_cat) USING (user_id, category_id)"),
+    _merged("item", "item_ev", "item_id"),
+    _merged("user_item", "item_ev", "user_id, item_id, category_id", "cc",
+            "LEFT JOIN (SELECT user_id, item_id, category_id AS cc FROM cand) USING (user_id, item_id)"),
+    _merged("recent", "(SELECT *, 1 AS m FROM clean WHERE age BETWEEN 1 AND 5)", "user_id, item_id"),
+])
+
+
 def _user_recency(ref: str = "2014-12-18") -> str:
     cols = ", ".join(
         f"CAST(date_diff('hour', max(CASE WHEN behavior = {code} THEN event_time END), "
@@ -528,6 +555,7 @@ def reference_sql() -> dict[str, str]:
         "item_daily_counts": ITEM_DAILY_COUNTS,
         "recent_pair_counts": RECENT_PAIR_COUNTS,
         "merge_shard_summaries": MERGE_SHARD_SUMMARIES,
+        "merge_shard_tables": MERGED_SHARD_TABLES,
         "user_category_first_times": USER_CATEGORY_FIRST_TIMES,
         "user_category_last_times": USER_CATEGORY_LAST_TIMES,
         "user_item_last_times": USER_ITEM_LAST_TIMES,
@@ -550,6 +578,7 @@ def reference_sql() -> dict[str, str]:
         "user_category_funnel": USER_CATEGORY_FUNNEL,
         "user_item_funnel": USER_ITEM_FUNNEL,
         "interaction_rank": INTERACTION_RANK,
+        "ranked_items": RANKED_ITEMS,
         "user_recency": USER_RECENCY,
         "any_behavior_recency": ANY_BEHAVIOR_RECENCY,
         "cross_grain_shares": CROSS_GRAIN_SHARES,

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcast import schema
+from basketcast.sources.delimited import read_lines, to_lines
+
+SHARD_NUMBER = r"[^/]*?(\d+)(?:\.\w+)*(?:/part-[^/]*)?$"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,25 +27,20 @@ def read_behavior_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _select_schema(df, schema.BEHAVIOR_LOG)
 
 
-def read_behavior_tsv(spark: SparkSession, shard_paths: Sequence[str]) -> DataFrame:
-    """Headerless tab-separated log shards; ``shard`` is the position of the path.
+def read_behavior_tsv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Tab-separated log files, or folders of them, in one scan however many there are.
 
-    Every shard is one scan with the fixed six-column schema; the union is a
-    single DataFrame, so later aggregates merge the shards without extra steps.
+    ``shard`` is the last number in a file's name, or in that of its folder for
+    files that Spark wrote (``part-...``).
     """
-    parts = []
-    for number, path in enumerate(shard_paths):
-        part = (spark.read.schema(schema.BEHAVIOR_TSV)
-                .option("sep", "\t").option("header", "false").option("mode", "PERMISSIVE")
-                .csv(path)
-                .withColumn("shard", F.lit(number).cast("int")))
-        parts.append(part)
-    if not parts:
-        raise ValueError("no log shard given")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = read_lines(spark, paths, schema.BEHAVIOR_TSV)
+    return rows.withColumn("shard", F.regexp_extract("_path", SHARD_NUMBER, 1).try_cast("int")).drop("_path")
+
+
+def write_behavior_tsv(log: DataFrame, path: str) -> None:
+    """Write the log as tab-separated text with a folder for each shard."""
+    lines = log.select("shard", to_lines(schema.BEHAVIOR_TSV).alias("value"))
+    lines.write.mode("overwrite").partitionBy("shard").text(path)
 
 
 def read_target_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +49,11 @@ def read_target_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_target_items_tsv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(schema.TARGET_ITEMS)
-            .option("sep", "\t").option("header", "false").csv(path))
+    return read_lines(spark, [path], schema.TARGET_ITEMS).drop("_path")
+
+
+def write_target_items_tsv(target_items: DataFrame, path: str) -> None:
+    target_items.select(to_lines(schema.TARGET_ITEMS)).write.mode("overwrite").text(path)
 
 
 def read_ensembles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from basketcast import schema
 from basketcast.config import PREDICTED_DAY
-from basketcast.operators.events import clean_events
+from basketcast.operators.events import clean_events, quarantined_rows
 from basketcast.operators.summary import merge_partial_counts
 from basketcast.plans import queries as q
-from basketcast.sources import (read_behavior_log, read_behavior_tsv, read_predictions, write_predictions)
+from basketcast.sources import (read_behavior_log, read_behavior_tsv, read_predictions, read_target_items_tsv,
+                                write_behavior_tsv, write_predictions, write_target_items_tsv)
+from basketcast.sources.ordered import read_in_order, write_in_order
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
@@ -75,18 +77,48 @@ def test_one_matrix_row_per_candidate(spark, small):
     assert m.count() == c.count() == m.select("user_id", "item_id").distinct().count()
 
 
-def test_tsv_shards_round_trip(spark, small, tmp_path):
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_tsv_keeps_every_value(spark, small, tmp_path):
+    """Made-up places that would break a plain reader, beside the log's own rows."""
+    odd = ["", " ", '"ab', 'a"b"', "a\tb", "a\nb\r\n", "\r", "\\", "\\t", "\\\\n", "\\e", "é\u2028x", None, "#", "x" * 9000]
     log = read_behavior_log(spark, small)
-    paths = []
-    for shard in range(5):
-        path = str(tmp_path / f"shard{shard}")
-        (log.where(F.col("shard") == shard).drop("shard")
-         .write.option("sep", "\t").option("header", "false").csv(path))
-        paths.append(path)
-    back = read_behavior_tsv(spark, paths)
-    a = clean_events(back, PREDICTED_DAY)
-    b = clean_events(log, PREDICTED_DAY)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    rows = spark.createDataFrame([(i, i, 1, v, 5, "2014-12-18 10", 3 + i % 9) for i, v in enumerate(odd)], log.schema)
+    log = log.unionByName(rows)
+    write_behavior_tsv(log, str(tmp_path / "log"))
+    back = read_behavior_tsv(spark, [str(tmp_path / "log")])
+    assert same_rows(back, log)
+    items = rows.select("item_id", F.col("user_geohash").alias("item_geohash"), "item_category")
+    write_target_items_tsv(items, str(tmp_path / "items"))
+    assert same_rows(read_target_items_tsv(spark, str(tmp_path / "items")), items)
+
+
+def test_shard_numbers_come_from_file_names_in_one_scan(spark, tmp_path):
+    """Made-up lines, among them some that are cut short or not numbers."""
+    for name in ("user_log_v2_0.txt", "user_log_v2_11.txt", "2014/part3.tsv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text('1\t2\t1\t"ab\t7\t2014-12-18 10\r\n1\t2\n\nx\t2\t1\t\t7\t2014-12-18 10\n')
+    back = read_behavior_tsv(spark, [str(tmp_path)])
+    clean = clean_events(back, PREDICTED_DAY)
+    assert sorted((r.shard, r.user_id, r.category_id) for r in clean.collect()) == [(0, 1, 7), (3, 1, 7), (11, 1, 7)]
+    assert back.count() == 12 and quarantined_rows(back, PREDICTED_DAY).count() == 9
+    assert _plan(back).count("FileScan") == 1
+
+
+def test_ordered_export_spreads_a_heavy_user_over_files(spark, tmp_path):
+    rows = spark.range(5000).select(F.when(F.col("id") < 4000, 7).otherwise(F.col("id")).alias("user_id"),
+                                    (F.col("id") * 37 % 5000).alias("item_id"))
+    path = str(tmp_path / "lines")
+    for rows_per_file in (600, 10 ** 6, 900):  # the last one replaces the others
+        write_in_order(rows, [F.col("user_id"), F.col("item_id").desc()], ["user_id", "item_id"], path, rows_per_file)
+        got = [tuple(r) for r in read_in_order(spark, path, rows.schema).orderBy("line").collect()]
+        want = sorted((tuple(r) for r in rows.collect()), key=lambda r: (r[0], -r[1]))
+        assert got == [(*r, i + 1) for i, r in enumerate(want)]
+    files = sorted((tmp_path / "lines").glob("part-*"))
+    assert "".join(f.read_text() for f in files) == "".join(f"{u}\t{i}\n" for u, i in want)
+    assert sum(f.read_text().startswith("7\t") for f in files) > 1
 
 
 def test_predictions_round_trip(spark, tmp_path):

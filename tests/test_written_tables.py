@@ -2,8 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from basketcast import schema
+from basketcast.config import Settings
+from basketcast.operators.events import clean_events
 from basketcast.plans import queries as q
+from basketcast.plans.shards import write_merged_tables, write_shard_summaries
 from basketcast.session import dataset_key, work_dir
+from basketcast.sources import read_behavior_log, read_table, read_target_items
 
 
 def same_rows(a, b):
@@ -56,3 +61,16 @@ def test_training_export_order_is_repeatable(spark, small):
     assert first != sorted(first)
     cols = q.training_matrix_export(spark, small).columns
     assert "user_id" not in cols and "item_id" not in cols
+
+
+def test_merged_tables_do_not_depend_on_the_shards(spark, odd, tmp_path):
+    """The same log under two shard layouts, one with a shard for each user and one with a single shard."""
+    settings, catalog = Settings(), read_target_items(spark, odd)
+    clean = clean_events(read_behavior_log(spark, odd), settings.as_of)
+    merged = []
+    for name, shard in (("users", F.pmod("user_id", F.lit(7))), ("one", F.lit(0))):
+        write_shard_summaries(clean.withColumn("shard", shard.cast("int")), str(tmp_path / name / "shards"))
+        saved = read_table(spark, str(tmp_path / name / "shards"), schema.DAILY_SUMMARY)
+        merged.append(write_merged_tables(saved, catalog, str(tmp_path / name / "merged"), settings))
+    assert same_rows(*merged)
+    assert same_rows(merged[0], q.merge_shard_tables(spark, odd))
