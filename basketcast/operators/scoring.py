@@ -4,109 +4,103 @@ A model is a base score plus one leaf per tree. At a split the row goes to
 ``missing_id`` when the feature is NULL, else to ``yes_id`` when the value,
 rounded to a 32-bit float, is below ``split``, else to ``no_id``.
 
-The trees become flat NumPy arrays that go to the tasks, and ``mapInArrow``
-walks them for a whole Arrow batch, level by level. Leaves are added tree by
-tree in a fixed order, so a row's score does not depend on the batch it is in.
-
-The models are read once on the driver: they are model parameters, whose
-size does not depend on the number of log rows or candidates.
+Trees are data like the rows they score, and never pass through the driver.
+They are taken in ranges of ``TREES`` trees a model. For each range, every
+partition of rows gets the range's trees first and then its rows, which
+``mapInArrow`` walks down the trees batch by batch. The scores so far travel
+with the rows, so leaves are added tree by tree in one order, and a score
+depends neither on the batch nor on the size of the ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-
 import sys
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+#: Trees of each model that a task holds at a time.
+TREES = 500
+NODE = ["node_id", "feature", "split", "yes_id", "no_id", "missing_id", "leaf"]
 
-@dataclass
-class Node:
-    feature: str | None
-    split: float | None
-    yes: int | None
-    no: int | None
-    missing: int | None
-    leaf: float | None
 
+@dataclass(frozen=True)
+class Models:
+    """Base scores by model, the features that trees may test, and the trees, one row each."""
 
-@dataclass
-class Model:
-    model_id: int
-    role: str
-    base_score: float
+    base: dict[int, float]
     features: list[str]
-    trees: dict[int, dict[int, Node]] = field(default_factory=dict)
+    trees: DataFrame
+    last_tree: int
 
 
-def load_models(ensembles: DataFrame, nodes: DataFrame, model_ids: Sequence[int] | None = None) -> dict[int, Model]:
-    """Read model parameters; node rows repeated in the table count once."""
-    if model_ids is not None:
-        ids = [int(m) for m in model_ids]
-        ensembles = ensembles.where(F.col("model_id").isin(ids))
-        nodes = nodes.where(F.col("model_id").isin(ids))
-    models = {}
-    for row in ensembles.collect():
-        models[int(row.model_id)] = Model(int(row.model_id), row.role, float(row.base_score),
-                                          list(row.features or []))
-    for r in nodes.dropDuplicates(["model_id", "tree_id", "node_id"]).collect():
-        model = models.get(int(r.model_id))
-        if model is None:
-            continue
-        model.trees.setdefault(int(r.tree_id), {})[int(r.node_id)] = Node(
-            r.feature, r.split, r.yes_id, r.no_id, r.missing_id, r.leaf)
+def load_models(ensembles: DataFrame, nodes: DataFrame, model_ids: Sequence[int] | None = None) -> Models:
+    """Models ready for scoring; node rows repeated in the table count once.
+
+    Missing models and malformed trees raise ``ValueError``.
+    """
     if model_ids is not None:
-        absent = [m for m in model_ids if int(m) not in models]
-        if absent:
-            raise ValueError(f"models {absent} are not in the ensemble tables")
-    problems = [p for m in models.values() for p in model_problems(m)]
+        ensembles = ensembles.where(F.col("model_id").isin([int(m) for m in model_ids]))
+    rows = ensembles.collect()  # one row a model
+    base = {int(r.model_id): float(r.base_score) for r in rows}
+    absent = [m for m in model_ids or [] if int(m) not in base]
+    if absent:
+        raise ValueError(f"models {absent} are not in the ensemble tables")
+    features = list(dict.fromkeys(f for r in rows for f in r.features or []))
+    trees = (nodes.where(F.col("model_id").isin(list(base))).dropDuplicates(["model_id", "tree_id", "node_id"])
+             .groupBy("model_id", "tree_id").agg(F.collect_list(F.struct(*NODE)).alias("nodes")))
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            found = [f"model {r['model_id']} tree {r['tree_id']}{problem}" for r in batch.to_pylist()
+                     for problem in tree_problems(r["nodes"], features)]
+            yield pa.record_batch([pa.array(found, pa.string())], ["problem"])
+
+    last, problems, first = trees.agg(F.max("tree_id")).join(
+        trees.mapInArrow(check, "problem string").agg(F.count("problem"), F.min("problem"))).first()
     if problems:
-        raise ValueError(f"malformed trees ({len(problems)} problems), first: {problems[:5]}")
-    return models
-
-
-def model_problems(model: Model) -> list[str]:
-    """Why a model cannot be scored: broken splits, leaves without values, cycles."""
-    out = []
-    if not model.trees:
-        return out
-    for tree_id, tree in model.trees.items():
-        where = f"model {model.model_id} tree {tree_id}"
-        if 0 not in tree:
-            out.append(f"{where}: no root node")
+        raise ValueError(f"malformed trees ({problems} problems), for example {first}")
+    return Models(base, features, trees, -1 if last is None else int(last))
+
+
+def tree_problems(nodes: Sequence[dict], features: Sequence[str]) -> list[str]:
+    """Why a tree cannot be scored: broken splits, leaves without values, cycles."""
+    tree, out = {n["node_id"]: n for n in nodes}, []
+    if 0 not in tree:
+        return [": no root node"]
+    for number, node in tree.items():
+        if node["feature"] is None:
+            if node["leaf"] is None:
+                out.append(f" node {number}: neither a split nor a leaf value")
             continue
-        for nid, node in tree.items():
-            if node.feature is None:
-                if node.leaf is None:
-                    out.append(f"{where} node {nid}: neither a split nor a leaf value")
-            else:
-                if node.split is None:
-                    out.append(f"{where} node {nid}: split without a threshold")
-                for kind, child in (("yes", node.yes), ("no", node.no), ("missing", node.missing)):
-                    if child is None or child not in tree:
-                        out.append(f"{where} node {nid}: {kind} child {child} does not exist")
-        if not out:
-            seen: set[int] = set()
-            stack = [(0, 0)]
-            while stack:
-                nid, depth = stack.pop()
-                if depth > len(tree):
-                    out.append(f"{where}: the nodes form a cycle")
-                    break
-                node = tree[nid]
-                seen.add(nid)
-                if node.feature is not None:
-                    stack.extend((c, depth + 1) for c in {node.yes, node.no, node.missing})
+        if node["feature"] not in features:
+            out.append(f" node {number}: {node['feature']} is no input of the model")
+        if node["split"] is None:
+            out.append(f" node {number}: split without a threshold")
+        out += [f" node {number}: {kind} {node[kind]} does not exist" for kind in ("yes_id", "no_id", "missing_id")
+                if node[kind] not in tree]
+    if not out and _depth(tree) is None:
+        out.append(": the nodes form a cycle")
     return out
 
 
+def _depth(tree: dict[int, dict]) -> int | None:
+    """Splits on the longest way from the root to a leaf; None when the nodes form a cycle."""
+    level, depth = {0}, 0
+    while level := {tree[n][k] for n in level if tree[n]["feature"] is not None for k in ("yes_id", "no_id", "missing_id")}:
+        depth += 1
+        if depth > len(tree):
+            return None
+    return depth
+
+
 def feature_list(ensembles: DataFrame) -> list[str]:
     """The ordered model input names; every model must use the same list."""
     lists = {tuple(r.features) for r in ensembles.select("features").distinct().collect()}
@@ -116,95 +110,59 @@ def feature_list(ensembles: DataFrame) -> list[str]:
 
 
 @dataclass
-class FlatForest:
-    """All trees of several models as flat arrays, one slot per node."""
+class Forest:
+    """Trees of several models as flat arrays, one slot per node; a leaf leads to itself."""
 
-    model_ids: list[int]
-    base: np.ndarray           # per model
     roots: np.ndarray          # per tree: slot of node 0
-    tree_model: np.ndarray     # per tree: model position
-    feature: np.ndarray        # per slot: column index, -1 at a leaf
+    owners: np.ndarray         # per tree: place of its model
+    feature: np.ndarray        # per slot: column number, -1 at a leaf
     split: np.ndarray
     yes: np.ndarray
     no: np.ndarray
     missing: np.ndarray
     leaf: np.ndarray
     depth: int
-    columns: list[str]
-
-
-def flatten(models: dict[int, Model], model_ids: Sequence[int]) -> FlatForest:
-    columns: list[str] = []
-    col_index: dict[str, int] = {}
-    feature, split, yes, no, missing, leaf = [], [], [], [], [], []
-    roots, tree_model, base = [], [], []
-    depth = 1
-    for pos, mid in enumerate(model_ids):
-        model = models[mid]
-        base.append(model.base_score)
-        for tree_id in sorted(model.trees):
-            tree = model.trees[tree_id]
-            slot = {nid: len(feature) + i for i, nid in enumerate(sorted(tree))}
-            roots.append(slot[0])
-            tree_model.append(pos)
-            for nid in sorted(tree):
-                node = tree[nid]
-                if node.feature is None:
-                    feature.append(-1)
-                    split.append(0.0)
-                    yes.append(slot[nid]); no.append(slot[nid]); missing.append(slot[nid])
-                    leaf.append(float(node.leaf))
-                else:
-                    if node.feature not in col_index:
-                        col_index[node.feature] = len(columns)
-                        columns.append(node.feature)
-                    feature.append(col_index[node.feature])
-                    split.append(float(node.split))
-                    yes.append(slot[node.yes]); no.append(slot[node.no]); missing.append(slot[node.missing])
-                    leaf.append(0.0)
-            depth = max(depth, _depth(tree, 0))
-    return FlatForest(list(model_ids), np.array(base, dtype=np.float64), np.array(roots, dtype=np.int64),
-                      np.array(tree_model, dtype=np.int64), np.array(feature, dtype=np.int64),
-                      np.array(split, dtype=np.float64), np.array(yes, dtype=np.int64),
-                      np.array(no, dtype=np.int64), np.array(missing, dtype=np.int64),
-                      np.array(leaf, dtype=np.float64), depth, columns)
-
-
-def _depth(tree: dict[int, Node], node_id: int) -> int:
-    node = tree[node_id]
-    if node.feature is None:
-        return 0
-    kids = {node.yes, node.no, node.missing}
-    return 1 + max(_depth(tree, k) for k in kids)
-
-
-def score_arrays(forest: FlatForest, values: np.ndarray, absent: np.ndarray) -> np.ndarray:
-    """Scores (rows x models) for a float64 matrix; ``absent`` marks the missing values.
+
+
+def flatten(trees: dict[tuple[int, int], Sequence[dict]], features: Sequence[str]) -> Forest:
+    """Put trees, named by (place of the model, tree number), one after another in that order."""
+    place = {f: i for i, f in enumerate(features)}
+    columns: list[list] = [[] for _ in range(6)]
+    roots, depth = [], 0
+    for key in sorted(trees):
+        tree, start = {n["node_id"]: n for n in trees[key]}, len(columns[0])
+        slots = {number: start + i for i, number in enumerate(sorted(tree))}
+        roots.append(slots[0])
+        depth = max(depth, _depth(tree))
+        for number, slot in slots.items():
+            node = tree[number]
+            ways = ([slot] * 3 + [node["leaf"]] if node["feature"] is None
+                    else [slots[node[k]] for k in ("yes_id", "no_id", "missing_id")] + [0.0])
+            for column, value in zip(columns, [place.get(node["feature"], -1), node["split"] or 0.0, *ways]):
+                column.append(value)
+    feature, split, yes, no, missing, leaf = columns
+    whole = lambda values: np.array(values, np.int64)
+    return Forest(whole(roots), whole([owner for owner, _ in sorted(trees)]), whole(feature), np.array(split, float),
+                  whole(yes), whole(no), whole(missing), np.array(leaf, float), depth)
+
+
+def add_leaves(forest: Forest, values: np.ndarray, absent: np.ndarray, scores: np.ndarray) -> None:
+    """Add each row's leaves to its scores (rows x models); ``absent`` marks the missing values.
 
     NaN is a value that is below no split.
     """
-    n = values.shape[0]
-    scores = np.tile(forest.base, (n, 1))
-    if n == 0 or len(forest.roots) == 0:
-        return scores
-    rounded = values.astype(np.float32).astype(np.float64)
-    trees_per_chunk = max(1, 2_000_000 // max(n, 1))
-    rows = np.arange(n)[:, None]
-    for start in range(0, len(forest.roots), trees_per_chunk):
-        roots = forest.roots[start:start + trees_per_chunk]
-        slot = np.broadcast_to(roots, (n, len(roots))).copy()
+    n = len(values)
+    rounded, rows = values.astype(np.float32).astype(np.float64), np.arange(n)[:, None]
+    step = max(1, 2_000_000 // max(n, 1))
+    for start in range(0, len(forest.roots), step):
+        slot = np.tile(forest.roots[start:start + step], (n, 1))
         for _ in range(forest.depth):
-            f = forest.feature[slot]
-            is_split = f >= 0
-            x = rounded[rows, np.where(is_split, f, 0)]
-            nxt = np.where(absent[rows, np.where(is_split, f, 0)], forest.missing[slot],
-                           np.where(x < forest.split[slot], forest.yes[slot], forest.no[slot]))
-            slot = np.where(is_split, nxt, slot)
-        leaves = forest.leaf[slot]
-        owners = forest.tree_model[start:start + trees_per_chunk]
-        for tree, pos in enumerate(owners):
-            scores[:, pos] += leaves[:, tree]
-    return scores
+            tested = forest.feature[slot]
+            column = np.maximum(tested, 0)
+            below = np.where(rounded[rows, column] < forest.split[slot], forest.yes[slot], forest.no[slot])
+            slot = np.where(tested < 0, slot, np.where(absent[rows, column], forest.missing[slot], below))
+        for tree, owner in enumerate(forest.owners[start:start + step]):
+            scores[:, owner] += forest.leaf[slot[:, tree]]
 
 
 def _batch_inputs(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -217,64 +175,65 @@ def _batch_inputs(batch: pa.RecordBatch, columns: Sequence[str]) -> tuple[np.nda
     return values, absent
 
 
-def _key_fields(matrix: DataFrame, keys: Sequence[str]) -> list[StructField]:
-    return [matrix.schema[k] for k in keys]
-
-
-def score_columns(matrix: DataFrame, keys: Sequence[str], models: dict[int, Model], model_ids: Sequence[int],
-                  names: Sequence[str] | None = None) -> DataFrame:
-    """``keys`` and one score column per model (``score_<id>`` by default).
-
-    Only the keys and the features that the trees test go to the tasks.
-    """
-    # Ship this module's code with the task, so executors need no installed package.
+def _with_scores(rows: DataFrame, keys: Sequence[str], models: Models, model_ids: Sequence[int], name: str) -> DataFrame:
+    """``rows`` with the array ``name`` of the models' scores, in the order of ``model_ids``."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    model_ids, keys = [int(m) for m in model_ids], list(keys)
-    names = list(names) if names is not None else [f"score_{m}" for m in model_ids]
-    forest = flatten(models, model_ids)
+    places = {int(m): i for i, m in enumerate(model_ids)}
+    slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features, columns = models.features, rows.columns
+    out = StructType([*rows.schema.fields, StructField(name, ArrayType(DoubleType()))])
 
-    def score_batches(batches):
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        trees, forest = {}, None
         for batch in batches:
-            scores = score_arrays(forest, *_batch_inputs(batch, forest.columns))
-            yield pa.RecordBatch.from_arrays([batch.column(k) for k in keys] + [pa.array(c) for c in scores.T],
-                                             names=keys + names)
-
-    needed = matrix.select(*dict.fromkeys([*keys, *forest.columns]))
-    return needed.mapInArrow(score_batches, StructType(
-        _key_fields(matrix, keys) + [StructField(n, DoubleType()) for n in names]))
+            ahead = batch.num_rows - batch.column("_row").true_count  # trees come before rows
+            for tree in batch.column("_tree").slice(0, ahead).to_pylist():
+                trees[places[tree["model_id"]], tree["tree_id"]] = tree["nodes"]
+            part = batch.slice(ahead)
+            if not part.num_rows:
+                continue
+            forest = forest or flatten(trees, features)
+            scores = part.column(name).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1).copy()
+            add_leaves(forest, *_batch_inputs(part, features), scores)
+            ends = pa.array(np.arange(len(scores) + 1) * len(places), pa.int32())
+            yield pa.record_batch([*[part.column(c) for c in columns],
+                                   pa.ListArray.from_arrays(ends, pa.array(scores.reshape(-1)))], [*columns, name])
+
+    scored = rows.withColumn(name, F.array(*[F.lit(models.base[m]) for m in places]))
+    for first in range(0, models.last_tree + 1, TREES):
+        trees = models.trees.where(F.col("model_id").isin(list(places)) & F.col("tree_id").between(first, first + TREES - 1))
+        trees = trees.select(F.explode(F.expr(f"sequence(0L, {slots - 1}L)")).alias("_slot"),
+                             F.lit(False).alias("_row"), F.struct("model_id", "tree_id", "nodes").alias("_tree"))
+        dealt = scored.select("*", F.pmod(F.xxhash64(*keys), F.lit(slots)).alias("_slot"), F.lit(True).alias("_row"))
+        scored = (trees.unionByName(dealt, allowMissingColumns=True).repartition("_slot").sortWithinPartitions("_row")
+                  .mapInArrow(score, out))
+    return scored
+
+
+def score_columns(matrix: DataFrame, keys: Sequence[str], models: Models, model_ids: Sequence[int],
+                  names: Sequence[str] | None = None) -> DataFrame:
+    """``keys`` and one score column per model (``score_<id>`` by default)."""
+    names = list(names) if names is not None else [f"score_{int(m)}" for m in model_ids]
+    scored = _with_scores(matrix.select(*keys, *models.features), keys, models, model_ids, "_scores")
+    return scored.select(*keys, *[F.col("_scores")[i].alias(n) for i, n in enumerate(names)])
 
 
-def screened_means(matrix: DataFrame, keys: Sequence[str], models: dict[int, Model], screen: Sequence[int],
+def screened_means(matrix: DataFrame, keys: Sequence[str], models: Models, screen: Sequence[int],
                    floor: float, cascade: Sequence[int]) -> DataFrame:
     """``keys, screen_score, score`` of the rows whose mean over the ``screen`` models exceeds ``floor``.
 
-    One pass: the cascade models run on the rows that pass the screen only.
+    The other cascade models run on the rows that pass the screen only.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keys, rest = list(keys), [m for m in cascade if m not in screen]
-    first, second = flatten(models, list(screen)), flatten(models, rest)
-    place = {m: i for i, m in enumerate([*screen, *rest])}
+    rest = [m for m in cascade if m not in screen]
+    place = {m: F.col("_screen")[i] for i, m in enumerate(screen)} | {m: F.col("_rest")[i] for i, m in enumerate(rest)}
 
-    def mean(scores: np.ndarray, ids: Sequence[int]) -> np.ndarray:
-        total = np.zeros(len(scores))
-        for m in ids:
-            total += scores[:, place[m]]
-        return total / len(ids)
+    def mean(ids: Sequence[int]) -> Column:
+        return F.aggregate(F.array(*[place[m] for m in ids]), F.lit(0.0), lambda total, s: total + s) / float(len(ids))
 
-    def score_batches(batches):
-        for batch in batches:
-            screened = score_arrays(first, *_batch_inputs(batch, first.columns))
-            screen_score = mean(screened, screen)
-            passed = screen_score > floor
-            kept = batch.filter(pa.array(passed))
-            scores = np.hstack([screened[passed], score_arrays(second, *_batch_inputs(kept, second.columns))])
-            yield pa.RecordBatch.from_arrays(
-                [kept.column(k) for k in keys] + [pa.array(screen_score[passed]), pa.array(mean(scores, cascade))],
-                names=[*keys, "screen_score", "score"])
-
-    needed = matrix.select(*dict.fromkeys([*keys, *first.columns, *second.columns]))
-    return needed.mapInArrow(score_batches, StructType(
-        _key_fields(matrix, keys) + [StructField("screen_score", DoubleType()), StructField("score", DoubleType())]))
+    screened = (_with_scores(matrix.select(*keys, *models.features), keys, models, screen, "_screen")
+                .withColumn("screen_score", mean(screen)).where(F.col("screen_score") > floor))
+    scored = _with_scores(screened, keys, models, rest, "_rest") if rest else screened
+    return scored.select(*keys, "screen_score", mean(cascade).alias("score"))
 
 
 def mean_of(columns: Sequence[str]) -> Column:

@@ -371,7 +371,7 @@ def model_input_matrix(spark, tables_dir):
 def score_model(spark, tables_dir):
     matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
     models = load_models(ensembles, nodes)
-    ids = sorted(models)
+    ids = sorted(models.base)
     return long_scores(score_columns(matrix, ["user_id", "item_id"], models, ids), ["user_id", "item_id"], ids)
 
 

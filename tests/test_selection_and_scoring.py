@@ -4,12 +4,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from basketcast.functions.timefmt import parse_log_hour
-from basketcast.operators.scoring import Model, Node, load_models, score_columns, screened_means
+from basketcast.operators import scoring
+from basketcast.operators.scoring import load_models, score_columns, screened_means
 from basketcast.operators.selection import above_threshold, require_rows, threshold_search
 from basketcast.plans import queries as q
+from basketcast.schema import ENSEMBLE_NODES, ENSEMBLES
 from basketcast.sources import read_ensemble_nodes, read_ensembles
 
 
@@ -57,12 +60,12 @@ def test_selection_is_strict_and_fails_when_empty(spark):
         require_rows(above_threshold(none, threshold_search(none, 3, 500, 2500, 500)))
 
 
-def hand_model():
-    # One tree per model; the first split sends missing values to "yes", the second to "no".
-    t0 = {0: Node("a", 1.5, 1, 2, 1, None), 1: Node(None, None, None, None, None, 0.25),
-          2: Node("b", 0.1, 3, 4, 4, None), 3: Node(None, None, None, None, None, 1.5),
-          4: Node(None, None, None, None, None, -0.5)}
-    return {7: Model(7, "cascade", 0.5, ["a", "b"], {0: t0})}
+def hand_model(spark):
+    # The first split sends missing values to "yes", the second to "no".
+    nodes = [(0, "a", 1.5, 1, 2, 1, None), (1, None, None, None, None, None, 0.25), (2, "b", 0.1, 3, 4, 4, None),
+             (3, None, None, None, None, None, 1.5), (4, None, None, None, None, None, -0.5)]
+    return load_models(spark.createDataFrame([(7, "cascade", 0.5, ["a", "b"])], ENSEMBLES),
+                       spark.createDataFrame([(7, 0, *n) for n in nodes], ENSEMBLE_NODES))
 
 
 def test_hand_model(spark):
@@ -71,48 +74,50 @@ def test_hand_model(spark):
     df = spark.createDataFrame(rows, "id long, a double, b double")
     # NaN is a value, not a missing one: it is below no split.
     expected = {1: 0.75, 2: 0.75, 3: 2.0, 4: 0.0, 5: 0.0, 6: 0.0}
-    assert {r.id: r.s for r in score_columns(df, ["id"], hand_model(), [7], ["s"]).collect()} == expected
-    kept = screened_means(df, ["id"], hand_model(), [7], 0.5, [7]).collect()
+    assert {r.id: r.s for r in score_columns(df, ["id"], hand_model(spark), [7], ["s"]).collect()} == expected
+    kept = screened_means(df, ["id"], hand_model(spark), [7], 0.5, [7]).collect()
     assert {r.id: (r.screen_score, r.score) for r in kept} == {i: (s, s) for i, s in expected.items() if s > 0.5}
 
 
 def test_float_rounding_of_inputs(spark):
     # 0.1 as a 32-bit float is slightly above 0.1, so it is not below a split of 0.1.
     df = spark.createDataFrame([(1, 2.0, 0.1)], "id long, a double, b double")
-    assert score_columns(df, ["id"], hand_model(), [7], ["s"]).collect()[0].s == 0.0
+    assert score_columns(df, ["id"], hand_model(spark), [7], ["s"]).collect()[0].s == 0.0
 
 
 def walk(tree, row):
     node = tree[0]
     while node.feature is not None:
         x = row[node.feature]
-        node = tree[node.missing if x is None else node.yes if float(np.float32(x)) < node.split else node.no]
+        node = tree[node.missing_id if x is None else node.yes_id if float(np.float32(x)) < node.split else node.no_id]
     return node.leaf
 
 
-def test_scores_do_not_depend_on_batches(spark, small):
+def test_scores_depend_neither_on_batches_nor_on_tree_ranges(spark, small, monkeypatch):
     """Leaves that are no binary fractions show any change in the order of addition."""
-    models = load_models(read_ensembles(spark, small), read_ensemble_nodes(spark, small))
     rng = random.Random(3)
-    for model in models.values():
-        for tree in model.trees.values():
-            for node in tree.values():
-                node.leaf = None if node.leaf is None else node.leaf + rng.random()
-    names = sorted({n.feature for m in models.values() for t in m.trees.values() for n in t.values() if n.feature})
+    nodes = [Row(**r.asDict() | {"leaf": None if r.leaf is None else r.leaf + rng.random()})
+             for r in read_ensemble_nodes(spark, small).dropDuplicates(["model_id", "tree_id", "node_id"]).collect()]
+    ensembles, trees = read_ensembles(spark, small), {}
+    for n in nodes:
+        trees.setdefault(n.model_id, {}).setdefault(n.tree_id, {})[n.node_id] = n
+    models = load_models(ensembles, spark.createDataFrame(nodes, ENSEMBLE_NODES))
+    names = models.features
     draw = lambda: rng.choice([None, float("nan"), rng.uniform(-1, 200), rng.uniform(-1, 200)])
     rows = [(i, *(draw() for _ in names)) for i in range(100)]
-    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{n} double" for n in names)).coalesce(1)
+    df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{n} double" for n in names))
     expected = {}
     for row in rows:
         values = dict(zip(["id", *names], row))
-        for m, model in models.items():
-            total = model.base_score
-            for t in sorted(model.trees):
-                total += walk(model.trees[t], values)
+        for m, base in models.base.items():
+            total = base
+            for t in sorted(trees[m]):
+                total += walk(trees[m][t], values)
             expected[row[0], m] = total
-    ids = sorted(models)
-    for size in (1, 7, 10_000):
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    ids = sorted(models.base)
+    for batch, tree_range in ((7, 500), (10_000, 1)):
+        monkeypatch.setattr(scoring, "TREES", tree_range)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
         try:
             got = {(r["id"], m): r[f"score_{m}"] for r in score_columns(df, ["id"], models, ids).collect() for m in ids}
         finally:
