@@ -71,15 +71,18 @@ class FeatureSet:
 
     ``rows`` are summary rows (or clean events, mapped to count-1 rows);
     ``events`` are optional clean events, needed only for the strict funnel.
+    ``stored`` says that ``rows`` are a written summary, which is cheap to read
+    twice.
     """
 
     def __init__(self, rows: DataFrame, target_items: DataFrame, settings: Settings | None = None,
-                 events: DataFrame | None = None):
+                 events: DataFrame | None = None, stored: bool = False):
         if "cnt" not in rows.columns:
             events = rows if events is None else events
             rows = as_summary_rows(rows)
         self.rows = rows
         self.events = events
+        self.stored = stored
         self.target_items = target_items
         self.settings = settings or Settings()
         self.age_days = max(self.settings.decay_days, max(self.settings.horizons), self.settings.rank_days)
@@ -110,17 +113,28 @@ class FeatureSet:
     def category_agg(self) -> DataFrame:
         return grain_aggregate(self.category_rows, self._spec(CATEGORY), self.settings.as_of)
 
+    def _of_active(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The history of keys with a row in the candidate window, where finding them first pays.
+
+        A stored summary has one row for each day already, so combining before the
+        shuffle saves little, and leaving out inactive keys saves more.
+        """
+        if not self.stored:
+            return rows
+        recent = trailing_window(rows, self.settings.as_of, self.settings.candidate_days)
+        return rows.join(recent.select(*keys).distinct(), list(keys), "left_semi")
+
     @cached_property
     def user_item_agg(self) -> DataFrame:
-        """Candidate pairs with their user-item sums (one aggregate, one shuffle)."""
+        """Candidate pairs with their user-item sums."""
         spec = self._spec(USER_ITEM, recency=True, funnel=True, candidate_days=self.settings.candidate_days)
-        agg = grain_aggregate(self.item_rows, spec, self.settings.as_of)
+        agg = grain_aggregate(self._of_active(self.item_rows, USER_ITEM), spec, self.settings.as_of)
         return agg.where(F.col("_active")).withColumnRenamed("_window_category", "category_id")
 
     @cached_property
     def user_category_agg(self) -> DataFrame:
         spec = self._spec(USER_CATEGORY, recency=True, funnel=True, candidate_days=self.settings.candidate_days)
-        agg = grain_aggregate(self.category_rows, spec, self.settings.as_of)
+        agg = grain_aggregate(self._of_active(self.category_rows, USER_CATEGORY), spec, self.settings.as_of)
         return agg.where(F.col("_active"))
 
     @cached_property

@@ -50,7 +50,7 @@ def _summary(spark: SparkSession, tables_dir: str, folder: str, last_day: dt.dat
 
 
 def _day_features(summary: DataFrame, catalog: DataFrame, settings: Settings) -> FeatureSet:
-    return FeatureSet(summary.where(F.col("day") < F.lit(settings.as_of)), catalog, settings)
+    return FeatureSet(summary.where(F.col("day") < F.lit(settings.as_of)), catalog, settings, stored=True)
 
 
 def _with_selected(scores: DataFrame, settings: Settings, score: str = "score", name: str = "selected") -> DataFrame:

@@ -90,7 +90,7 @@ class PredictionRun:
 
     # -- step 3: feature tables -------------------------------------------
     def feature_set(self) -> FeatureSet:
-        return FeatureSet(self.summary(), self.catalog(), self.settings, events=self.clean())
+        return FeatureSet(self.summary(), self.catalog(), self.settings, events=self.clean(), stored=True)
 
     def build_features(self) -> None:
         """Write the grain aggregates; every feature table is a projection of one."""

@@ -5,9 +5,9 @@
 of the session's checkpoint root named after the input folder, so a rerun on
 the same input replaces its own output.
 
-Stand-alone queries aggregate clean events directly (count-1 summary rows):
-each grain is one scan and one shuffle of map-side combined partials. The
-full pipeline writes the daily summary once and reads it instead.
+Queries of one grain aggregate clean events directly (count-1 summary rows) in
+one scan. Those that join several grains write the daily summary first and
+read that, so the log is scanned once.
 """
 
 from __future__ import annotations
@@ -54,6 +54,17 @@ def _features(spark: SparkSession, tables_dir: str, settings: Settings | None =
     return FeatureSet(as_summary_rows(events), _catalog(spark, tables_dir), settings, events=events)
 
 
+def _summed_features(spark: SparkSession, tables_dir: str, name: str, settings: Settings | None = None) -> FeatureSet:
+    """Features that read one written summary: the log is parsed once, however many grains are joined.
+
+    ``name`` is the query's own folder, so that no other query replaces the summary.
+    """
+    settings, path = settings or Settings(), _out(spark, tables_dir, name, "summary")
+    write_table(daily_summary(_clean(spark, tables_dir, settings.as_of)), path)
+    return FeatureSet(read_table(spark, path, schema.DAILY_SUMMARY), _catalog(spark, tables_dir), settings,
+                      stored=True)
+
+
 def _out(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     return work_dir(spark, dataset_key(tables_dir), *parts)
 
@@ -327,29 +338,29 @@ def user_recency(spark, tables_dir):
 
 
 def any_behavior_recency(spark, tables_dir):
-    return _features(spark, tables_dir).matrix(["ui_hours_since_any", "uc_hours_since_any"])
+    return _summed_features(spark, tables_dir, "any_behavior_recency").matrix(["ui_hours_since_any", "uc_hours_since_any"])
 
 
 def cross_grain_shares(spark, tables_dir):
     names = [f"ui_over_{g}_d10_{m}" for g in ("u", "uc") for m in ("view", "fav", "cart", "buy", "total")]
-    return _features(spark, tables_dir).matrix(names)
+    return _summed_features(spark, tables_dir, "cross_grain_shares").matrix(names)
 
 
 def relative_recency(spark, tables_dir):
     names = [f"{g}_minus_u_hours_since_{b}" for g in ("ui", "uc") for b in ("view", "fav", "cart", "buy", "any")]
-    return _features(spark, tables_dir).matrix(names)
+    return _summed_features(spark, tables_dir, "relative_recency").matrix(names)
 
 
 def feature_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the 21 feature tables, each keyed by its grain; return a per-table row count."""
     from basketcast.plans.tables import write_feature_tables
 
-    return write_feature_tables(_features(spark, tables_dir), _out(spark, tables_dir, "feature_tables"))
+    return write_feature_tables(_summed_features(spark, tables_dir, "feature_tables"), _out(spark, tables_dir, "feature_tables"))
 
 
 def feature_matrix_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All features of the model inputs and the ranks, one row per candidate pair."""
-    fs = _features(spark, tables_dir)
+    fs = _summed_features(spark, tables_dir, "feature_matrix")
     from basketcast.plans.tables import all_feature_names
 
     return fs.matrix(all_feature_names(fs))
@@ -357,34 +368,34 @@ def feature_matrix_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- models ---------------------------------------------------------------------------
 
-def _model_inputs(spark, tables_dir, settings: Settings | None = None):
+def _model_inputs(spark, tables_dir, name: str, settings: Settings | None = None):
     ensembles = read_ensembles(spark, tables_dir)
     names = feature_list(ensembles)
-    fs = _features(spark, tables_dir, settings)
+    fs = _summed_features(spark, tables_dir, name, settings)
     return fs.matrix(names), ensembles, read_ensemble_nodes(spark, tables_dir), names
 
 
 def model_input_matrix(spark, tables_dir):
-    return _model_inputs(spark, tables_dir)[0]
+    return _model_inputs(spark, tables_dir, "model_inputs")[0]
 
 
 def score_model(spark, tables_dir):
-    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
+    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir, "score_model")
     models = load_models(ensembles, nodes)
     ids = sorted(models.base)
     return long_scores(score_columns(matrix, ["user_id", "item_id"], models, ids), ["user_id", "item_id"], ids)
 
 
-def _screened(spark, tables_dir, settings: Settings | None = None):
+def _screened(spark, tables_dir, name: str, settings: Settings | None = None):
     settings = settings or Settings()
-    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir, settings)
+    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir, name, settings)
     models = load_models(ensembles, nodes, sorted(set(settings.screen_models) | set(settings.cascade_models)))
     return write_cascade_scores(matrix, models, settings)
 
 
 def prescreen(spark, tables_dir):
     s = Settings()
-    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
+    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir, "prescreen")
     screen = [int(m) for m in s.screen_models]
     scored = score_columns(matrix, ["user_id", "item_id"], load_models(ensembles, nodes, screen), screen)
     return (scored.select("user_id", "item_id", mean_of([f"score_{m}" for m in screen]).alias("screen_score"))
@@ -392,10 +403,10 @@ def prescreen(spark, tables_dir):
 
 
 def ensemble_mean(spark, tables_dir):
-    return _screened(spark, tables_dir).select("user_id", "item_id", "score")
+    return _screened(spark, tables_dir, "ensemble_mean").select("user_id", "item_id", "score")
 
 
-def _stored_scores(spark, tables_dir):
+def _stored_scores(spark, tables_dir, name: str):
     """Screened mean scores with their lineage cut (a reliable checkpoint).
 
     The search and the selection both read the scores; materialising them
@@ -404,26 +415,26 @@ def _stored_scores(spark, tables_dir):
     from basketcast.session import checkpoint_root
 
     checkpoint_root(spark)
-    return _screened(spark, tables_dir).checkpoint(eager=True)
+    return _screened(spark, tables_dir, name).checkpoint(eager=True)
 
 
 def threshold_search(spark, tables_dir):
     s = Settings()
     lo, hi, scale = s.grid
-    return search(_stored_scores(spark, tables_dir), s.target_count, lo, hi, scale)
+    return search(_stored_scores(spark, tables_dir, "threshold_search"), s.target_count, lo, hi, scale)
 
 
 def select_by_target_count(spark, tables_dir):
     s = Settings()
     lo, hi, scale = s.grid
-    scores = _stored_scores(spark, tables_dir)
+    scores = _stored_scores(spark, tables_dir, "select_by_target_count")
     chosen = above_threshold(scores, search(scores, s.target_count, lo, hi, scale))
     return require_rows(chosen.select("user_id", "item_id", "score"))
 
 
 def score_preview(spark, tables_dir):
     s = Settings()
-    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir)
+    matrix, ensembles, nodes, _ = _model_inputs(spark, tables_dir, "score_preview")
     screen = [int(m) for m in s.screen_models]
     models = load_models(ensembles, nodes, screen)
     first = matrix.orderBy("user_id", "item_id").limit(5)
@@ -509,6 +520,6 @@ def training_matrix_export(spark, tables_dir):
 
     settings = Settings().with_as_of(TRAINING_DAY)
     ensembles = read_ensembles(spark, tables_dir)
-    fs = _features(spark, tables_dir, settings)
+    fs = _summed_features(spark, tables_dir, "training_inputs", settings)
     path = _out(spark, tables_dir, "training_matrix")
     return export_training_matrix(fs, feature_list(ensembles), path)

@@ -58,7 +58,7 @@ def store_grains(fs: FeatureSet, out_dir: str) -> FeatureSet:
     aggregated once per grain however many tables are written.
     """
     spark = fs.rows.sparkSession
-    stored = FeatureSet(fs.rows, fs.target_items, fs.settings, events=fs.events)
+    stored = FeatureSet(fs.rows, fs.target_items, fs.settings, events=fs.events, stored=fs.stored)
     for name, attr in GRAIN_ATTRIBUTES.items():
         grain = getattr(fs, attr)
         write_table(grain, f"{out_dir}/{name}")

@@ -144,6 +144,11 @@ def test_feature_plans_stay_in_the_jvm(spark, small):
     assert "PythonUDF" not in plan
 
 
+def test_matrix_reads_the_log_only_to_summarise_it(spark, small):
+    plan = _plan(q.model_input_matrix(spark, small))
+    assert "model_inputs/summary" in plan and "behavior_log" not in plan
+
+
 def test_scans_are_pruned(spark, small):
     df = q.user_daily_counts(spark, small)
     text = df._jdf.queryExecution().executedPlan().toString()
