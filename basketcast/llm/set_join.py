@@ -282,8 +282,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Documents with equal sets are one node, named by the smallest id.
     nodes = stored(sets.filter("n > 0").groupBy("content").agg(F.min("id").alias("id")))
     single = sets.join(nodes.select("id"), "id", "left_semi")
-    listed = single.select("id", F.explode("entries").alias("entry"))
-    shared = (listed.groupBy("entry").agg(F.count("*").alias("members")).filter("members > 1")
+    listed = single.select("id", "n", F.explode("entries").alias("entry"))
+    # Two sets of too different sizes cannot be alike.
+    shared = (listed.groupBy("entry").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+              .filter(f"members > 2 OR members = 2 AND 100 * least >= {similarity} * most")
               .select("entry", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
     entries = stored(listed.join(shared, "entry").select("entry", "id", "tiles", tile.alias("tile")))
