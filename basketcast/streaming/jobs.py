@@ -3,12 +3,12 @@
 The log arrives as Parquet files in a folder. Each micro-batch is validated
 like the batch ingest: invalid rows and rows past the cut-off go to a
 quarantine folder of that batch, and clean rows are reduced to a partial
-daily summary (or partial candidate pairs) and merged into the stored table
-with :class:`KeyedTable`. Progress is checkpointed by Spark; a batch that is
+daily summary (or partial candidate pairs) and appended to the stored table,
+a :class:`KeyedTable`. Progress is checkpointed by Spark; a batch that is
 replayed after a restart is recognised by its id and skipped, so rows are
 neither lost nor counted twice, whatever the batch boundaries. Late rows
 need no special handling: a row of an old day simply lands in that day's
-partition when its batch is merged.
+partition. Between runs, ``summary_table(...).compact()`` keeps reads cheap.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def summary_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt
 
     Quarantined rows are written to ``out_dir/quarantine/batch_id=<id>``.
     There is no streaming state to expire: a row of any earlier day, however
-    late, is merged into that day's partition, so the result does not depend
+    late, is added to that day's partition, so the result does not depend
     on when rows arrive.
     """
     out_dir = out_dir.rstrip("/")

@@ -1,18 +1,21 @@
-"""A Parquet table updated in place by merging batches, exactly once per batch.
+"""A Parquet table that takes batches by appending and merges them when read.
 
-An upsert of batch ``b``:
+``upsert`` writes the rows of its batch and nothing else, so its cost grows
+with the batch, whatever the size of the table. ``read`` adds up the rows of
+one key. ``compact`` merges what was appended since the last compaction into
+the partitions it touches; run it now and then, between batches, to keep reads
+cheap. One process at a time may change a table; any number may read it.
 
-1. does nothing when ``b`` is in the ledger;
-2. merges the batch with the stored rows of the same keys (only the
-   partitions the batch touches are read) into ``staging/b`` -- unless a
-   previous attempt already finished that staging table;
-3. replaces those partitions of the table from ``staging/b`` (dynamic
-   partition overwrite; the staging copy avoids reading and writing one path);
-4. records ``b`` in the ledger.
+Files lie under ``root``:
 
-A stop between any two steps is repaired by running the same upsert again:
-step 2 is skipped once its staging table is complete, and step 3 is an
-overwrite, so no batch is lost or counted twice.
+* ``data/version=<v>/rows=batch-<b>``: a batch applied after compaction ``v``;
+* ``data/version=<v>/rows=merged``: the partitions that compaction ``v`` merged;
+* ``ledger/batch-<b>`` and ``ledger/version-<v>``: empty marks, set last. Files
+  without their mark don't count, and the next attempt replaces them.
+
+So a stop at any point loses no batch and counts none twice. No file changes
+once it counts, so a reader keeps the state it started with. Files that a
+compaction made superfluous stay where they are; ``superseded`` lists them.
 """
 
 from __future__ import annotations
@@ -20,26 +23,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 class KeyedTable:
-    """A table with unique ``keys``; ``merge`` combines two rows of one key.
+    """A table with unique ``keys``; ``merge`` combines the rows of one key.
 
-    ``merge`` maps each value column to an aggregate expression over the
-    union of stored and batch rows (for example ``sum``, ``min``, ``max``).
+    ``merge`` maps each value column to an aggregate expression over these rows
+    (for example ``sum``, ``min``, ``max``), which must give the same result
+    whatever the order and grouping of batches. ``partition_by`` names one of
+    the keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, struct: StructType, keys: Sequence[str],
@@ -51,57 +44,103 @@ class KeyedTable:
         self.merge = merge
         self.partition_by = partition_by
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/data"
+    def _path(self, name: str):
+        """(file system, path) of a name under the table's folder."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._path(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _mark(self, name: str) -> None:
+        fs, path = self._path(f"ledger/{name}")
+        fs.create(path, True).close()
+
+    def _version(self) -> int:
+        """The number of finished compactions."""
+        return max((int(n.split("-")[1]) for n in self._names("ledger") if n.startswith("version-")), default=0)
+
+    def _parts(self, folder: str) -> dict[str, str]:
+        """The folders of data files in ``folder``, by partition."""
+        names = self._names(folder)
+        if not self.partition_by:
+            return {"": folder} if names else {}
+        return {n: f"{folder}/{n}" for n in names if n.startswith(f"{self.partition_by}=")}
+
+    def _merged_parts(self, version: int) -> dict[str, str]:
+        """The newest merged files of each partition."""
+        parts: dict[str, str] = {}
+        for v in range(1, version + 1):
+            parts |= self._parts(f"data/version={v}/rows=merged")
+        return parts
+
+    def _appended_parts(self, version: int) -> list[dict[str, str]]:
+        """The files of each batch applied since compaction ``version``."""
+        applied = set(self._names("ledger"))
+        return [self._parts(f"data/version={version}/{n}") for n in self._names(f"data/version={version}")
+                if n.removeprefix("rows=") in applied]
+
+    def _touched_folders(self, merged: dict[str, str], appended: list[dict[str, str]]) -> list[str]:
+        """All files of the partitions that have appended rows."""
+        touched = {p for parts in appended for p in parts}
+        return [f for parts in [merged, *appended] for p, f in parts.items() if p in touched]
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.struct)
+        return (self.spark.read.schema(self.struct).option("basePath", f"{self.root}/data")
+                .parquet(*[f"{self.root}/{f}" for f in folders]).select(*self.struct.names))
 
-    def ledger_path(self, batch_id: int) -> str:
-        return f"{self.root}/ledger/batch_id={int(batch_id)}"
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        values = [self.merge[c].alias(c) for c in self.struct.names if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values).select(*self.struct.names)
 
-    def staging_path(self, batch_id: int) -> str:
-        return f"{self.root}/staging/batch_id={int(batch_id)}"
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partition_by:
+            # Few files for small partitions, several for a large one.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(self.partition_by) if self.partition_by else writer).parquet(f"{self.root}/{folder}")
 
     def applied(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self.ledger_path(batch_id) + "/_SUCCESS")
+        fs, path = self._path(f"ledger/batch-{int(batch_id)}")
+        return bool(fs.exists(path))
 
     def read(self) -> DataFrame:
-        names = [f.name for f in self.struct.fields]
-        if not path_exists(self.spark, self.data_path):
-            return self.spark.createDataFrame([], self.struct)
-        return self.spark.read.schema(self.struct).parquet(self.data_path).select(*names)
-
-    def applied_batches(self) -> DataFrame:
-        path = f"{self.root}/ledger"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], "batch_id long")
-        return self.spark.read.parquet(path).select("batch_id").distinct()
-
-    def _merged(self, batch: DataFrame) -> DataFrame:
-        names = [f.name for f in self.struct.fields]
-        batch = batch.select(*names)
-        stored = self.read()
-        if self.partition_by:
-            touched = batch.select(self.partition_by).distinct()
-            stored = stored.join(touched, self.partition_by, "left_semi")
-        both = stored.unionByName(batch)
-        values = [self.merge[c].alias(c) for c in names if c not in self.keys]
-        return both.groupBy(*self.keys).agg(*values).select(*names)
+        """The table with all batches applied so far; later ones don't show."""
+        version = self._version()
+        merged, appended = self._merged_parts(version), self._appended_parts(version)
+        touched = {p for parts in appended for p in parts}
+        settled = [f for p, f in merged.items() if p not in touched]
+        if not touched:
+            return self._rows(settled)
+        rows = self._merge(self._rows(self._touched_folders(merged, appended)))
+        return rows.unionByName(self._rows(settled)) if settled else rows
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge ``batch`` into the table once; returns False for an applied batch."""
+        """Append ``batch`` once; returns False for a batch that was applied before."""
         if self.applied(batch_id):
             return False
-        staging = self.staging_path(batch_id)
-        if not path_exists(self.spark, staging + "/_SUCCESS"):
-            writer = self._merged(batch).write.mode("overwrite")
-            if self.partition_by:
-                writer = writer.partitionBy(self.partition_by)
-            writer.parquet(staging)
-        staged = self.spark.read.schema(self.struct).parquet(staging)
-        writer = staged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_by)
-        writer.parquet(self.data_path)
-        (self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(self.ledger_path(batch_id)))
+        name = f"batch-{int(batch_id)}"
+        self._write(self._merge(batch), f"data/version={self._version()}/rows={name}")
+        self._mark(name)
         return True
+
+    def compact(self) -> bool:
+        """Merge the appended batches into the partitions they touch; False if there are none."""
+        version = self._version()
+        folders = self._touched_folders(self._merged_parts(version), self._appended_parts(version))
+        if not folders:
+            return False
+        self._write(self._merge(self._rows(folders)), f"data/version={version + 1}/rows=merged")
+        self._mark(f"version-{version + 1}")
+        return True
+
+    def superseded(self) -> list[str]:
+        """Folders that no new reader needs; remove them once no older reader is left."""
+        version = self._version()
+        live = set(self._merged_parts(version).values())
+        old = [f for v in range(version) for n in self._names(f"data/version={v}")
+               for f in self._parts(f"data/version={v}/{n}").values()]
+        return [f"{self.root}/{f}" for f in old if f not in live]
