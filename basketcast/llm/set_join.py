@@ -282,16 +282,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Documents with equal sets are one node, named by the smallest id.
     nodes = stored(sets.filter("n > 0").groupBy("content").agg(F.min("id").alias("id")))
     single = sets.join(nodes.select("id"), "id", "left_semi")
-    listed = single.select("id", "n", F.explode("entries").alias("entry"))
+    # One shuffle serves the counts and the join, as both read the same columns of it.
+    listed = single.select("id", "n", F.explode("entries").alias("entry")).repartition("entry")
     # Two sets of too different sizes cannot be alike.
-    shared = (listed.groupBy("entry").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    shared = (listed.groupBy("entry").agg(F.count("id").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
               .filter(f"members > 2 OR members = 2 AND 100 * least >= {similarity} * most")
               .select("entry", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
-    entries = stored(listed.join(shared, "entry").select("entry", "id", "tiles", tile.alias("tile")))
-    bits = single.select("id", "n", "bits")
+    entries = stored(listed.join(shared, "entry").select("entry", "id", "n", "tiles", tile.alias("tile")))
+    bits = single.select("id", "bits")
 
-    first = (entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id",
+    first = (entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id", "n",
                             F.col("id").alias("label")).join(bits, "id"))
     found = _links(_candidates(first, similarity, all_pairs=False), rows, shingle_words, similarity)
     labels = saved(component_labels(found))
@@ -299,9 +300,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     labelled = (entries.join(labels.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("label", F.coalesce("label", "id")))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
-    rest = (labelled.select("entry", "tile", "id", "label", other)
+    rest = (labelled.select("entry", "tile", "id", "n", "label", other)
             .select("entry", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
-                    "tile", "id", "label").join(bits, "id"))
+                    "tile", "id", "n", "label").join(bits, "id"))
     more = _links(_candidates(rest, similarity, all_pairs=True), rows, shingle_words, similarity)
     labels = saved(component_labels(found.union(more)))
     groups = (nodes.join(labels.withColumnRenamed("node", "id"), "id", "left")
