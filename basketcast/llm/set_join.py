@@ -287,17 +287,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Two sets of too different sizes cannot be alike.
     shared = (listed.groupBy("entry").agg(F.count("id").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
               .filter(f"members > 2 OR members = 2 AND 100 * least >= {similarity} * most")
-              .select("entry", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
+              .select("entry", "members", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
     tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
-    entries = stored(listed.join(shared, "entry").select("entry", "id", "n", "tiles", tile.alias("tile")))
+    entries = stored(listed.join(shared, "entry").select("entry", "id", "n", "members", "tiles", tile.alias("tile")))
     bits = single.select("id", "bits")
 
     first = (entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id", "n",
                             F.col("id").alias("label")).join(bits, "id"))
     found = _links(_candidates(first, similarity, all_pairs=False), rows, shingle_words, similarity)
     labels = saved(component_labels(found))
-    # Each tile of an entry meets every other one, and itself, once.
-    labelled = (entries.join(labels.withColumnRenamed("node", "id"), "id", "left")
+    # The two documents of a small entry have met. In others each tile meets every other one, and itself, once.
+    labelled = (entries.filter("members > 2").join(labels.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("label", F.coalesce("label", "id")))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     rest = (labelled.select("entry", "tile", "id", "n", "label", other)
