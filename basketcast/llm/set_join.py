@@ -13,10 +13,11 @@ It settles the order alone, so its accuracy changes the work and never the resul
 Documents that share an index entry are candidates. A parity bit set, which
 differs in no more places than the sets do, rules most of them out; the others
 are verified on their whole sets. Equal sets take part once. Each index entry
-first tries its smallest document against all others, and only documents that
-this leaves in different components are then compared with each other, in tiles
-of bounded size. So a large group of near copies costs about as much as its
-documents, not as its pairs.
+first tries its smallest document against all others; near copies share many
+entries and so name the same pair many times, which is then tried once. Only
+entries that this leaves with documents of different components are compared
+further, in tiles of bounded size. So a large group of near copies costs about as
+much as its documents, not as its pairs.
 """
 
 from __future__ import annotations
@@ -154,7 +155,6 @@ class _Block:
         keys = np.stack([column("entry"), column("low"), column("high")])
         starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0)))
         self.last = np.repeat(np.append(starts[1:], len(self.ids)), np.diff(np.append(starts, len(self.ids))))
-        self.firsts = np.repeat(starts, np.diff(np.append(starts, len(self.ids))))
         self.across = keys[1] != keys[2]
         self.similarity = similarity
         bits = batch.column("bits").to_pylist()
@@ -186,10 +186,7 @@ class _Block:
         a, b = self.ids[i[near]], self.ids[j[near]]
         return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    def with_first(self) -> Iterator[pa.RecordBatch]:
-        yield self.alike(self.firsts, np.arange(len(self.ids)))
-
-    def with_all(self) -> Iterator[pa.RecordBatch]:
+    def pairs(self) -> Iterator[pa.RecordBatch]:
         lag, i = 1, np.arange(len(self.ids))
         while True:
             i = i[i + lag < self.last[i]]
@@ -199,7 +196,27 @@ class _Block:
             lag += 1
 
 
-def _candidates(entries: DataFrame, similarity: int, all_pairs: bool) -> DataFrame:
+def _first_candidates(entries: DataFrame, bits: DataFrame, similarity: int) -> DataFrame:
+    """(a, b): the smallest document of an index entry and another one, if sizes and bits allow for similarity."""
+    pairs = (entries.filter("id != first").filter(f"100 * least(n, first_n) >= {similarity} * greatest(n, first_n)")
+             .select(F.col("first").alias("a"), F.col("id").alias("b"), (F.col("n") + F.col("first_n")).alias("total"))
+             .distinct())
+    side = lambda key, name: bits.select(F.col("id").alias(key), F.col("bits").alias(name))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for total, *both in zip(*(batch.column(c).to_pylist() for c in ("total", "left", "right"))):
+                width = min(map(len, both))  # the wider bits fold to the width of the others
+                left, right = (int.from_bytes(b[:width]) ^ int.from_bytes(b[width:]) for b in both)
+                differ = (left ^ right).bit_count()
+                keep.append(100 * (total - differ) >= similarity * (total + differ))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(compare, "a long, b long")
+
+
+def _candidates(entries: DataFrame, similarity: int) -> DataFrame:
     """(a, b): documents with a common index entry, different labels and bits that allow for similarity."""
     keys = ["entry", "low", "high"]
     rows = entries.repartition(*keys).sortWithinPartitions(*keys, "id")
@@ -218,8 +235,7 @@ def _candidates(entries: DataFrame, similarity: int, all_pairs: bool) -> DataFra
             yield from pairs(pa.Table.from_batches(held))
 
     def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        block = _Block(table.combine_chunks(), similarity)
-        yield from block.with_all() if all_pairs else block.with_first()
+        yield from _Block(table.combine_chunks(), similarity).pairs()
 
     return rows.mapInArrow(compare, "a long, b long").distinct()
 
@@ -285,25 +301,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # One shuffle serves the counts and the join, as both read the same columns of it.
     listed = single.select("id", "n", F.explode("entries").alias("entry")).repartition("entry")
     # Two sets of too different sizes cannot be alike.
-    shared = (listed.groupBy("entry").agg(F.count("id").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    shared = (listed.groupBy("entry").agg(F.count("id").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"),
+                                           F.min(F.struct("id", "n")).alias("first"))
               .filter(f"members > 2 OR members = 2 AND 100 * least >= {similarity} * most")
-              .select("entry", "members", F.ceil(F.col("members") / TILE).cast("int").alias("tiles")))
+              .select("entry", "members", F.ceil(F.col("members") / TILE).cast("int").alias("tiles"),
+                      F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
     tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
-    entries = stored(listed.join(shared, "entry").select("entry", "id", "n", "members", "tiles", tile.alias("tile")))
+    entries = stored(listed.join(shared, "entry")
+                     .select("entry", "id", "n", "members", "tiles", tile.alias("tile"), "first", "first_n"))
     bits = single.select("id", "bits")
 
-    first = (entries.select("entry", F.lit(0).alias("low"), F.lit(0).alias("high"), "tile", "id", "n",
-                            F.col("id").alias("label")).join(bits, "id"))
-    found = _links(_candidates(first, similarity, all_pairs=False), rows, shingle_words, similarity)
+    found = _links(_first_candidates(entries, bits, similarity), rows, shingle_words, similarity)
     labels = saved(component_labels(found))
     # The two documents of a small entry have met. In others each tile meets every other one, and itself, once.
     labelled = (entries.filter("members > 2").join(labels.withColumnRenamed("node", "id"), "id", "left")
-                .withColumn("label", F.coalesce("label", "id")))
+                .select("entry", "tile", "tiles", "id", "n", F.coalesce("label", "id").alias("label")))
+    unsettled = labelled.groupBy("entry").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    labelled = labelled.join(unsettled.filter("least != most").select("entry"), "entry", "left_semi")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     rest = (labelled.select("entry", "tile", "id", "n", "label", other)
             .select("entry", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
                     "tile", "id", "n", "label").join(bits, "id"))
-    more = _links(_candidates(rest, similarity, all_pairs=True), rows, shingle_words, similarity)
+    more = _links(_candidates(rest, similarity), rows, shingle_words, similarity)
     labels = saved(component_labels(found.union(more)))
     groups = (nodes.join(labels.withColumnRenamed("node", "id"), "id", "left")
               .select("content", F.coalesce("label", "id").alias("component_id")))
