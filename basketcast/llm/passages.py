@@ -1,12 +1,15 @@
-"""Repeated passages by sparse suffix arrays.
+"""Repeated passages from sparse suffixes.
 
 Only the suffixes that start at minimiser positions are kept: of the word runs
 in each window the one with the smallest hash. Two equal passages of at least
 ``passage_words`` words select the same positions, wherever they stand. The kept
-suffixes are ordered by their leading words, and those whose neighbour begins
-alike go on. From there the matches are extended left and right, word by word,
-to every passage around the position, and a passage counts as repeated only when
-all its words occur again.
+suffixes are grouped by the hash of their leading words, and those that are not
+alone go on. Around each of their positions, every passage is looked up by a hash
+of all its words, and counts as repeated only when that occurs again.
+
+Suffixes are not sorted. In sorted order a neighbour shares the most words to the
+right, while the partner of a passage may share fewer there and more to the left,
+so comparing neighbours alone would lose passages.
 
 The passages around one position form a stretch. Copies of a stretch are counted
 as one, and only different stretches are compared passage by passage.
