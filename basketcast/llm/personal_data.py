@@ -135,7 +135,7 @@ def _disclosing(docs: DataFrame, near: DataFrame, disclosure: float) -> DataFram
 
 def disclosing_terms(docs: DataFrame, values: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
     """(term) for words that reveal one of ``values``; ``docs`` has id and text."""
-    near = (_terms_near(docs, values).filter("length(term) > 2").distinct()
+    near = (_terms_near(docs, values).distinct()
             .groupBy("value", "term").agg(F.count("*").alias("near")).filter(F.col("near") >= surroundings)
             .groupBy("term").agg(F.max("near").alias("near")))
     near = broadcast_if_small(saved(near), BROADCAST_ROWS)
@@ -181,6 +181,8 @@ def sanitise(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col
     end = F.element_at("_spans", -1)["end"]
     clean = F.concat(F.array_join(pieces, ""), _cut(end, F.octet_length("_wide") / 4))
     changes = found.filter("size(spans) > 0").select(F.col("id").alias("_id"), merged.alias("_spans"))
-    return (docs.join(changes, docs[id_col] == changes["_id"], "left").withColumn("_wide", F.when(F.col("_id").isNotNull(), _wide(F.col(text_col))))
-            .withColumn(text_col, F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(clean))
-            .select(*docs.columns))
+    column = F.col("_doc").getField  # columns of any name stand apart from those made here
+    text = F.when(F.col("_id").isNull(), column(text_col)).otherwise(clean)
+    return (docs.select(F.struct("*").alias("_doc")).join(changes, column(id_col) == F.col("_id"), "left")
+            .withColumn("_wide", F.when(F.col("_id").isNotNull(), _wide(column(text_col))))
+            .select(*[(text if c == text_col else column(c)).alias(c) for c in docs.columns]))

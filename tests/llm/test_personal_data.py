@@ -55,6 +55,27 @@ def test_terms_that_reveal_a_value(spark):
     assert all(s["kind"] == "email" for r in personal_data.find_personal_data(copies).collect() for s in r["spans"])
 
 
+def test_short_names_reveal_a_value(spark):
+    """A made-up person with a name of two letters, beside one with none."""
+    rng = random.Random(6)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "re") for b in ("dan", "fel", "gor", "hut", "jis", "pam")]
+    say = lambda n: " ".join(rng.choice([*words, "of", "to"]) for _ in range(n))
+    texts = [f"{say(12)} Bo {say(2)} b@example.org {say(12)}" for _ in range(6)] + ["seen: Bo of"]
+    docs = spark.createDataFrame(list(enumerate([*texts, *[say(600) for _ in range(60)]])), "doc_id long, text string")
+    found = {r["id"]: [tuple(s) for s in r["spans"]] for r in personal_data.find_personal_data(docs).collect()}
+    assert found[6] == [(6, 8, "term")]
+    assert all([kind for *_, kind in found[i]] == ["term", "email"] for i in range(6))
+    assert not any(found[i] for i in range(7, len(found)))
+
+
+def test_sanitised_tables_keep_their_columns(spark):
+    rows = [(1, "to a@b.org now", "x", 2, None, 3), (2, None, None, 1, "y", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, _spans int, _wide string, _doc int")
+    clean = personal_data.sanitise(docs, personal_data.find_personal_data(docs))
+    assert clean.columns == docs.columns
+    assert sorted(map(tuple, clean.collect())) == [(1, "to <email> now", *rows[0][2:]), rows[1]]
+
+
 def test_more_evidence_keeps_a_revealing_term(spark):
     """Many mentions of a made-up person, each in its own words, and many copies of one of them."""
     rng = random.Random(5)
