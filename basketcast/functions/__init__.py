@@ -2,12 +2,9 @@
 
 from basketcast.functions.timefmt import (age_days, as_of_hour, date_lit, hours_between,
                                           parse_log_hour, timestamp_ntz_lit)
-from basketcast.functions.measures import (conversion_ratio, decay_scale, decay_weights,
-                                           exact_share, horizon_ratio, profile_columns,
-                                           horizon_columns, horizon_measures, PROFILE_MEASURES)
+from basketcast.functions.measures import PROFILE_MEASURES, decay_scale, decay_weights
 
 __all__ = [
     "age_days", "as_of_hour", "date_lit", "hours_between", "parse_log_hour", "timestamp_ntz_lit",
-    "conversion_ratio", "decay_scale", "decay_weights", "exact_share", "horizon_ratio",
-    "profile_columns", "horizon_columns", "horizon_measures", "PROFILE_MEASURES",
+    "PROFILE_MEASURES", "decay_scale", "decay_weights",
 ]

@@ -11,9 +11,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Measure names in column order, after the grain prefix.
 PROFILE_MEASURES = (
     "view", "fav", "cart", "buy",
@@ -25,92 +22,6 @@ PROFILE_MEASURES = (
 COUNT_MEASURES = ("view", "fav", "cart", "buy", "total")
 
 
-def conversion_ratio(a: Column, b: Column) -> Column:
-    """a / b; 1 when only the denominator is 0; NULL when both are 0."""
-    a = a.cast("double")
-    b = b.cast("double")
-    return F.when(b != 0, a / b).when(a > 0, F.lit(1.0))
-
-
-def horizon_ratio(a: Column, b: Column) -> Column:
-    """As :func:`conversion_ratio`, but 0 when both are 0 (empty windows)."""
-    return F.coalesce(conversion_ratio(a, b), F.lit(0.0))
-
-
-def exact_share(a: Column, total: Column, empty: Column | None = None) -> Column:
-    """a / total, or ``empty`` (default NULL) when total is 0."""
-    expr = F.when(total != 0, a.cast("double") / total.cast("double"))
-    if empty is not None:
-        expr = expr.otherwise(empty)
-    return expr
-
-
-def _parts(v, f, c, b):
-    return {
-        "view": v, "fav": f, "cart": c, "buy": b,
-        "view_fav": v + f, "view_cart": v + c, "view_buy": v + b,
-        "fav_cart": f + c, "fav_buy": f + b, "cart_buy": c + b,
-        "total": v + f + c + b,
-    }
-
-
-def profile_measures(v: Column, f: Column, c: Column, b: Column) -> dict[str, Column]:
-    """The 19 count-profile measures by name.
-
-    Counts stay integers; a ratio 0/0 is NULL, and shares divide by the total.
-    """
-    sums = _parts(v, f, c, b)
-    total = sums["total"]
-    out = {m: sums[m] for m in PROFILE_MEASURES[:11]}
-    out.update({
-        "buy_per_view": conversion_ratio(b, v),
-        "intent_per_view": conversion_ratio(f + c, v),
-        "buy_per_intent": conversion_ratio(b, f + c),
-        "view_share": exact_share(v, total),
-        "fav_share": exact_share(f, total),
-        "cart_share": exact_share(c, total),
-        "intent_share": exact_share(f + c, total),
-        "buy_share": exact_share(b, total),
-    })
-    return out
-
-
-def profile_columns(prefix: str, v: Column, f: Column, c: Column, b: Column) -> list[Column]:
-    """:func:`profile_measures` as columns named ``<prefix>_<measure>``."""
-    measures = profile_measures(v, f, c, b)
-    return [measures[m].alias(f"{prefix}_{m}") for m in PROFILE_MEASURES]
-
-
-def horizon_measures(v: Column, f: Column, c: Column, b: Column, scale: int) -> dict[str, Column]:
-    """The 19 profile measures on scaled integer decayed sums, by measure name.
-
-    Sums are divided by ``scale`` once; ratios and shares use the integers
-    directly, so they are exact quotients. An empty window gives 0 for every
-    ratio and share.
-    """
-    sums = _parts(v, f, c, b)
-    total = sums["total"]
-    zero = F.lit(0.0)
-    out = {m: sums[m].cast("double") / F.lit(float(scale)) for m in PROFILE_MEASURES[:11]}
-    out.update({
-        "buy_per_view": horizon_ratio(b, v),
-        "intent_per_view": horizon_ratio(f + c, v),
-        "buy_per_intent": horizon_ratio(b, f + c),
-        "view_share": exact_share(v, total, zero),
-        "fav_share": exact_share(f, total, zero),
-        "cart_share": exact_share(c, total, zero),
-        "intent_share": exact_share(f + c, total, zero),
-        "buy_share": exact_share(b, total, zero),
-    })
-    return out
-
-
-def horizon_columns(name, v: Column, f: Column, c: Column, b: Column, scale: int) -> list[Column]:
-    """:func:`horizon_measures` as columns named ``name(measure)``, in profile order."""
-    measures = horizon_measures(v, f, c, b, scale)
-    return [measures[m].alias(name(m)) for m in PROFILE_MEASURES]
-
-
 def decay_scale(days: int, k: int) -> int:
     """Least common multiple of 1 + k * age for ages 1..days."""
     return math.lcm(*[1 + k * a for a in range(1, days + 1)])

@@ -98,18 +98,5 @@ def zero(c: Column | str) -> Column:
     return F.coalesce(c, F.lit(0)).cast("long")
 
 
-
-
 def weighted_sum_sql(behavior: int, weights: dict[int, int]) -> str:
     return " + ".join(f"{zero_sql(count_col(behavior, a))} * {w}" for a, w in sorted(weights.items()))
-
-
-def weighted_sum(behavior: int, weights: dict[int, int]) -> Column:
-    """Scaled integer decayed count of one behaviour over the ages in ``weights``."""
-    return F.expr(f"CAST({weighted_sum_sql(behavior, weights)} AS BIGINT)")
-
-
-def window_rows(age_limit: int) -> Column:
-    """Number of rows aged 1..age_limit, from the per-age counts."""
-    terms = [zero_sql(count_col(code, a)) for code in BEHAVIORS for a in range(1, age_limit + 1)]
-    return F.expr(" + ".join(terms))
