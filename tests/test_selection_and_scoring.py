@@ -1,5 +1,6 @@
 """Threshold search, result selection and tree scoring."""
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.timefmt import parse_log_hour
 from basketcast.operators import scoring
+from basketcast.operators.events import clean_events
 from basketcast.operators.scoring import load_models, score_columns, screened_means
 from basketcast.operators.selection import above_threshold, require_rows, threshold_search
 from basketcast.plans import queries as q
-from basketcast.schema import ENSEMBLE_NODES, ENSEMBLES
+from basketcast.schema import BEHAVIOR_LOG, ENSEMBLE_NODES, ENSEMBLES
 from basketcast.sources import read_ensemble_nodes, read_ensembles
 
 
@@ -138,3 +140,24 @@ def test_logs_without_bad_or_good_rows(spark, small, tmp_path, rows):
         spark.read.parquet(f"{small}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
     good, bad = (f(spark, str(tmp_path)).count() for f in (q.ingest_behavior_log, q.quarantine_invalid_rows))
     assert (good == 0) != (bad == 0) and q.merge_shard_summaries(spark, str(tmp_path)).count() <= good
+
+
+def test_hour_texts_are_read_once_a_row(spark):
+    log = spark.createDataFrame([(1, 2, 1, None, 3, "2014-12-18 10", 0)], BEHAVIOR_LOG)
+    rows = clean_events(log, dt.date(2014, 12, 19))
+    assert rows.first().event_time == dt.datetime(2014, 12, 18, 10)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("make_timestamp") == 1
+
+
+@pytest.mark.parametrize("splits", [3, 300])
+def test_trees_with_a_way_of_their_own_for_missing_values(spark, splits):
+    """A chain of splits, with up to 602 leaves: value v ends at leaf v, a missing one at the first split's third way."""
+    nodes = [(0, "a", 1.0, 1, 2, 3, None), (1, None, None, None, None, None, 0.0), (3, None, None, None, None, None, -1.0)]
+    for i in range(1, splits):
+        nodes += [(3 * i - 1, "a", i + 1.0, 3 * i + 1, 3 * i + 2, 3 * i + 3, None),
+                  (3 * i + 1, None, None, None, None, None, float(i)), (3 * i + 3, None, None, None, None, None, -2.0)]
+    nodes.append((3 * splits - 1, None, None, None, None, None, float(splits)))
+    models = load_models(spark.createDataFrame([(7, "cascade", 0.0, ["a"])], ENSEMBLES),
+                         spark.createDataFrame([(7, 0, *n) for n in nodes], ENSEMBLE_NODES))
+    df = spark.createDataFrame([(i, float(i)) for i in range(splits + 1)] + [(-1, None)], "id long, a double")
+    assert all(r.s == r.id for r in score_columns(df, ["id"], models, [7], ["s"]).collect())
