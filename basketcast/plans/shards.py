@@ -29,7 +29,8 @@ def write_shard_summaries(events: DataFrame, path: str) -> None:
     """Write the daily summary of each shard of clean events, partitioned by shard."""
     summary = events.groupBy("shard", *schema.SUMMARY_KEYS).agg(
         F.count("*").alias("cnt"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-    write_table(summary, path, ["shard"])
+    # Written as grouped: every task has a few files, and no row is shuffled a second time.
+    summary.write.mode("overwrite").partitionBy("shard").parquet(path)
 
 
 def _rolled_up(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,7 +46,7 @@ def write_merged_tables(summaries: DataFrame, catalog: DataFrame, path: str, set
     carry the category in which the pair is a candidate.
     """
     spark = summaries.sparkSession
-    write_table(daily_summary(summaries), f"{path}/summary", ["day"])
+    write_table(daily_summary(summaries), f"{path}/summary")
     features = FeatureSet(read_table(spark, f"{path}/summary", schema.DAILY_SUMMARY), catalog, settings)
 
     def merged(grain: str, rows: DataFrame) -> DataFrame:
