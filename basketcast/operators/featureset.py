@@ -48,24 +48,32 @@ def interest_scores(rows: DataFrame, settings: Settings) -> DataFrame:
                  F.expr("CAST(sum(CASE WHEN behavior = 3 THEN _w END) AS BIGINT)").alias("_s_cart")))
 
 
-def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Rank each user's items of the last days by decayed interest, overall and carts only.
+def interest_ranks(scores: DataFrame, settings: Settings, pairs: DataFrame | None = None) -> DataFrame:
+    """Rank each user's items by their ``_s_total`` and ``_s_cart``.
 
     Both rankings run as one pass: the cart scores are ranked as a second group
-    of the same user.
+    of the same user. With ``pairs``, only those get a row; their ranks still
+    count all items of the user.
     """
-    days, k = settings.rank_days, settings.rank_k
-    scores = interest_scores(rows, settings)
-    both = scores.select(*USER_ITEM, F.inline(F.array(
-        F.struct(F.lit(0).alias("_kind"), F.col("_s_total").alias("_score")),
-        F.struct(F.lit(1).alias("_kind"), F.col("_s_cart").alias("_score")))))
-    both = both.where(F.col("_score").isNotNull())
-    ranked = average_rank(both, ["user_id", "_kind"], "_score", "_rank", decay_scale(days, k))
+    def by_kind(scores: DataFrame) -> DataFrame:
+        both = scores.select(*USER_ITEM, F.inline(F.array(
+            F.struct(F.lit(0).alias("_kind"), F.col("_s_total").alias("_score")),
+            F.struct(F.lit(1).alias("_kind"), F.col("_s_cart").alias("_score")))))
+        return both.where(F.col("_score").isNotNull())
+
+    width = decay_scale(settings.rank_days, settings.rank_k)
+    listed = None if pairs is None else by_kind(scores.join(pairs, list(USER_ITEM), "left_semi"))
+    ranked = average_rank(by_kind(scores), ["user_id", "_kind"], "_score", "_rank", width, listed)
     return (ranked.groupBy(*USER_ITEM)
             .agg(F.max(F.when(F.col("_kind") == 0, F.col("_rank"))).alias("ui_rank_total"),
                  F.max(F.when(F.col("_kind") == 1, F.col("_rank"))).alias("ui_rank_cart")))
 
 
+def interaction_ranks(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Rank each user's items of the last days by decayed interest, overall and carts only."""
+    return interest_ranks(interest_scores(rows, settings), settings)
+
+
 class FeatureSet:
     """Grain aggregates and feature tables for one ``as_of`` day.
 
@@ -96,6 +104,10 @@ class FeatureSet:
     def item_rows(self) -> DataFrame:
         return weighted_scope_to_items(self.rows, self.target_items, self.settings.catalog_fanout)
 
+    def history(self, keys: tuple[str, ...]) -> DataFrame:
+        """The rows that the aggregate over ``keys`` adds up."""
+        return {USER: self.rows, ITEM: self.item_rows, USER_ITEM: self.item_rows}.get(keys, self.category_rows)
+
     # -- grain aggregates ----------------------------------------------------
     def _spec(self, keys, **kw) -> GrainSpec:
         return GrainSpec(keys=keys, age_days=self.age_days, **kw)
@@ -103,15 +115,15 @@ class FeatureSet:
     @cached_property
     def user_agg(self) -> DataFrame:
         spec = self._spec(USER, profile_lag=self.settings.user_profile_lag, recency=True)
-        return grain_aggregate(self.rows, spec, self.settings.as_of)
+        return grain_aggregate(self.history(USER), spec, self.settings.as_of)
 
     @cached_property
     def item_agg(self) -> DataFrame:
-        return grain_aggregate(self.item_rows, self._spec(ITEM), self.settings.as_of)
+        return grain_aggregate(self.history(ITEM), self._spec(ITEM), self.settings.as_of)
 
     @cached_property
     def category_agg(self) -> DataFrame:
-        return grain_aggregate(self.category_rows, self._spec(CATEGORY), self.settings.as_of)
+        return grain_aggregate(self.history(CATEGORY), self._spec(CATEGORY), self.settings.as_of)
 
     def _of_active(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The history of keys with a row in the candidate window, where finding them first pays.
@@ -128,13 +140,13 @@ class FeatureSet:
     def user_item_agg(self) -> DataFrame:
         """Candidate pairs with their user-item sums."""
         spec = self._spec(USER_ITEM, recency=True, funnel=True, candidate_days=self.settings.candidate_days)
-        agg = grain_aggregate(self._of_active(self.item_rows, USER_ITEM), spec, self.settings.as_of)
+        agg = grain_aggregate(self._of_active(self.history(USER_ITEM), USER_ITEM), spec, self.settings.as_of)
         return agg.where(F.col("_active")).withColumnRenamed("_window_category", "category_id")
 
     @cached_property
     def user_category_agg(self) -> DataFrame:
         spec = self._spec(USER_CATEGORY, recency=True, funnel=True, candidate_days=self.settings.candidate_days)
-        agg = grain_aggregate(self._of_active(self.category_rows, USER_CATEGORY), spec, self.settings.as_of)
+        agg = grain_aggregate(self._of_active(self.history(USER_CATEGORY), USER_CATEGORY), spec, self.settings.as_of)
         return agg.where(F.col("_active"))
 
     @cached_property
@@ -267,7 +279,7 @@ class FeatureSet:
 
         def side(frame: DataFrame, keys: Sequence[str], grain: str, extra=()) -> DataFrame:
             cols = by_grain.get(grain, [])
-            helpers = reg.helpers(cols)
+            helpers = reg.helpers(cols, frame.columns)
             front = ", ".join([*keys, *extra])
             sources = [c for c in reg.helper_sources(grain, cols) if c in frame.columns and c not in keys]
             inner = ", ".join([front, *sources, *[f"{e} AS {n}" for n, e in helpers.items()]])
@@ -355,23 +367,27 @@ class FeatureRegistry:
         return self._table[name][0]
 
     # helper sums, computed in a projection before the features that use them
-    def helpers(self, names: Sequence[str]) -> dict[str, str]:
+    def helpers(self, names: Sequence[str], columns: Sequence[str]) -> dict[str, str]:
+        """Helper sums by name; ready decayed sums among the ``columns`` of the frame are taken as they are."""
+        from basketcast.operators.grains import decayed_col, weighted_sum_sql, zero_sql
+
         out: dict[str, str] = {}
+        active = lambda days: f"_youngest <= {days}" if "_youngest" in columns else f"{feat.window_rows_sql(days)} > 0"
         top = max(self.s.horizons)
         for n in names:
             spec = self._table[n][1]
             if spec[0] == "horizon":
                 for code in BEHAVIORS:
                     out.setdefault(f"_h{spec[1]}_{code}", feat.horizon_sum_sql(code, spec[1], top))
-                out.setdefault("_h_present", f"{feat.window_rows_sql(top)} > 0")
+                out.setdefault("_h_present", active(top))
             elif spec[0] == "decayed":
                 days, kk = spec[1], spec[2]
-                from basketcast.operators.grains import weighted_sum_sql
-
                 weights = decay_weights(days, kk)
                 for code in BEHAVIORS:
-                    out.setdefault(f"_d{days}_{kk}_{code}", f"({weighted_sum_sql(code, weights)})")
-                out.setdefault(f"_d{days}_present", f"{feat.window_rows_sql(days)} > 0")
+                    ready = decayed_col(code, days, kk)
+                    out.setdefault(f"_d{days}_{kk}_{code}",
+                                   zero_sql(ready) if ready in columns else f"({weighted_sum_sql(code, weights)})")
+                out.setdefault(f"_d{days}_present", active(days))
         return out
 
     def helper_sources(self, grain: str, names: Sequence[str]) -> list[str]:

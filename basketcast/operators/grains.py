@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.config import BEHAVIORS
+from basketcast.functions.measures import decay_scale
 from basketcast.functions.sqltext import sql_over
 
 
@@ -39,12 +40,18 @@ class GrainSpec:
     recency: bool = False
     funnel: bool = False
     candidate_days: int = 0
+    #: Decays (days, k) to sum up directly, for readers that need no count of each age.
+    decays: tuple[tuple[int, int], ...] = ()
 
 
 def count_col(behavior: int, age: int) -> str:
     return f"_n{behavior}_{age}"
 
 
+def decayed_col(behavior: int, days: int, k: int) -> str:
+    return f"_w{behavior}_{days}_{k}"
+
+
 def profile_col(behavior: int) -> str:
     return f"_p{behavior}"
 
@@ -82,9 +89,16 @@ def grain_aggregate(rows: DataFrame, spec: GrainSpec, as_of: dt.date) -> DataFra
         exprs.append(f"max(_age <= {spec.candidate_days}) AS _active")
         if "category_id" not in spec.keys:
             exprs.append(f"min(CASE WHEN _age <= {spec.candidate_days} THEN category_id END) AS _window_category")
+    weights = []
+    for days, k in spec.decays:
+        weights.append(f", CASE WHEN _age <= {days} THEN {decay_scale(days, k)} DIV (1 + {k} * _age) END AS _weight_{days}_{k}")
+        exprs += [f"CAST(sum(CASE WHEN behavior = {code} THEN cnt * _weight_{days}_{k} END) AS BIGINT) "
+                  f"AS {decayed_col(code, days, k)}" for code in BEHAVIORS]
+    if spec.decays:
+        exprs.append("min(_age) AS _youngest")
     keys = ", ".join(spec.keys)
-    return sql_over(rows, f"SELECT {keys}, {', '.join(exprs)} FROM "
-                          f"(SELECT *, datediff({day}, day) AS _age FROM {{src}} WHERE day < {day}) "
+    return sql_over(rows, f"SELECT {keys}, {', '.join(exprs)} FROM (SELECT *{''.join(weights)} FROM "
+                          f"(SELECT *, datediff({day}, day) AS _age FROM {{src}} WHERE day < {day})) "
                           f"GROUP BY {keys}")
 
 

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 
 def average_rank(df: DataFrame, group: str | Sequence[str], score: str, rank_name: str,
-                 width: int = 1) -> DataFrame:
+                 width: int = 1, rows: DataFrame | None = None) -> DataFrame:
     """``df`` with ``rank_name``: 1 for the largest ``score`` within ``group``.
 
+    ``rows`` are the rows of ``df`` to return, if not all of them.
+
     ``group`` is one or more columns. Rows with a NULL score get a NULL rank.
     ``width`` is the length of a score range; any gives the same ranks. Ranges
     depend on the scores alone, so a stage that runs again gives the same ones.
@@ -42,4 +44,4 @@ def average_rank(df: DataFrame, group: str | Sequence[str], score: str, rank_nam
              .join(carries, [*groups, "_range"])
              .select(*groups, score, (F.col("_carry") + F.col("_before") + (F.col("_n_eq") + F.lit(1)) / F.lit(2.0))
                      .cast("double").alias(rank_name)))
-    return df.join(ranks, [*groups, score], "left")
+    return (df if rows is None else rows).join(ranks, [*groups, score], "left")

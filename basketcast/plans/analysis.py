@@ -1,14 +1,14 @@
 """Analyses of the prediction: how stable it is, what it loses, and what a change would do.
 
 Like the queries, each function takes ``(spark, tables_dir)``. Those over several
-predicted days write the daily summary once and derive each day's features from
-the part before that day.
+predicted days write the daily summary once, roll it up for all of the days, and
+derive each day's features from the part before that day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +18,7 @@ from basketcast import schema
 from basketcast.config import PREDICTED_DAY, Settings
 from basketcast.operators.events import clean_events
 from basketcast.operators.featureset import FeatureSet
+from basketcast.operators.rollup import roll_up
 from basketcast.operators.scope import scope_to_items
 from basketcast.operators.scoring import feature_list, load_models, long_scores, mean_of, score_columns
 from basketcast.operators.selection import grid_bucket, threshold_search
@@ -53,6 +54,12 @@ def _day_features(summary: DataFrame, catalog: DataFrame, settings: Settings) ->
     return FeatureSet(summary.where(F.col("day") < F.lit(settings.as_of)), catalog, settings, stored=True)
 
 
+def _features_by_day(summary: DataFrame, catalog: DataFrame, folder: str,
+                     days: Sequence[dt.date]) -> Callable[[dt.date], FeatureSet]:
+    """The features of each of the days, from tables that all of them share."""
+    return roll_up(summary, catalog, days, Settings(), lambda df, name: _kept(df, f"{folder}/history/{name}"))
+
+
 def _with_selected(scores: DataFrame, settings: Settings, score: str = "score", name: str = "selected") -> DataFrame:
     """Mark the scores above the threshold that comes closest to the target count."""
     threshold = threshold_search(scores, settings.target_count, *settings.grid, score=score)
@@ -100,9 +107,10 @@ def feature_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, dataset_key(tables_dir), "feature_drift")
     summary = _summary(spark, tables_dir, folder, WEEK[-1])
     catalog, names = read_target_items(spark, tables_dir), feature_list(read_ensembles(spark, tables_dir))
-    out = []
-    for day in [*WEEK, PREDICTED_DAY]:
-        matrix = _day_features(summary, catalog, Settings().with_as_of(day)).matrix(names)
+    days, out = [*WEEK, PREDICTED_DAY], []
+    features = _features_by_day(summary, catalog, folder, days)
+    for day in days:
+        matrix = features(day).matrix(names)
         sums = matrix.agg(F.count("*").alias("pairs"),
                           *[f(F.col(n).cast("double")).alias(f"{tag}{i}") for i, n in enumerate(names)
                             for tag, f in (("n", F.count), ("m", F.avg))])
