@@ -73,10 +73,10 @@ def _scored_days(spark: SparkSession, tables_dir: str, summary: DataFrame, folde
     names, base = feature_list(ensembles), Settings()
     models = load_models(ensembles, read_ensemble_nodes(spark, tables_dir),
                          sorted({*base.screen_models, *base.cascade_models}))
-    out = []
+    features, out = _features_by_day(summary, catalog, folder, days), []
     for day in days:
         settings = base.with_as_of(day)
-        scored = write_cascade_scores(_day_features(summary, catalog, settings).matrix(names), models, settings)
+        scored = write_cascade_scores(features(day).matrix(names), models, settings)
         scores = _kept(scored.select(*PAIR, "score"), f"{folder}/scores/{day}")
         out.append(_with_selected(scores, settings).withColumn("predicted_day", F.lit(day)))
     return _union(out)
