@@ -118,12 +118,17 @@ class KeyedTable:
         rows = self._merge(self._rows(self._touched_folders(merged, appended)))
         return rows.unionByName(self._rows(settled)) if settled else rows
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Append ``batch`` once; returns False for a batch that was applied before."""
+    def upsert(self, batch: DataFrame, batch_id: int, unique: bool = False) -> bool:
+        """Append ``batch`` once; returns False for a batch that was applied before.
+
+        ``unique`` says that no key occurs twice in ``batch``: its rows are then
+        written as they are, without being grouped a second time.
+        """
         if self.applied(batch_id):
             return False
         name = f"batch-{int(batch_id)}"
-        self._write(self._merge(batch), f"data/version={self._version()}/rows={name}")
+        rows = batch.select(*self.struct.names) if unique else self._merge(batch)
+        self._write(rows, f"data/version={self._version()}/rows={name}")
         self._mark(name)
         return True
 

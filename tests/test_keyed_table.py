@@ -95,3 +95,12 @@ def test_readers_keep_their_state(spark, table):
     table.upsert(batch(spark, 1)[0], 1)
     table.compact()
     assert Counter({(r.item, r.day): r.n for r in before.collect()}) == counts
+
+
+def test_grouped_batches_add_up_like_any_other(spark, table):
+    want = Counter()
+    for number in range(3):
+        rows, counts = batch(spark, number)
+        assert table.upsert(rows, number, unique=True) and not table.upsert(rows, number, unique=True)
+        want += counts
+        assert contents(table) == want
