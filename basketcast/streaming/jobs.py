@@ -78,7 +78,7 @@ def summary_stream(spark: SparkSession, source_dir: str, out_dir: str, as_of: dt
         (bad.select(*[f.name for f in schema.BEHAVIOR_LOG.fields], F.col("_reason").alias("reason"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         clean = validated.where(F.col("_reason").isNull()).select(_clean_projection())
-        table.upsert(daily_summary(clean), batch_id)
+        table.upsert(daily_summary(clean), batch_id, unique=True)
 
     stream = _log_stream(spark, source_dir, files_per_batch)
     writer = (stream.writeStream.foreachBatch(merge_batch)
@@ -106,7 +106,7 @@ def candidate_stream(spark: SparkSession, source_dir: str, target_items: DataFra
         rows = weighted_scope_to_items(as_summary_rows(clean), target_items, fanout=False)
         recent = trailing_window(rows, settings.as_of, settings.candidate_days)
         pairs = recent.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
-        table.upsert(pairs, batch_id)
+        table.upsert(pairs, batch_id, unique=True)
 
     writer = (_log_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
