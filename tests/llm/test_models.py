@@ -54,6 +54,18 @@ def test_scores_without_rows_or_training(docs, no_docs):
     assert {r["n_known"] for r in lm_scoring.score_texts(docs, F.lit(None).cast("boolean")).collect()} == {0}
 
 
+def test_requests_for_counts_are_short(spark):
+    """An n-gram takes well under the eight bytes of a hash, or the five of a packed one."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.zipf(1.3, 2000) % 50_000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    blocks = lm_scoring._numbered(lm_scoring._blocks(docs, "doc_id", "text", F.lit(True), 1 << 30), 6)
+    rows = lm_scoring._requests(blocks, 3, 6).collect()
+    grams = {g for t in texts for w in [["", *t.split(), ""]] for n in (2, 3) for g in zip(*[w[k:] for k in range(n)])}
+    assert sum(len(lm_scoring.unpack(c, np.uint32)) for r in rows for c in r["counts"]) == len(grams)
+    assert sum(len(v) for r in rows for name in ("histories", "words", "counts") for v in r[name]) < 4.5 * len(grams)
+
+
 def test_languages_of_held_out_texts(spark):
     """The words are made up from each language's usual syllables."""
     rng = random.Random(3)
