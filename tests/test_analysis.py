@@ -1,19 +1,34 @@
 """The analyses agree with the single queries that they repeat or split up."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from basketcast.operators.events import clean_events
+from basketcast.operators.scope import scope_to_items
 from basketcast.plans import analysis, queries
+from basketcast.sources import read_behavior_log, read_target_items
 
 
 def test_sweep_and_losses_agree_with_the_backtest(spark, small):
     sweep = {r["predicted_day"]: r for r in analysis.backtest_window_sweep(spark, small).collect()}
     assert sorted(sweep) == analysis.WEEK
     assert tuple(sweep[analysis.WEEK[-1]])[1:] == tuple(queries.backtest_previous_day(spark, small).first())
-    losses = (analysis.purchase_loss_stages(spark, small).groupBy("predicted_day")
+    stages = analysis.purchase_loss_stages(spark, small)
+    losses = (stages.groupBy("predicted_day")
               .agg(F.count("*").alias("n"), F.sum((F.col("stage") == "predicted").cast("int")).alias("hits")).collect())
     for row in losses:
         if row["predicted_day"] in sweep:
             assert (row["n"], row["hits"]) == (sweep[row["predicted_day"]]["actual"], sweep[row["predicted_day"]]["hits"])
+    assert not any("/summary/" in file for file in stages.inputFiles())  # the pairs' own history is enough
+    end = analysis.PREDICTED_DAY + dt.timedelta(days=1)
+    events = scope_to_items(clean_events(read_behavior_log(spark, small), end), read_target_items(spark, small), fanout=False)
+    active = {}
+    for r in events.select("user_id", "item_id", "day").distinct().collect():
+        active.setdefault((r["user_id"], r["item_id"]), []).append(r["day"])
+    for r in stages.collect():
+        ages = [(r["predicted_day"] - day).days for day in active[r["user_id"], r["item_id"]] if day < r["predicted_day"]]
+        assert (r["stage"] == "new", r["stage"] == "stale") == (not ages, bool(ages) and min(ages) > 5)
 
 
 def test_drift_of_the_predicted_day(spark, small):
