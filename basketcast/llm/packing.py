@@ -13,6 +13,8 @@ sequence unfilled.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -102,41 +104,80 @@ class WordTokenizer:
     """Token ids of texts by a tokenizer that treats white space as a border and drops it.
 
     Each distinct run of other characters is encoded once and remembered, up to
-    a number of runs at which the memory starts afresh.
+    a number of runs at which the memory starts afresh. If the tokenizer ignores
+    case and ends words at punctuation, texts are lower-cased and cut there first:
+    far fewer runs are then distinct, and plain words go straight to its model.
     """
 
     REMEMBERED = 1_000_000
     #: Runs encoded at a time; the tokenizer's own result is much larger than the ids.
     STEP = 4096
+    #: Letters in every version of Unicode, without U+0130, whose lower case ends in an accent.
+    LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+    #: Accents that may join the letter before them, which for some letters depends on its case.
+    ACCENTS = "[\u0300-\u036f]"
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = "" if any(t.isalpha() for t in added) else self._marks()
+        self.border = f"([{self.LETTERS}])([{re.escape(marks)}])" if marks else None
+        self.unchanged = "|".join([self.ACCENTS, *(f"(?i:{re.escape(t)})" for t in added)])
         self._forget()
 
+    def _marks(self) -> str:
+        """The ASCII marks and digits that end a word; none if the tokenizer does more to A-Z than lower-case them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return ""
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        if pieces(string.ascii_uppercase) != [string.ascii_lowercase]:
+            return ""
+        return "".join(m for m in string.punctuation + string.digits if pieces(f"a{m}a")[0] == "a")
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same token ids and fewer distinct runs."""
+        if self.border is None:
+            return texts
+        simple = pc.replace_substring_regex(pc.ascii_lower(texts), self.border, r"\1 \2")
+        return pc.if_else(pc.match_substring_regex(texts, self.unchanged), texts, simple)
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}  # place of each run in ``ends``
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def _remember(self, run: str, ids: list[int]) -> None:
+        self.known[run] = len(self.ends) - 1
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+
     def _places(self, runs: list[str]) -> np.ndarray:
         if len(self.known) > self.REMEMBERED:
             self._forget()
-        new = [r for r in runs if r not in self.known]
-        for i in range(0, len(new), self.STEP):
-            some = new[i:i + self.STEP]
+        new, others = [r for r in runs if r not in self.known], []
+        for run in new:
+            if self.border and run.isascii() and run.isalpha() and run.islower():
+                self._remember(run, [token.id for token in self.model.tokenize(run)])
+            else:
+                others.append(run)
+        for i in range(0, len(others), self.STEP):
+            some = others[i:i + self.STEP]
             for run, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[run] = len(self.ends) - 1
-                self.ids.extend(encoded.ids)
-                self.ends.append(len(self.ids))
+                self._remember(run, encoded.ids)
         return np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each followed by ``end_id``; where each text ends)."""
-        runs = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        runs = pc.ascii_split_whitespace(self._simplified(pc.fill_null(texts, "")))
         coded = runs.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         places = self._places(distinct)
         bounds = np.array(self.ends)
         table = np.append(np.array(self.ids, np.uint32), np.uint32(end_id))

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from basketcast.llm import html_text, packing, warc
 
@@ -32,6 +32,34 @@ def test_every_token_is_packed_once(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_words_are_encoded_once_whatever_their_case_and_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokenizer(path)
+    words.encode(pa.array(["Stone stone, STONE. stone; stone?", "stone! Stone: stone"]), 2)
+    assert set(words.known) == {"stone", *",.;?!:"}
+
+
+def test_ids_equal_those_of_whole_texts():
+    """Made-up texts join letters, accents, marks and the tokenizer's own special tokens at random."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng, tokenizer = random.Random(3), Tokenizer.from_file(path)
+    signs = [*"aHTsSIi'\u2019,.;\u2026-_17\u00b2 \t\n\u00a0\u0338\u0331\u0301\u0307=<>|\u00e9\u00c9\u00df\u0130\u0131\u03a3\u4e2d\u00aa\x00",
+             "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(5000)]
+    ids, stops = packing.WordTokenizer(path).encode(pa.array(texts), 2)
+    for text, got in zip(texts, np.split(ids, stops[:-1]), strict=True):
+        assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2], ascii(text)
+
+
+def test_a_tokenizer_that_minds_case_keeps_it(tmp_path):
+    path = str(tmp_path / "cased.json")
+    cased = Tokenizer(models.WordLevel({"?": 0, "Stone": 1, "stone": 2, ",": 3}, unk_token="?"))
+    cased.pre_tokenizer = pre_tokenizers.Whitespace()
+    cased.save(path)
+    ids, _ = packing.WordTokenizer(path).encode(pa.array(["Stone, stone", None]), 9)
+    assert ids.tolist() == [1, 3, 2, 9, 9]
+
+
 def test_whole_examples_keep_to_all_limits(spark):
     rng = random.Random(5)
     rows = [(i, n, rng.randrange(n + 1)) for i in range(400) for n in [rng.randrange(1, 90)]] + [
